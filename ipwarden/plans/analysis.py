@@ -270,3 +270,22 @@ FROM net_events e JOIN signature_catalog c ON {_CATALOG_HIT}
 WHERE e."timestamp" IS NOT NULL
 GROUP BY 1, 2, 3, 4
 """
+
+_UA_SIG = " OR ".join(f"contains(user_agent, '{p}')" for p in
+                      ["sqlmap", "nikto", "OR 1=1", "UNION SELECT", "<script>", "'' OR ''1''=''1"])
+_PATH_SIG = " OR ".join(f"contains(request_path, '{p}')" for p in
+                        ["nikto", "OR 1=1", "UNION SELECT", "<script>", "'' OR ''1''=''1"])
+
+ATTACK_CAMPAIGNS_SQL = f"""
+WITH RECURSIVE m AS (
+  SELECT source_ip, user_agent, request_path FROM net_events
+  WHERE ({_UA_SIG} OR {_PATH_SIG}) AND source_ip IS NOT NULL AND source_ip <> ''),
+edges AS (
+  SELECT DISTINCT source_ip, 'u:' || user_agent AS token FROM m WHERE coalesce({_UA_SIG}, false)
+  UNION
+  SELECT DISTINCT source_ip, 'p:' || request_path FROM m WHERE coalesce({_PATH_SIG}, false)),
+pairs AS (SELECT DISTINCT a.source_ip AS a, b.source_ip AS b FROM edges a JOIN edges b USING (token)),
+reach(a, b) AS (SELECT a, b FROM pairs UNION SELECT r.a, p.b FROM reach r JOIN pairs p ON r.b = p.a)
+SELECT a AS source_ip, min(b) AS campaign_id, count(DISTINCT b) AS campaign_size
+FROM reach GROUP BY a
+"""

@@ -147,3 +147,37 @@ GROUP BY g.topic, g.k, g.v, g.fp, g.copies
 LAND_EVENTS_BY_DATE_SQL = """
 SELECT *, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS event_date FROM net_events
 """
+
+RESUME_AFTER_STOP_SQL = """
+WITH latest AS (
+  SELECT query_name, arg_max(run_id, planned_at) AS run_id FROM stream_offsets GROUP BY query_name),
+run AS (SELECT o.* FROM stream_offsets o JOIN latest USING (query_name, run_id)),
+top AS (SELECT query_name, max(batch_id) AS top_batch FROM run GROUP BY query_name),
+per_part AS (
+  SELECT r.query_name, r.topic, r."partition",
+         max(r.end_offset) FILTER (WHERE r.committed_at IS NOT NULL) AS committed_end,
+         max(r.start_offset) FILTER (WHERE r.batch_id = t.top_batch AND r.committed_at IS NULL)
+           AS replay_start,
+         max(r.end_offset) FILTER (WHERE r.batch_id = t.top_batch AND r.committed_at IS NULL)
+           AS replay_end,
+         max(r.batch_id) FILTER (WHERE r.batch_id = t.top_batch AND r.committed_at IS NULL)
+           AS replay_batch
+  FROM run r JOIN top t USING (query_name) GROUP BY 1, 2, 3),
+targets AS (
+  SELECT q.query_name, p.topic, p."partition"
+  FROM (SELECT DISTINCT query_name FROM stream_offsets) q,
+       (SELECT DISTINCT topic, "partition" FROM log_messages) p),
+plan AS (
+  SELECT t.*, pp.committed_end, pp.replay_start, pp.replay_end, pp.replay_batch
+  FROM targets t LEFT JOIN per_part pp USING (query_name, topic, "partition")),
+reads AS (
+  SELECT p.query_name, m."partition", m."offset",
+         (p.replay_start IS NOT NULL AND m."offset" >= p.replay_start
+          AND m."offset" < p.replay_end) AS replayed,
+         coalesce(p.replay_end, p.committed_end, 0) AS new_from, p.replay_batch
+  FROM log_messages m JOIN plan p ON m.topic = p.topic AND m."partition" = p."partition")
+SELECT query_name, "partition", "offset",
+       CASE WHEN replayed THEN 'replayed' ELSE 'new' END AS kind,
+       CASE WHEN replayed THEN replay_batch END AS batch_id
+FROM reads WHERE replayed OR "offset" >= new_from
+"""
