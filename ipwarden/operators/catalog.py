@@ -43,16 +43,18 @@ def enabled_signatures(catalog: DataFrame, max_rows: int = MAX_CATALOG_ROWS) ->
     return rows
 
 
+FOLDED = "_folded_"
+
+
 def _hit(sig) -> Column:
     targets = {"user_agent": ["user_agent"], "request_path": ["request_path"],
                "both": ["user_agent", "request_path"]}.get(sig.target, [])
     terms = []
     for name in targets:
-        column = F.col(name)
         if sig.case_sensitive:
-            terms.append(column.contains(sig.pattern))
+            terms.append(F.col(name).contains(sig.pattern))
         else:
-            terms.append(ascii_lower(column).contains(ascii_lower_text(sig.pattern)))
+            terms.append(F.col(FOLDED + name).contains(ascii_lower_text(sig.pattern)))
     if not terms:
         return F.lit(False)
     hit = terms[0]
@@ -77,7 +79,13 @@ def catalog_hits(events: DataFrame, catalog: DataFrame) -> DataFrame:
                     F.lit(s.attack_type).alias("attack_type")))
                 for s in sigs]),
             lambda x: x.isNotNull())
-    return events.select(
+    # fold each text column once per row, not once per case-insensitive signature
+    folded = events.select(
+        "source_ip", "timestamp", "user_agent", "request_path",
+        ascii_lower(F.col("user_agent")).alias(FOLDED + "user_agent"),
+        ascii_lower(F.col("request_path")).alias(FOLDED + "request_path"),
+    )
+    return folded.select(
         "source_ip", "timestamp", F.explode(hits).alias("sig"),
     ).select("source_ip", "timestamp", "sig.sig_id", "sig.threat_score", "sig.attack_type")
 
