@@ -118,3 +118,38 @@ def stored_alerts(landed: DataFrame) -> DataFrame:
 
 def alert_date_partitions(stored: DataFrame) -> DataFrame:
     return ops.with_alert_date(stored).select(*ALERT_SCHEMA.fieldNames(), F.col("alert_date"))
+
+
+class BucketedAlertLog:
+    """Accepted alert rows of every landed micro-batch, bucketed by source IP.
+
+    Rows go to ``batch=<id>/ip_bucket=<n>`` with overwrite, so re-running a
+    micro-batch replaces its own rows.  Reading the rows of some IPs prunes
+    to their buckets, so refreshing a few IPs reads a few buckets, not the
+    whole log; the keyed upsert is applied on read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.buckets = buckets
+
+    def bucket_of(self, ip: str = "ip_source"):
+        return F.pmod(F.xxhash64(F.col(ip)), F.lit(self.buckets)).cast("int")
+
+    def write_batch(self, rows: DataFrame, batch_key: str) -> None:
+        (ops.accepted_alerts(rows).select(*ALERT_SCHEMA.fieldNames())
+         .withColumn("ip_bucket", self.bucket_of())
+         .sortWithinPartitions("ip_bucket", "ip_source", F.col("last_seen").desc())
+         .write.mode("overwrite").partitionBy("ip_bucket")
+         .parquet(f"{self.root}/batch={batch_key}"))
+
+    def rows_for(self, ips: DataFrame) -> DataFrame:
+        """Stored (upserted) alerts of the IPs in ``ips`` (column ip_source)."""
+        wanted = [r.b for r in ips.select(self.bucket_of().alias("b")).distinct().collect()]
+        if not wanted or not path_exists(self.spark, self.root):
+            return self.spark.createDataFrame([], ALERT_SCHEMA)
+        rows = (self.spark.read.parquet(self.root)
+                .where(F.col("ip_bucket").isin(wanted))
+                .join(ips.select("ip_source").distinct(), "ip_source", "left_semi"))
+        return ops.upsert_alerts(rows.select(*ALERT_SCHEMA.fieldNames()))

@@ -13,14 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipwarden.operators import alerts as alert_ops
-from ipwarden.plans.alert_store import AlertStore
+from ipwarden.plans.alert_store import AlertStore, BucketedAlertLog
 from ipwarden.schemas import EVENT_FIELDS, LANDED_ALERT_SCHEMA
 from ipwarden.session import new_work_dir
 from ipwarden.sources import csv_logs, messages
 from ipwarden.streaming import runner
 from ipwarden.sources.tables import path_exists, publish_snapshot
 from ipwarden.streaming.sinks import checkpoint_run_id
-from ipwarden.streaming.sources import event_stream, landed_alert_stream, message_file_stream
+from ipwarden.streaming.sources import (
+    event_folder_stream,
+    event_stream,
+    landed_alert_stream,
+    message_file_stream,
+)
 
 WINDOWED_COLUMNS = ["ip_source", "window_start", "window_end"]
 FEED_COLUMNS = ["ip_source", "window_start", "last_seen", "threat_score", "attack_type"]
@@ -105,14 +110,18 @@ def _decoded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_threats_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The detection job on the message topic.
 
-    Decodes the topic stream with a fixed nine-field schema, runs the three
-    rules as named, checkpointed, update-mode queries into the alert feed,
-    then appends the feed to the keyed alert table (created if absent) and
-    records the rows each rule dropped as late.
+    The topic is decoded once, with a fixed nine-field schema, into a landed
+    event table (see ``stream_decode_messages``); the three rules then run as
+    named, checkpointed, update-mode queries over that table, so JSON is
+    parsed once however many rules read it.  The alert feed is appended to
+    the keyed alert table (created if absent) and the rows each rule dropped
+    as late are recorded with the queries' progress.
     """
     work = work_dir or new_work_dir(spark, "detect-threats-stream")
+    decoded_root = _land_decoded(spark, data_dir, f"{work}/decoded")
+    events = event_folder_stream(spark, f"{decoded_root}/events")
     names = [runner.BRUTE_FORCE_QUERY, runner.SIGNATURE_QUERY, runner.VOLUME_QUERY]
-    feed, queries = _run_rules(spark, _decoded_stream(spark, data_dir), names, work)
+    feed, queries = _run_rules(spark, events, names, work)
     AlertStore(spark, f"{work}/store").append(feed.select(*LANDED_ALERT_SCHEMA.fieldNames()))
     runner.progress_rows(spark, queries).write.mode("overwrite").parquet(f"{work}/progress")
     return runner.last_emissions(feed).select(*FEED_COLUMNS)
@@ -153,15 +162,19 @@ class DecodedLanding:
             parsed.unpersist()
 
 
-def stream_decode_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Continuously decode the topic into a landed event table (one parse shared by all rules)."""
-    work = work_dir or new_work_dir(spark, "stream-decode")
+def _land_decoded(spark: SparkSession, data_dir: str, work: str) -> str:
     checkpoint = f"{work}/checkpoints/decode"
     q = (message_file_stream(spark, data_dir).writeStream.queryName("decode-stream")
          .option("checkpointLocation", checkpoint)
          .foreachBatch(DecodedLanding(work, checkpoint_run_id(spark, checkpoint)))
          .trigger(availableNow=True).start())
     runner.await_all(spark, [q])
+    return work
+
+
+def stream_decode_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Continuously decode the topic into a landed event table (one parse shared by all rules)."""
+    work = _land_decoded(spark, data_dir, work_dir or new_work_dir(spark, "stream-decode"))
     return spark.read.parquet(f"{work}/events").select(
         *messages.POSITION, *EVENT_FIELDS, "malformed")
 
@@ -275,19 +288,23 @@ def ingest_csv_folder(spark: SparkSession, landing_dir: str, work_dir: str) -> D
 
 
 class SummaryRefresh:
-    """``foreachBatch`` writer: upsert a batch of landed alerts into the alert
-    table (rejects diverted) and refresh the summary rows of the IPs it touched."""
+    """``foreachBatch`` writer: divert unusable alerts to the rejects table, log
+    the rest bucketed by IP, and refresh the summary rows of the IPs the batch
+    touched from those IPs' stored alerts only."""
 
-    def __init__(self, store: AlertStore):
+    def __init__(self, store: AlertStore, log: BucketedAlertLog, run_id: str):
         self.store = store
+        self.log = log
+        self.run_id = run_id
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            self.store.append(batch)
+            self.store.write_rejects(batch)
+            self.log.write_batch(batch, f"{self.run_id}-{batch_id}")
             touched = alert_ops.accepted_alerts(batch).select("ip_source").distinct()
-            fresh = alert_ops.ip_summary(self.store.alerts().join(touched, "ip_source", "left_semi"))
+            fresh = alert_ops.ip_summary(self.log.rows_for(touched))
             kept = self.store.summary().join(touched, "ip_source", "left_anti")
             empty = spark.createDataFrame([], "query_name string, run_id string, batch_id bigint")
             publish_snapshot({"rows": kept.unionByName(fresh), "merged_batches": empty},
@@ -299,9 +316,11 @@ class SummaryRefresh:
 def summarise_alert_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
     """Keep the per-IP summary current as alert batch folders land."""
     store = AlertStore(spark, f"{work_dir}/store")
+    log = BucketedAlertLog(spark, f"{work_dir}/store/alert_log")
+    checkpoint = f"{work_dir}/checkpoints/summary"
     q = (landed_alert_stream(spark, landing_dir).writeStream.queryName("summary-stream")
-         .option("checkpointLocation", f"{work_dir}/checkpoints/summary")
-         .foreachBatch(SummaryRefresh(store))
+         .option("checkpointLocation", checkpoint)
+         .foreachBatch(SummaryRefresh(store, log, checkpoint_run_id(spark, checkpoint)))
          .trigger(availableNow=True).start())
     runner.await_all(spark, [q])
     return store.summary()
