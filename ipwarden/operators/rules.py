@@ -144,22 +144,52 @@ def sliding_volume(events: DataFrame, size_seconds: int = VOLUME_WINDOW_SECONDS,
                    score: int = VOLUME_SCORE) -> DataFrame:
     """Volume rule on windows of ``size_seconds`` sliding by ``slide_seconds`` (batch).
 
-    Bytes are first summed per source IP and slide step, and only those
-    partial sums are fanned out to the ``size/slide`` windows covering each
-    step, so the expansion multiplies distinct (IP, step) pairs rather than
-    raw rows.  The result equals ``window(ts, size, slide)`` aggregation.
+    Equal to aggregating over ``window(ts, size, slide)``, but without fanning
+    every row out to ``size/slide`` windows:
+
+    1. bytes are summed per source IP and slide step (partial aggregation);
+    2. a window starting in aligned bucket ``b`` (of ``size``) lies inside
+       ``[b, b + 2 size)``, so its total is at most the positive bytes of
+       buckets ``b`` and ``b + size``; only start buckets where that bound
+       reaches the limit are candidates;
+    3. only the steps of candidate buckets (and the bucket after each) are
+       fanned out to their windows and summed.
+
+    A window outside the candidates cannot reach the limit even from the
+    steps that are kept (their sum is below the same bound), so the final
+    threshold alone yields the exact result.  Quiet traffic is pruned before
+    the fan-out, which then grows with the bursts, not with the log.
     """
     if size_seconds % slide_seconds:
         raise ValueError("window size must be a multiple of the slide")
     steps = size_seconds // slide_seconds
     slide_us = slide_seconds * MICROS_PER_SECOND
+    size_us = size_seconds * MICROS_PER_SECOND
     per_step = (
         events.where(F.col("timestamp").isNotNull())
         .groupBy(F.col("source_ip"), floor_micros(F.col("timestamp"), slide_us).alias("step_us"))
-        .agg(F.sum("bytes_transferred").alias("step_bytes"), F.max("timestamp").alias("step_last"))
+        .agg(F.sum("bytes_transferred").alias("step_bytes"),
+             F.sum(F.greatest(F.col("bytes_transferred"), F.lit(0))).alias("step_pos"),
+             F.max("timestamp").alias("step_last"))
+        .withColumn("bucket_us", F.col("step_us") - F.pmod(F.col("step_us"), F.lit(size_us)))
     )
+    per_bucket = per_step.groupBy("source_ip", "bucket_us").agg(F.sum("step_pos").alias("pos"))
+    as_start = per_bucket.select("source_ip", F.col("bucket_us").alias("start_bucket"), "pos")
+    as_tail = per_bucket.select(
+        "source_ip", (F.col("bucket_us") - F.lit(size_us)).alias("start_bucket"), "pos")
+    candidates = (
+        as_start.unionByName(as_tail).groupBy("source_ip", "start_bucket")
+        .agg(F.sum("pos").alias("bound")).where(F.col("bound") >= F.lit(limit))
+    )
+    needed = candidates.select("source_ip", F.col("start_bucket").alias("need_bucket")).unionByName(
+        candidates.select("source_ip", (F.col("start_bucket") + F.lit(size_us)).alias("need_bucket"))
+    ).distinct().withColumnRenamed("source_ip", "need_ip")
+    kept = per_step.join(
+        needed,
+        per_step.source_ip.eqNullSafe(needed.need_ip) & (per_step.bucket_us == needed.need_bucket),
+        "left_semi")
     offsets = F.array(*[F.lit(k * slide_us) for k in range(steps)])
-    fanned = per_step.select(
+    fanned = kept.select(
         "source_ip", "step_bytes", "step_last", "step_us", F.explode(offsets).alias("back_us"),
     ).withColumn("start_us", F.col("step_us") - F.col("back_us"))
     totals = fanned.groupBy("source_ip", "start_us").agg(
@@ -168,7 +198,7 @@ def sliding_volume(events: DataFrame, size_seconds: int = VOLUME_WINDOW_SECONDS,
     return totals.where(F.col("total_bytes") >= F.lit(limit)).select(
         F.col("source_ip").alias("ip_source"),
         F.timestamp_micros("start_us").alias("window_start"),
-        F.timestamp_micros(F.col("start_us") + size_seconds * MICROS_PER_SECOND).alias("window_end"),
+        F.timestamp_micros(F.col("start_us") + size_us).alias("window_end"),
         "total_bytes",
         "last_seen",
         F.lit(score).cast("int").alias("threat_score"),
