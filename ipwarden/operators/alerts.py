@@ -16,11 +16,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ipwarden.functions.timeparse import truncate_to_millis, utc_date, utc_hour
+from ipwarden.functions.timeparse import (
+    MICROS_PER_SECOND,
+    floor_micros,
+    truncate_to_millis,
+    utc_date,
+    utc_hour,
+)
 from ipwarden.schemas import ALERT_FIELDS
 
 KEY = ("ip_source", "last_seen")
-EPISODE_GAP = "10 minutes"
+EPISODE_GAP_SECONDS = 600
 
 
 def reject_reason(ip: str = "ip_source", ts: str = "last_seen") -> Column:
@@ -44,8 +50,9 @@ def accepted_alerts(alerts: DataFrame) -> DataFrame:
 def upsert_alerts(alerts: DataFrame) -> DataFrame:
     """Apply the keyed upsert to a set of alerts: one row per key.
 
-    Implemented as a hash aggregate on the key (partial aggregation before the
-    shuffle), so a busy IP is spread over its many keys.
+    An aggregate on the key with partial aggregation before the shuffle, so a
+    busy IP is spread over its many keys.  (The winner is a struct holding a
+    string, so Spark runs it as a sort-based aggregate.)
     """
     keyed = accepted_alerts(alerts).select(
         F.col("ip_source"),
@@ -121,15 +128,33 @@ def alert_preview(stored: DataFrame, n: int = 20) -> DataFrame:
     return with_rank(top, *order).select("rank", *ALERT_FIELDS)
 
 
+def rank_newest_first(df: DataFrame, time_col: str = "last_seen",
+                      bucket_seconds: int = 3600) -> DataFrame:
+    """Add ``rank``, the 1-based position by ``time_col`` descending (unique times).
+
+    Ranked in parallel: rows are numbered within time buckets, and each
+    bucket's offset is the number of rows in newer buckets, taken from a
+    prefix sum over the per-bucket counts (one small row per bucket).
+    """
+    bucket_us = bucket_seconds * MICROS_PER_SECOND
+    with_bucket = df.withColumn("_bucket", floor_micros(F.col(time_col), bucket_us))
+    counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_bucket",
+        F.coalesce(F.sum("_n").over(
+            Window.orderBy(F.col("_bucket").desc())
+            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+    )
+    local = with_bucket.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(time_col).desc())))
+    return local.join(offsets, "_bucket").withColumn(
+        "rank", (F.col("_offset") + F.col("_r")).cast("int")).drop("_bucket", "_n", "_offset", "_r")
+
+
 def ip_alert_history(stored: DataFrame, ip: str) -> DataFrame:
-    """All stored alerts of one IP, newest first."""
+    """All stored alerts of one IP, newest first (ranked without one big task)."""
     one = stored.where(F.col("ip_source") == F.lit(ip))
-    ranked = one.withColumn(
-        "rank",
-        F.row_number().over(Window.partitionBy("ip_source").orderBy(F.col("last_seen").desc()))
-        .cast("int"),
-    )
-    return ranked.select("rank", *ALERT_FIELDS)
+    return rank_newest_first(one).select("rank", *ALERT_FIELDS)
 
 
 def latest_alerts_per_ip(stored: DataFrame, k: int = 3) -> DataFrame:
@@ -181,21 +206,57 @@ def alert_counts_per_batch(landed: DataFrame) -> DataFrame:
     )
 
 
-def attack_episodes(stored: DataFrame, gap: str = EPISODE_GAP) -> DataFrame:
-    """Per-IP episodes of alerts separated by more than ``gap``.
+def attack_episodes(stored: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS,
+                    bucket_seconds: int = 86_400) -> DataFrame:
+    """Per-IP episodes of alerts separated by more than ``gap`` (exactly
+    ``gap`` apart stays one episode).
+
+    Done in two levels so a busy IP is never one task:
 
-    Uses ``session_window``: alerts exactly ``gap`` apart stay in one episode.
-    Sessions are merged locally before the shuffle, so a busy IP sends merged
-    sessions rather than raw alerts.
+    1. ``session_window`` per (IP, day bucket) finds the episodes inside each
+       bucket in parallel;
+    2. only episodes within ``gap`` of a bucket edge can continue into a
+       neighbouring bucket -- at most two per IP and bucket -- so just those
+       are stitched per IP (gaps-and-islands over the few edge rows).
+
+    Episodes away from both edges are final after step 1.
     """
-    grouped = stored.groupBy("ip_source", F.session_window("last_seen", gap).alias("s")).agg(
+    gap_us = gap_seconds * MICROS_PER_SECOND
+    bucket_us = bucket_seconds * MICROS_PER_SECOND
+    if bucket_us <= 2 * gap_us:
+        raise ValueError("buckets must be longer than two gaps")
+    bucketed = stored.withColumn("bucket_us", floor_micros(F.col("last_seen"), bucket_us))
+    local = bucketed.groupBy(
+        "ip_source", "bucket_us", F.session_window("last_seen", f"{gap_seconds} seconds").alias("s"),
+    ).agg(
         F.min("last_seen").alias("episode_start"),
         F.max("last_seen").alias("episode_end"),
         F.count(F.lit(1)).alias("alerts"),
         F.max("threat_score").alias("max_score"),
-        F.sort_array(F.collect_set("attack_type")).alias("attack_types"),
+        F.collect_set("attack_type").alias("types"),
+    ).drop("s")
+    near_edge = (
+        (F.unix_micros("episode_start") - F.col("bucket_us") <= F.lit(gap_us))
+        | (F.col("bucket_us") + F.lit(bucket_us) - F.unix_micros("episode_end") <= F.lit(gap_us))
     )
-    return grouped.drop("s")
+    final_cols = ["ip_source", "episode_start", "episode_end", "alerts", "max_score",
+                  F.sort_array(F.col("types")).alias("attack_types")]
+    inner = local.where(~near_edge).select(*final_cols)
+    edges = local.where(near_edge)
+    w = Window.partitionBy("ip_source").orderBy("episode_start")
+    starts_new = F.coalesce(
+        F.unix_micros("episode_start") - F.unix_micros(F.lag("episode_end").over(w)) > F.lit(gap_us),
+        F.lit(True))
+    islands = edges.withColumn("new", starts_new.cast("int")).withColumn(
+        "island", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    stitched = islands.groupBy("ip_source", "island").agg(
+        F.min("episode_start").alias("episode_start"),
+        F.max("episode_end").alias("episode_end"),
+        F.sum("alerts").alias("alerts"),
+        F.max("max_score").alias("max_score"),
+        F.array_distinct(F.flatten(F.collect_list("types"))).alias("types"),
+    ).select(*final_cols)
+    return inner.unionByName(stitched)
 
 
 def with_alert_date(stored: DataFrame) -> DataFrame:

@@ -81,3 +81,20 @@ def test_episode_gap_of_exactly_ten_minutes_continues(spark):
     got = sorted((r.alerts, r.max_score, list(r.attack_types))
                  for r in ops.attack_episodes(df).collect())
     assert got == [(1, 70, ["data-exfiltration"]), (2, 95, ["attack-signature", "brute-force"])]
+
+
+def test_episode_stitching_across_buckets_is_exact(spark, small_dir):
+    stored = ops.upsert_alerts(_landed(spark, small_dir))
+    one_bucket = ops.attack_episodes(stored, bucket_seconds=86_400 * 3650)
+    small_buckets = ops.attack_episodes(stored, bucket_seconds=1_300)
+    assert one_bucket.exceptAll(small_buckets).count() == 0
+    assert small_buckets.exceptAll(one_bucket).count() == 0
+
+
+def test_parallel_rank_equals_a_single_window(spark, small_dir):
+    from pyspark.sql import Window
+    stored = ops.upsert_alerts(_landed(spark, small_dir)).where("ip_source = '172.20.14.9'")
+    ours = ops.rank_newest_first(stored, bucket_seconds=600)
+    direct = stored.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.col("last_seen").desc())).cast("int"))
+    assert ours.exceptAll(direct).count() == 0 and direct.exceptAll(ours).count() == 0
