@@ -10,7 +10,7 @@ CLOCK_SKEW_SECONDS = 86_400
 
 
 def late_messages(decoded: DataFrame, lateness_seconds: int = LATENESS_SECONDS,
-                  block_size: int = 100_000) -> DataFrame:
+                  block_size: int = 20_000) -> DataFrame:
     """Messages more than ``lateness`` behind the latest event time seen earlier
     in their partition.
 

@@ -112,10 +112,18 @@ def land_events_by_date(spark: SparkSession, data_dir: str, table_dir: str | Non
     return spark.read.parquet(table_dir).select(*EVENT_FIELDS, "event_date")
 
 
-def replay_topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-read every retained message as a bounded batch and recompute all alerts."""
+def replay_topic_backfill(spark: SparkSession, data_dir: str,
+                          work_dir: str | None = None) -> DataFrame:
+    """Re-read every retained message as a bounded batch and recompute all alerts.
+
+    The messages are decoded once into an event table under ``work_dir`` and
+    the three rules read that table (only the columns each needs), instead of
+    each rule parsing the JSON again.
+    """
+    work = work_dir or new_work_dir(spark, "replay-backfill")
     decoded = messages.decoded_events(read_table(spark, data_dir, MESSAGES))
-    return rules.all_alerts(decoded)
+    decoded.write.mode("overwrite").parquet(f"{work}/events")
+    return rules.all_alerts(spark.read.parquet(f"{work}/events"))
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
