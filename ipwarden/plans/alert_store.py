@@ -36,6 +36,14 @@ class AlertStore:
         self.rejects_dir = f"{self.root}/rejects"
         self.summary_dir = f"{self.root}/summary"
 
+    def create_if_absent(self) -> "AlertStore":
+        """Create empty alert and summary tables unless they already exist."""
+        if current_snapshot(self.spark, self.alerts_dir) is None:
+            publish_snapshot(self.spark.createDataFrame([], ALERT_SCHEMA), self.alerts_dir)
+        if current_snapshot(self.spark, self.summary_dir) is None:
+            self.seed_summary(self.spark.createDataFrame([], SUMMARY_SCHEMA))
+        return self
+
     # -- alert table -----------------------------------------------------
     def alerts(self) -> DataFrame:
         """Current alert table; an empty table if none was written yet."""

@@ -122,7 +122,8 @@ def detect_threats_stream(spark: SparkSession, data_dir: str, work_dir: str | No
     events = event_folder_stream(spark, f"{decoded_root}/events")
     names = [runner.BRUTE_FORCE_QUERY, runner.SIGNATURE_QUERY, runner.VOLUME_QUERY]
     feed, queries = _run_rules(spark, events, names, work)
-    AlertStore(spark, f"{work}/store").append(feed.select(*LANDED_ALERT_SCHEMA.fieldNames()))
+    store = AlertStore(spark, f"{work}/store").create_if_absent()
+    store.append(feed.select(*LANDED_ALERT_SCHEMA.fieldNames()))
     runner.progress_rows(spark, queries).write.mode("overwrite").parquet(f"{work}/progress")
     return runner.last_emissions(feed).select(*FEED_COLUMNS)
 
