@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipwarden.operators import arrival, rules
+from ipwarden.plans.detection import ALL_ALERTS_SQL
 from ipwarden.schemas import EVENT_FIELDS
 from ipwarden.session import new_work_dir
 from ipwarden.sources import csv_logs, messages
@@ -189,3 +190,131 @@ SELECT query_name, "partition", "offset",
        CASE WHEN replayed THEN replay_batch END AS batch_id
 FROM reads WHERE replayed OR "offset" >= new_from
 """
+
+# Decoding rules in DuckDB SQL: `decoded` holds every broker record with its
+# nine event fields, the malformed flag and the flags the quarantine needs.
+_ISO_SQL = (r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?)?"
+            r"(Z|[+-]\d{2}:\d{2})?$")
+
+
+def _iso_part(i: int) -> str:
+    return f"regexp_extract(ts_text, '{_ISO_SQL}', {i})"
+
+
+_ISO_MICROS_SQL = f"""(
+  epoch_us(CAST(TRY_CAST({_iso_part(1)} || '-' || {_iso_part(2)} || '-' || {_iso_part(3)} AS DATE)
+                AS TIMESTAMP))
+  + coalesce(TRY_CAST(NULLIF({_iso_part(4)}, '') AS BIGINT), 0) * 3600000000
+  + coalesce(TRY_CAST(NULLIF({_iso_part(5)}, '') AS BIGINT), 0) * 60000000
+  + coalesce(TRY_CAST(NULLIF({_iso_part(6)}, '') AS BIGINT), 0) * 1000000
+  + CAST(rpad(left({_iso_part(7)}, 6), 6, '0') AS BIGINT)
+  - CASE WHEN {_iso_part(8)} IN ('', 'Z') THEN 0
+         ELSE (CASE WHEN left({_iso_part(8)}, 1) = '-' THEN -1 ELSE 1 END)
+              * (CAST(substr({_iso_part(8)}, 2, 2) AS BIGINT) * 3600
+                 + CAST(substr({_iso_part(8)}, 5, 2) AS BIGINT) * 60) * 1000000 END)"""
+
+_ISO_VALID_SQL = f"""(regexp_full_match(ts_text, '{_ISO_SQL}')
+  AND coalesce(TRY_CAST(NULLIF({_iso_part(4)}, '') AS INTEGER), 0) <= 23
+  AND coalesce(TRY_CAST(NULLIF({_iso_part(5)}, '') AS INTEGER), 0) <= 59
+  AND coalesce(TRY_CAST(NULLIF({_iso_part(6)}, '') AS INTEGER), 0) <= 59
+  AND TRY_CAST({_iso_part(1)} || '-' || {_iso_part(2)} || '-' || {_iso_part(3)} AS DATE) IS NOT NULL)"""
+
+_TEXT_FIELDS_SQL = ", ".join(
+    f"json_extract_string(otxt, '$.{f}') AS {f}"
+    for f in ["source_ip", "dest_ip", "protocol", "action", "threat_label", "user_agent",
+              "request_path"])
+
+DECODED_CTES_SQL = f"""
+m AS (
+  SELECT topic, "partition", "offset", "key", "value", "timestamp" AS append_time,
+         "value" IS NULL AS value_null, coalesce(octet_length("value") = 0, false) AS value_empty,
+         CASE WHEN "value" IS NOT NULL AND octet_length("value") > 0 THEN decode("value") END AS txt
+  FROM log_messages),
+v AS (SELECT *, CASE WHEN json_valid(txt) THEN txt END AS vtxt FROM m),
+j AS (
+  SELECT *, coalesce(json_type(vtxt) = 'OBJECT', false) AS obj,
+         CASE WHEN json_type(vtxt) = 'OBJECT' THEN vtxt END AS otxt
+  FROM v),
+f AS (
+  SELECT *,
+         json_type(otxt, '$.timestamp') AS ts_type,
+         json_extract_string(otxt, '$.timestamp') AS ts_text,
+         json_type(otxt, '$.bytes_transferred') AS b_type,
+         json_extract_string(otxt, '$.bytes_transferred') AS b_text,
+         {_TEXT_FIELDS_SQL}
+  FROM j),
+p AS (
+  SELECT *,
+         CASE WHEN ts_type IN ('BIGINT', 'UBIGINT')
+                THEN CAST(make_timestamp(TRY_CAST(ts_text AS BIGINT) * 1000000) AS TIMESTAMPTZ)
+              WHEN ts_type = 'VARCHAR' AND {_ISO_VALID_SQL}
+                THEN CAST(make_timestamp({_ISO_MICROS_SQL}) AS TIMESTAMPTZ) END AS event_time,
+         CASE WHEN b_type IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(b_text AS BIGINT) END AS nbytes
+  FROM f),
+decoded AS (
+  SELECT topic, "partition", "offset", "key", "value", append_time, value_null, value_empty, obj,
+         event_time AS "timestamp", source_ip, dest_ip, protocol, action, threat_label,
+         nbytes AS bytes_transferred, user_agent, request_path,
+         (coalesce(ts_type <> 'NULL', false) AND event_time IS NULL)
+           OR (coalesce(b_type <> 'NULL', false) AND nbytes IS NULL) AS bad_field,
+         txt IS NOT NULL AND (NOT obj
+           OR (coalesce(ts_type <> 'NULL', false) AND event_time IS NULL)
+           OR (coalesce(b_type <> 'NULL', false) AND nbytes IS NULL)) AS malformed
+  FROM p)
+"""
+
+_DECODED_COLUMNS_SQL = ('topic, "partition", "offset", "timestamp", source_ip, dest_ip, protocol, '
+                        'action, threat_label, bytes_transferred, user_agent, request_path, malformed')
+
+DECODE_MESSAGES_SQL = f"WITH {DECODED_CTES_SQL} SELECT {_DECODED_COLUMNS_SQL} FROM decoded"
+
+MALFORMED_MESSAGE_QUARANTINE_SQL = f"""
+WITH {DECODED_CTES_SQL}
+SELECT topic, "partition", "offset",
+       CASE WHEN value_null THEN 'null_value' WHEN value_empty THEN 'empty_value'
+            WHEN NOT obj THEN 'not_json_object' ELSE 'bad_field' END AS reason,
+       CASE WHEN value_null THEN NULL ELSE decode("value") END AS raw
+FROM decoded WHERE value_null OR value_empty OR NOT obj OR bad_field
+"""
+
+LATE_MESSAGES_SQL = f"""
+WITH {DECODED_CTES_SQL},
+r AS (
+  SELECT topic, "partition", "offset", "timestamp" AS event_time,
+         max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+  FROM decoded)
+SELECT topic, "partition", "offset", event_time, max_before,
+       epoch_us(max_before) - epoch_us(event_time) AS lag_us
+FROM r
+WHERE event_time IS NOT NULL AND max_before IS NOT NULL
+  AND event_time < max_before - INTERVAL 30 SECOND
+"""
+
+EVENT_TIME_OUTLIERS_SQL = f"""
+WITH {DECODED_CTES_SQL}
+SELECT topic, "partition", "offset", "timestamp" AS event_time, append_time,
+       CASE WHEN "timestamp" > append_time THEN 'ahead' ELSE 'behind' END AS kind,
+       epoch_us("timestamp") - epoch_us(append_time) AS gap_us
+FROM decoded
+WHERE "timestamp" IS NOT NULL AND append_time IS NOT NULL
+  AND abs(epoch_us("timestamp") - epoch_us(append_time)) > 86400000000
+"""
+
+
+def _over_decoded(sql: str) -> str:
+    """A net_events query rewritten to read the decoded messages instead."""
+    return (f"WITH {DECODED_CTES_SQL}, decoded_events AS (SELECT * FROM decoded) "
+            f"SELECT * FROM ({sql.replace('FROM net_events', 'FROM decoded_events')})")
+
+
+STREAM_DEDUP_MESSAGES_SQL = f"""
+WITH {DECODED_CTES_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, "key", "value"
+                               ORDER BY "partition", "offset") AS copy_no
+  FROM decoded)
+SELECT {_DECODED_COLUMNS_SQL} FROM ranked WHERE value_null OR value_empty OR copy_no = 1
+"""
+
+REPLAY_TOPIC_BACKFILL_SQL = _over_decoded(ALL_ALERTS_SQL)

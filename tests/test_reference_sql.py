@@ -43,6 +43,15 @@ CASES = {
     "dedup_resent_messages": (ingest.dedup_resent_messages, ingest.DEDUP_RESENT_MESSAGES_SQL),
     "land_events_by_date": (ingest.land_events_by_date, ingest.LAND_EVENTS_BY_DATE_SQL),
     "resume_after_stop": (ingest.resume_after_stop, ingest.RESUME_AFTER_STOP_SQL),
+    "decode_messages": (ingest.decode_messages, ingest.DECODE_MESSAGES_SQL),
+    "malformed_message_quarantine": (ingest.malformed_message_quarantine,
+                                     ingest.MALFORMED_MESSAGE_QUARANTINE_SQL),
+    "late_messages": (ingest.late_messages, ingest.LATE_MESSAGES_SQL),
+    "event_time_outliers": (ingest.event_time_outliers, ingest.EVENT_TIME_OUTLIERS_SQL),
+    "replay_topic_backfill": (ingest.replay_topic_backfill, ingest.REPLAY_TOPIC_BACKFILL_SQL),
+    "stream_decode_messages": (live.stream_decode_messages, ingest.DECODE_MESSAGES_SQL),
+    "stream_dedup_messages": (live.stream_dedup_messages, ingest.STREAM_DEDUP_MESSAGES_SQL),
+    "detect_threats_stream": (live.detect_threats_stream, ingest.REPLAY_TOPIC_BACKFILL_SQL),
     "data_quality_summary": (analysis.data_quality_summary, analysis.DATA_QUALITY_SUMMARY_SQL),
     "hourly_traffic_profile": (analysis.hourly_traffic_profile,
                                analysis.HOURLY_TRAFFIC_PROFILE_SQL),
