@@ -318,3 +318,81 @@ SELECT {_DECODED_COLUMNS_SQL} FROM ranked WHERE value_null OR value_empty OR cop
 """
 
 REPLAY_TOPIC_BACKFILL_SQL = _over_decoded(ALL_ALERTS_SQL)
+
+# CSV rules in DuckDB SQL: `records` holds every non-empty data line parsed by
+# its file's header.
+_SPLIT_SQL = ("list_transform(regexp_extract_all(',' || {s}, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), "
+              "lambda c: CASE WHEN regexp_full_match(c, '\"(?:[^\"]|\"\")*\"') "
+              "THEN replace(regexp_replace(c, '^\"|\"$', '', 'g'), '\"\"', '\"') ELSE c END)")
+_EVENT_NAMES_SQL = ("['timestamp', 'source_ip', 'dest_ip', 'protocol', 'action', 'threat_label', "
+                    "'bytes_transferred', 'user_agent', 'request_path']")
+
+
+def _cell_sql(field: str) -> str:
+    return f"cells[coalesce(list_position(cols, '{field}'), 0)]"
+
+
+CSV_RECORDS_CTES_SQL = f"""
+l AS (SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM csv_lines),
+h AS (
+  SELECT file_name, starts_with(line, chr(65279)) AS has_bom,
+         {_SPLIT_SQL.format(s="regexp_replace(text, '^' || chr(65279), '')")} AS cols
+  FROM l WHERE line_no = 1),
+d AS (
+  SELECT l.file_name, l.line_no, l.line, {_SPLIT_SQL.format(s="l.text")} AS cells, h.cols
+  FROM l JOIN h USING (file_name) WHERE l.line_no > 1 AND l.text <> ''),
+c AS (
+  SELECT file_name, line_no, line, cells, cols,
+         CASE WHEN list_position(cols, 'timestamp') IS NOT NULL THEN {_cell_sql('timestamp')} END
+           AS ts_text,
+         CASE WHEN list_position(cols, 'bytes_transferred') IS NOT NULL
+              THEN {_cell_sql('bytes_transferred')} END AS b_text,
+         {", ".join(f"coalesce(CASE WHEN list_position(cols, '{f}') IS NOT NULL THEN {_cell_sql(f)} END, '') AS {f}"
+                    for f in ["source_ip", "dest_ip", "protocol", "action", "threat_label",
+                              "user_agent", "request_path"])}
+  FROM d),
+t AS (
+  SELECT *,
+         CASE WHEN ts_text IS NULL OR ts_text = '' THEN NULL
+              WHEN regexp_full_match(ts_text, '[0-9]+')
+                THEN CAST(make_timestamp(TRY_CAST(ts_text AS BIGINT) * 1000000) AS TIMESTAMPTZ)
+              WHEN {_ISO_VALID_SQL} THEN CAST(make_timestamp({_ISO_MICROS_SQL}) AS TIMESTAMPTZ)
+         END AS ts,
+         CASE WHEN b_text IS NULL OR b_text = '' THEN CAST(0 AS BIGINT)
+              WHEN regexp_full_match(trim(b_text), '-?[0-9]+') THEN TRY_CAST(trim(b_text) AS BIGINT)
+         END AS nbytes
+  FROM c),
+records AS (
+  SELECT file_name, line_no, line, ts AS "timestamp", source_ip, dest_ip, protocol, action,
+         threat_label, nbytes AS bytes_transferred, user_agent, request_path,
+         (b_text IS NOT NULL AND b_text <> '' AND nbytes IS NULL) AS bad_bytes,
+         (ts_text IS NOT NULL AND ts_text <> '' AND ts IS NULL) AS bad_timestamp
+  FROM t)
+"""
+
+INGEST_CSV_LOGS_SQL = f"""
+WITH {CSV_RECORDS_CTES_SQL}
+SELECT file_name, line_no, "timestamp", source_ip, dest_ip, protocol, action, threat_label,
+       bytes_transferred, user_agent, request_path, bad_bytes OR bad_timestamp AS bad_row
+FROM records
+"""
+
+CSV_BAD_ROWS_SQL = f"""
+WITH {CSV_RECORDS_CTES_SQL}
+SELECT file_name, line_no, bad_bytes, bad_timestamp, line FROM records
+WHERE bad_bytes OR bad_timestamp
+"""
+
+CSV_HEADER_PROFILE_SQL = f"""
+WITH {CSV_RECORDS_CTES_SQL},
+crlf AS (SELECT file_name, bool_or(ends_with(line, chr(13))) AS crlf FROM csv_lines GROUP BY 1),
+counts AS (
+  SELECT file_name, count(*) AS data_rows, count(*) FILTER (WHERE len(cells) < len(cols))
+         AS short_rows
+  FROM d GROUP BY 1)
+SELECT h.file_name, h.has_bom, crlf.crlf, h.cols AS columns,
+       list_sort(list_filter({_EVENT_NAMES_SQL}, lambda x: NOT list_contains(h.cols, x))) AS missing,
+       list_filter(h.cols, lambda x: NOT list_contains({_EVENT_NAMES_SQL}, x)) AS extra,
+       coalesce(counts.data_rows, 0) AS data_rows, coalesce(counts.short_rows, 0) AS short_rows
+FROM h JOIN crlf USING (file_name) LEFT JOIN counts USING (file_name)
+"""

@@ -52,6 +52,9 @@ CASES = {
     "stream_decode_messages": (live.stream_decode_messages, ingest.DECODE_MESSAGES_SQL),
     "stream_dedup_messages": (live.stream_dedup_messages, ingest.STREAM_DEDUP_MESSAGES_SQL),
     "detect_threats_stream": (live.detect_threats_stream, ingest.REPLAY_TOPIC_BACKFILL_SQL),
+    "ingest_csv_logs": (ingest.ingest_csv_logs, ingest.INGEST_CSV_LOGS_SQL),
+    "csv_bad_rows": (ingest.csv_bad_rows, ingest.CSV_BAD_ROWS_SQL),
+    "csv_header_profile": (ingest.csv_header_profile, ingest.CSV_HEADER_PROFILE_SQL),
     "data_quality_summary": (analysis.data_quality_summary, analysis.DATA_QUALITY_SUMMARY_SQL),
     "hourly_traffic_profile": (analysis.hourly_traffic_profile,
                                analysis.HOURLY_TRAFFIC_PROFILE_SQL),
