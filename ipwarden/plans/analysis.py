@@ -289,3 +289,22 @@ reach(a, b) AS (SELECT a, b FROM pairs UNION SELECT r.a, p.b FROM reach r JOIN p
 SELECT a AS source_ip, min(b) AS campaign_id, count(DISTINCT b) AS campaign_size
 FROM reach GROUP BY a
 """
+
+_SIX = ["sqlmap", "nikto", "OR 1=1", "UNION SELECT", "<script>", "'' OR ''1''=''1"]
+_ALL_COLUMNS_SQL = "(" + " OR ".join(
+    f"contains({c}, '{p}')" for c in ("user_agent", "request_path") for p in _SIX) + ")"
+_FOLDED_SQL = "(" + " OR ".join(
+    f"contains({_FOLD.format(c)}, {_FOLD.format(repr_p)})"
+    for c in ("user_agent", "request_path") for repr_p in [f"'{p}'" for p in _SIX]) + ")"
+_DECODED_PATH_SQL = "(" + " OR ".join(
+    f"contains(TRY(url_decode(request_path)), '{p}')" for p in _SIX) + ")"
+
+SIGNATURE_NEAR_MISSES_SQL = f"""
+WITH missed AS (SELECT * FROM net_events WHERE NOT coalesce({_ALL_COLUMNS_SQL}, false)),
+k AS (
+  SELECT 'case' AS kind, source_ip FROM missed WHERE coalesce({_FOLDED_SQL}, false)
+  UNION ALL
+  SELECT 'encoded' AS kind, source_ip FROM missed
+  WHERE contains(request_path, '%') AND coalesce({_DECODED_PATH_SQL}, false))
+SELECT kind, source_ip, count(*) AS rows FROM k GROUP BY 1, 2
+"""

@@ -224,3 +224,13 @@ SELECT ip_source, last_seen, threat_score, attack_type FROM (
   WHERE ip_source IS NOT NULL AND ip_source <> '' AND last_seen IS NOT NULL)
 WHERE rn = 1
 """
+
+# Append mode emits a window once the watermark (latest blocked event time
+# minus 30 seconds) has passed its end; on one bounded run that is every
+# window ending at or before the final watermark.
+BRUTE_FORCE_APPEND_SQL = f"""
+WITH b AS ({BRUTE_FORCE_SQL}),
+wm AS (SELECT max("timestamp") - INTERVAL 30 SECOND AS watermark FROM net_events
+       WHERE action = 'blocked' AND "timestamp" IS NOT NULL)
+SELECT b.* FROM b JOIN wm ON b.window_end <= wm.watermark
+"""

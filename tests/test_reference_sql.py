@@ -75,11 +75,14 @@ CASES = {
                                analysis.SIGNATURE_CATALOG_HITS_SQL),
     "signature_hits_daily": (analysis.signature_hits_daily, analysis.SIGNATURE_HITS_DAILY_SQL),
     "attack_campaigns": (analysis.attack_campaigns, analysis.ATTACK_CAMPAIGNS_SQL),
+    "signature_near_misses": (analysis.signature_near_misses, analysis.SIGNATURE_NEAR_MISSES_SQL),
     "stream_brute_force": (live.stream_brute_force, detection.BRUTE_FORCE_SQL),
     "stream_signatures": (live.stream_signatures, detection.ATTACK_SIGNATURES_SQL),
     "stream_volume": (live.stream_volume, detection.VOLUME_ANOMALY_SQL),
     "stream_all_alerts": (live.stream_all_alerts, detection.ALL_ALERTS_SQL),
     "stream_sliding_volume": (live.stream_sliding_volume, detection.SLIDING_VOLUME_SQL),
+    "stream_brute_force_append": (live.stream_brute_force_append,
+                                  detection.BRUTE_FORCE_APPEND_SQL),
 }
 
 
