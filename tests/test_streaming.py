@@ -121,3 +121,21 @@ def test_failing_query_stops_the_job(spark, tiny_dir):
     with pytest.raises(Exception):
         runner.await_all(spark, [good, failing])
     assert not good.isActive and not failing.isActive
+
+
+def test_brute_force_watermark_follows_blocked_rows(spark):
+    import glob
+    import shutil
+    from ipwarden.schemas import EVENT_SCHEMA as SCHEMA
+    # made-up rows: five blocked requests, then one much later allowed request
+    rows = [(T0 + dt.timedelta(seconds=s), "10.1.1.1", "192.0.2.1", "TCP", "blocked", "benign",
+             1, "Mozilla/5.0", "/") for s in (1, 2, 3, 4, 5)]
+    rows.append((T0 + dt.timedelta(seconds=500), "10.2.2.2", "192.0.2.1", "TCP", "allowed",
+                 "benign", 1, "Mozilla/5.0", "/"))
+    folder = tempfile.mkdtemp(prefix="events-")
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{folder}/part")
+    shutil.copy(glob.glob(f"{folder}/part/*.parquet")[0], f"{folder}/net_events.parquet")
+    # the allowed row does not advance the rule's watermark, so append mode
+    # has not closed the window yet; update mode reports it at once
+    assert live.stream_brute_force_append(spark, folder).count() == 0
+    assert live.stream_brute_force(spark, folder).count() == 1
