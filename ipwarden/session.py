@@ -18,6 +18,20 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for long-running streams and large inputs on a cluster: window
+# state in RocksDB (off-heap, incremental checkpoints) instead of executor
+# memory, and input splits sized for executor memory.  A stream's state
+# partition count is fixed by its first checkpoint, so size
+# spark.sql.shuffle.partitions before the first start.
+CLUSTER_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+}
+
+
 def build_session(master: str | None = None, app_name: str = "ipwarden",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the defaults above."""
