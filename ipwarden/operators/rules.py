@@ -206,17 +206,17 @@ def sliding_volume(events: DataFrame, size_seconds: int = VOLUME_WINDOW_SECONDS,
     )
 
 
-def rolling_volume(events: DataFrame, span_seconds: int = VOLUME_WINDOW_SECONDS,
-                   limit: int = VOLUME_LIMIT, score: int = VOLUME_SCORE,
-                   bucket_seconds: int = 300) -> DataFrame:
-    """Flag each event whose source IP's trailing ``span`` byte total reaches ``limit``.
-
-    The trailing frame of a row at time t is ``[t - span + 1 microsecond, t]``,
-    equal times and repeated rows included.  To keep one busy source IP from
-    landing in a single task, the frame is evaluated per (IP, time bucket); the
-    rows in the last ``span`` of a bucket are also copied into the next bucket
-    as context rows, which feed the sums there but are not emitted.  The result
-    is exact; the copies add at most ``span / bucket`` extra rows.
+def trailing_totals(events: DataFrame, span_seconds: int, value: str | None,
+                    metric_name: str, bucket_seconds: int = 300) -> DataFrame:
+    """Each timed row with the count (``value`` None) or sum of ``value`` over
+    its source IP's rows in the trailing ``span``: ``[t - span + 1 us, t]``,
+    equal times and repeated rows included.
+
+    To keep one busy source IP from landing in a single task, the frame is
+    evaluated per (IP, time bucket); the rows in the last ``span`` of a bucket
+    are also copied into the next bucket as context rows, which feed the
+    totals there but are not returned.  The result is exact; the copies add at
+    most ``span / bucket`` extra rows.
     """
     span_us = span_seconds * MICROS_PER_SECOND
     bucket_us = bucket_seconds * MICROS_PER_SECOND
@@ -226,20 +226,31 @@ def rolling_volume(events: DataFrame, span_seconds: int = VOLUME_WINDOW_SECONDS,
     bucket_start = floor_micros(F.col("timestamp"), bucket_us)
     bucket = (bucket_start / F.lit(bucket_us)).cast("long")
     in_tail = (micros - bucket_start) >= F.lit(bucket_us - (span_us - 1))
-    base = events.where(F.col("timestamp").isNotNull()).select(
-        "source_ip", "timestamp", "bytes_transferred",
-        micros.alias("t_us"),
-        bucket.alias("home"),
-        F.explode(F.when(in_tail, F.array(bucket, bucket + 1)).otherwise(F.array(bucket))).alias("bucket"),
+    timed = events.where(F.col("timestamp").isNotNull())
+    base = timed.select(
+        *timed.columns,
+        micros.alias("_t_us"),
+        bucket.alias("_home"),
+        F.explode(F.when(in_tail, F.array(bucket, bucket + 1)).otherwise(F.array(bucket)))
+        .alias("_bucket"),
     )
     frame = (
-        Window.partitionBy("source_ip", "bucket").orderBy("t_us")
+        Window.partitionBy("source_ip", "_bucket").orderBy("_t_us")
         .rangeBetween(-(span_us - 1), 0)
     )
-    summed = base.withColumn("rolling_bytes", F.sum("bytes_transferred").over(frame))
-    return summed.where(
-        (F.col("bucket") == F.col("home")) & (F.col("rolling_bytes") >= F.lit(limit))
-    ).select(
+    metric = F.count(F.lit(1)) if value is None else F.sum(value)
+    totals = base.withColumn(metric_name, metric.over(frame))
+    return totals.where(F.col("_bucket") == F.col("_home")).drop("_t_us", "_home", "_bucket")
+
+
+def rolling_volume(events: DataFrame, span_seconds: int = VOLUME_WINDOW_SECONDS,
+                   limit: int = VOLUME_LIMIT, score: int = VOLUME_SCORE,
+                   bucket_seconds: int = 300) -> DataFrame:
+    """Flag each event whose source IP's trailing ``span`` byte total reaches ``limit``."""
+    totals = trailing_totals(
+        events.select("source_ip", "timestamp", "bytes_transferred"),
+        span_seconds, "bytes_transferred", "rolling_bytes", bucket_seconds)
+    return totals.where(F.col("rolling_bytes") >= F.lit(limit)).select(
         F.col("source_ip").alias("ip_source"),
         F.col("timestamp").alias("last_seen"),
         "rolling_bytes",
@@ -248,6 +259,23 @@ def rolling_volume(events: DataFrame, span_seconds: int = VOLUME_WINDOW_SECONDS,
     )
 
 
+def rolling_brute_force(events: DataFrame, span_seconds: int = 60,
+                        limit: int = BRUTE_FORCE_LIMIT, score: int = BRUTE_FORCE_SCORE,
+                        bucket_seconds: int = 900) -> DataFrame:
+    """Flag each blocked event whose source IP had at least ``limit`` blocked
+    rows in the trailing minute, so bursts across a minute edge are caught."""
+    totals = trailing_totals(
+        blocked_events(events).select("source_ip", "timestamp"),
+        span_seconds, None, "rolling_blocked", bucket_seconds)
+    return totals.where(F.col("rolling_blocked") >= F.lit(limit)).select(
+        F.col("source_ip").alias("ip_source"),
+        F.col("timestamp").alias("last_seen"),
+        "rolling_blocked",
+        F.lit(score).cast("int").alias("threat_score"),
+        F.lit(BRUTE_FORCE_TYPE).alias("attack_type"),
+    )
+
+
 def combine_alerts(*alert_frames: DataFrame) -> DataFrame:
     """UNION ALL of rule outputs reduced to the combined feed's columns."""
     cols = ["ip_source", "window_start", "last_seen", "threat_score", "attack_type"]

@@ -66,6 +66,11 @@ def rolling_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rolling_volume(events(spark, data_dir))
 
 
+def rolling_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocked events whose source IP had >= 5 blocked rows in the trailing minute."""
+    return rules.rolling_brute_force(events(spark, data_dir))
+
+
 def sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume rule on ten-second windows sliding by one second."""
     return rules.sliding_volume(events(spark, data_dir))
@@ -234,3 +239,13 @@ wm AS (SELECT max("timestamp") - INTERVAL 30 SECOND AS watermark FROM net_events
        WHERE action = 'blocked' AND "timestamp" IS NOT NULL)
 SELECT b.* FROM b JOIN wm ON b.window_end <= wm.watermark
 """
+
+ROLLING_BRUTE_FORCE_SQL = """
+SELECT ip_source, last_seen, rolling_blocked, 80 AS threat_score, 'brute-force' AS attack_type
+FROM (
+  SELECT source_ip AS ip_source, "timestamp" AS last_seen,
+         count(*) OVER (PARTITION BY source_ip ORDER BY epoch_us("timestamp")
+                        RANGE BETWEEN 59999999 PRECEDING AND CURRENT ROW) AS rolling_blocked
+  FROM net_events WHERE action = 'blocked' AND "timestamp" IS NOT NULL)
+WHERE rolling_blocked >= 5
+"""

@@ -23,6 +23,7 @@ CASES = {
     "volume_anomaly": (detection.volume_anomaly, detection.VOLUME_ANOMALY_SQL),
     "rolling_volume": (detection.rolling_volume, detection.ROLLING_VOLUME_SQL),
     "sliding_volume": (detection.sliding_volume, detection.SLIDING_VOLUME_SQL),
+    "rolling_brute_force": (detection.rolling_brute_force, detection.ROLLING_BRUTE_FORCE_SQL),
     "all_alerts": (detection.all_alerts, detection.ALL_ALERTS_SQL),
     "detect_threats_history": (detection.detect_threats_history,
                                detection.DETECT_THREATS_HISTORY_SQL),

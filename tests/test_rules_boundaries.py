@@ -108,3 +108,21 @@ def test_processing_clock_stamps_wall_time(spark):
     events = spark.createDataFrame(_rows([0, 1, 2, 3, 4], "blocked", 1, None, None), SCHEMA)
     row = rules.brute_force(events, clock="processing").collect()[0]
     assert row.last_seen.year >= 2025
+
+
+def test_rolling_brute_force_catches_the_minute_edge(spark):
+    edge = spark.createDataFrame(_rows([56, 57, 58, 59, 60], "blocked", 1, None, None), SCHEMA)
+    assert rules.brute_force(edge).count() == 0
+    flagged = rules.rolling_brute_force(edge).collect()
+    assert [r.rolling_blocked for r in flagged] == [5]
+    short = spark.createDataFrame(_rows([0, 1, 2, 3], "blocked", 1, None, None), SCHEMA)
+    assert rules.rolling_brute_force(short).count() == 0
+    spread = spark.createDataFrame(_rows([0, 15, 30, 45, 60], "blocked", 1, None, None), SCHEMA)
+    assert rules.rolling_brute_force(spread).count() == 0
+
+
+def test_rolling_brute_force_bucketing_is_exact(spark, small_dir):
+    events = spark.read.parquet(f"{small_dir}/net_events.parquet")
+    coarse = rules.rolling_brute_force(events, bucket_seconds=86_400 * 400)
+    fine = rules.rolling_brute_force(events, bucket_seconds=60)
+    assert coarse.exceptAll(fine).count() == 0 and fine.exceptAll(coarse).count() == 0
