@@ -147,13 +147,14 @@ def sliding_volume(events: DataFrame, size_seconds: int = VOLUME_WINDOW_SECONDS,
     Equal to aggregating over ``window(ts, size, slide)``, but without fanning
     every row out to ``size/slide`` windows:
 
-    1. bytes are summed per source IP and slide step (partial aggregation);
-    2. a window starting in aligned bucket ``b`` (of ``size``) lies inside
+    1. a window starting in aligned bucket ``b`` (of ``size``) lies inside
        ``[b, b + 2 size)``, so its total is at most the positive bytes of
        buckets ``b`` and ``b + size``; only start buckets where that bound
-       reaches the limit are candidates;
-    3. only the steps of candidate buckets (and the bucket after each) are
-       fanned out to their windows and summed.
+       reaches the limit are candidates (one small aggregate per IP and
+       bucket, broadcast back when small);
+    2. only rows of candidate buckets and the bucket after each are kept,
+       summed per source IP and slide step, fanned out to the windows covering
+       each step and summed again.
 
     A window outside the candidates cannot reach the limit even from the
     steps that are kept (their sum is below the same bound), so the final
@@ -165,15 +166,11 @@ def sliding_volume(events: DataFrame, size_seconds: int = VOLUME_WINDOW_SECONDS,
     steps = size_seconds // slide_seconds
     slide_us = slide_seconds * MICROS_PER_SECOND
     size_us = size_seconds * MICROS_PER_SECOND
-    per_step = (
-        events.where(F.col("timestamp").isNotNull())
-        .groupBy(F.col("source_ip"), floor_micros(F.col("timestamp"), slide_us).alias("step_us"))
-        .agg(F.sum("bytes_transferred").alias("step_bytes"),
-             F.sum(F.greatest(F.col("bytes_transferred"), F.lit(0))).alias("step_pos"),
-             F.max("timestamp").alias("step_last"))
-        .withColumn("bucket_us", F.col("step_us") - F.pmod(F.col("step_us"), F.lit(size_us)))
-    )
-    per_bucket = per_step.groupBy("source_ip", "bucket_us").agg(F.sum("step_pos").alias("pos"))
+    timed = events.where(F.col("timestamp").isNotNull()).select(
+        "source_ip", "timestamp", "bytes_transferred",
+        floor_micros(F.col("timestamp"), size_us).alias("bucket_us"))
+    per_bucket = timed.groupBy("source_ip", "bucket_us").agg(
+        F.sum(F.greatest(F.col("bytes_transferred"), F.lit(0))).alias("pos"))
     as_start = per_bucket.select("source_ip", F.col("bucket_us").alias("start_bucket"), "pos")
     as_tail = per_bucket.select(
         "source_ip", (F.col("bucket_us") - F.lit(size_us)).alias("start_bucket"), "pos")
@@ -181,15 +178,20 @@ def sliding_volume(events: DataFrame, size_seconds: int = VOLUME_WINDOW_SECONDS,
         as_start.unionByName(as_tail).groupBy("source_ip", "start_bucket")
         .agg(F.sum("pos").alias("bound")).where(F.col("bound") >= F.lit(limit))
     )
-    needed = candidates.select("source_ip", F.col("start_bucket").alias("need_bucket")).unionByName(
-        candidates.select("source_ip", (F.col("start_bucket") + F.lit(size_us)).alias("need_bucket"))
-    ).distinct().withColumnRenamed("source_ip", "need_ip")
-    kept = per_step.join(
+    # buckets whose rows are needed: each candidate start bucket and the next
+    needed = candidates.select(
+        F.col("source_ip").alias("need_ip"),
+        F.explode(F.array(F.col("start_bucket"), F.col("start_bucket") + F.lit(size_us)))
+        .alias("need_bucket"))
+    kept = timed.join(
         needed,
-        per_step.source_ip.eqNullSafe(needed.need_ip) & (per_step.bucket_us == needed.need_bucket),
+        timed.source_ip.eqNullSafe(needed.need_ip) & (timed.bucket_us == needed.need_bucket),
         "left_semi")
+    per_step = kept.groupBy(
+        "source_ip", floor_micros(F.col("timestamp"), slide_us).alias("step_us"),
+    ).agg(F.sum("bytes_transferred").alias("step_bytes"), F.max("timestamp").alias("step_last"))
     offsets = F.array(*[F.lit(k * slide_us) for k in range(steps)])
-    fanned = kept.select(
+    fanned = per_step.select(
         "source_ip", "step_bytes", "step_last", "step_us", F.explode(offsets).alias("back_us"),
     ).withColumn("start_us", F.col("step_us") - F.col("back_us"))
     totals = fanned.groupBy("source_ip", "start_us").agg(
