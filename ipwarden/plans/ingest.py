@@ -83,10 +83,13 @@ def csv_header_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_bad_rows(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """CSV data lines whose byte count or time cannot be parsed, raw line kept."""
-    table_dir = table_dir or new_work_dir(spark, "csv-quarantine")
-    csv_logs.bad_rows(read_table(spark, data_dir, CSV_LINES)).write.mode("overwrite").parquet(table_dir)
-    return spark.read.parquet(table_dir)
+    """CSV data lines whose byte count or time cannot be parsed, raw line kept.
+
+    Runs the ingestion, so the quarantine table lands next to the event table.
+    """
+    root = table_dir or new_work_dir(spark, "csv-quarantine")
+    ingest_csv_logs(spark, data_dir, root)
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def publish_log_messages(spark: SparkSession, data_dir: str, landing_dir: str | None = None,

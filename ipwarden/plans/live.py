@@ -41,6 +41,8 @@ def _run_rules(spark: SparkSession, events: DataFrame, names: list[str], work: s
         for n in names
     ]
     runner.await_all(spark, queries)
+    # per query and micro-batch: input rows and rows the watermark dropped as late
+    runner.progress_rows(spark, queries).write.mode("overwrite").parquet(f"{work}/progress")
     return runner.read_feed(spark, f"{work}/alert_feed"), queries
 
 
@@ -114,8 +116,8 @@ def detect_threats_stream(spark: SparkSession, data_dir: str, work_dir: str | No
     event table (see ``stream_decode_messages``); the three rules then run as
     named, checkpointed, update-mode queries over that table, so JSON is
     parsed once however many rules read it.  The alert feed is appended to
-    the keyed alert table (created if absent) and the rows each rule dropped
-    as late are recorded with the queries' progress.
+    the keyed alert table (created if absent); the rows each rule dropped as
+    late are recorded per micro-batch in the ``progress`` table.
     """
     work = work_dir or new_work_dir(spark, "detect-threats-stream")
     decoded_root = _land_decoded(spark, data_dir, f"{work}/decoded")
@@ -124,7 +126,6 @@ def detect_threats_stream(spark: SparkSession, data_dir: str, work_dir: str | No
     feed, queries = _run_rules(spark, events, names, work)
     store = AlertStore(spark, f"{work}/store").create_if_absent()
     store.append(feed.select(*LANDED_ALERT_SCHEMA.fieldNames()))
-    runner.progress_rows(spark, queries).write.mode("overwrite").parquet(f"{work}/progress")
     return runner.last_emissions(feed).select(*FEED_COLUMNS)
 
 
