@@ -61,34 +61,37 @@ def blocked_ratio_per_ip(events: DataFrame) -> DataFrame:
 def label_vs_rule_crosstab(events: DataFrame) -> DataFrame:
     """Rows per (threat label, signature hit, in a brute-force window, in a volume window).
 
-    The alerting windows are few compared with the events, so they are joined
-    back to the rows on (source IP, window start) with NULL-safe keys; adaptive
-    execution broadcasts them when small and shuffles otherwise.
+    Both windowed rules' alerts are folded into one small table keyed by
+    (source IP, minute): a brute-force flag and the (at most six) alerting
+    ten-second window starts inside that minute.  The events join it once on
+    that key (NULL-safe), so the event rows are shuffled at most once;
+    adaptive execution broadcasts the table when it is small.
     """
     minute = floor_time(F.col("timestamp"), 60)
     ten = floor_time(F.col("timestamp"), 10)
     rows = events.select(
-        "threat_label", "source_ip", "timestamp", "action",
+        "threat_label", "source_ip", "action",
         builtin_signature_flag().alias("sig"),
         minute.alias("minute_start"), ten.alias("ten_start"),
     )
     brute = rules.brute_force(events).select(
-        F.col("ip_source").alias("b_ip"), F.col("window_start").alias("b_start"),
-        F.lit(True).alias("b_hit"))
+        F.col("ip_source").alias("f_ip"), F.col("window_start").alias("f_minute"),
+        F.lit(True).alias("b_hit"), F.lit(None).cast("timestamp").alias("v_start"))
     volume = rules.volume_anomaly(events).select(
-        F.col("ip_source").alias("v_ip"), F.col("window_start").alias("v_start"),
-        F.lit(True).alias("v_hit"))
-    joined = (
-        rows.join(brute, rows.source_ip.eqNullSafe(brute.b_ip)
-                  & (rows.minute_start == brute.b_start), "left")
-        .join(volume, rows.source_ip.eqNullSafe(volume.v_ip)
-              & (rows.ten_start == volume.v_start), "left")
-    )
+        F.col("ip_source").alias("f_ip"),
+        floor_time(F.col("window_start"), 60).alias("f_minute"),
+        F.lit(False).alias("b_hit"), F.col("window_start").alias("v_start"))
+    flags = brute.unionByName(volume).groupBy("f_ip", "f_minute").agg(
+        F.max("b_hit").alias("b_hit"), F.collect_set("v_start").alias("v_starts"))
+    joined = rows.join(
+        flags,
+        rows.source_ip.eqNullSafe(flags.f_ip) & (rows.minute_start == flags.f_minute),
+        "left")
     flagged = joined.select(
         "threat_label", "sig",
         (F.coalesce(F.col("action") == "blocked", F.lit(False))
          & F.coalesce("b_hit", F.lit(False))).alias("brute"),
-        F.coalesce("v_hit", F.lit(False)).alias("volume"),
+        F.coalesce(F.array_contains("v_starts", F.col("ten_start")), F.lit(False)).alias("volume"),
     )
     return flagged.groupBy("threat_label", "sig", "brute", "volume").agg(
         F.count(F.lit(1)).alias("rows"))
