@@ -4,9 +4,10 @@ Source IPs with signature hits are nodes; an IP is tied to each attack user
 agent and attack request path it used (the exact text).  Campaigns are the
 connected components of this IP-token graph, found by iterative minimum-label
 propagation: every token takes the smallest label among its IPs, every IP the
-smallest label among its tokens, until no label changes.  Each round is a pair
-of joins and partially aggregated group-bys, and the labels are checkpointed
-to the shared checkpoint folder every round so the lineage stays short and a
+smallest label among its tokens and then the label of its label (pointer
+jumping, so long chains settle in few rounds), until no label changes.  Each
+round is a few joins and partially aggregated group-bys, and the labels are
+checkpointed to the shared checkpoint folder every round so the lineage stays short and a
 lost executor only costs the current round.
 """
 
@@ -48,11 +49,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
             F.min("label").alias("t_label"))
         proposed = edges.join(token_label, "token").groupBy("source_ip").agg(
             F.min("t_label").alias("proposed"))
-        updated = labels.join(proposed, "source_ip", "left").select(
+        stepped = labels.join(proposed, "source_ip", "left").select(
+            "source_ip", F.col("label").alias("old"),
+            F.least("label", F.coalesce("proposed", "label")).alias("label"))
+        # shortcut: take the label of one's label, which halves label chains
+        # every round (one row per node on both sides, so no skew)
+        via = stepped.select(F.col("source_ip").alias("via_ip"), F.col("label").alias("via_label"))
+        updated = stepped.join(via, stepped.label == via.via_ip, "left").select(
             "source_ip",
-            F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            (F.coalesce(F.col("proposed") < F.col("label"), F.lit(False))).alias("changed"),
-        ).checkpoint()
+            F.least("label", F.coalesce("via_label", "label")).alias("label"),
+            "old",
+        ).withColumn("changed", F.col("label") < F.col("old")).drop("old").checkpoint()
         labels = updated.select("source_ip", "label")
         if updated.where("changed").limit(1).count() == 0:
             return labels

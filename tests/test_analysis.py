@@ -118,3 +118,16 @@ def test_catalog_size_is_checked(spark):
                                       "attack_type string, enabled boolean")
     with pytest.raises(ValueError):
         catalog.enabled_signatures(cat, max_rows=10)
+
+
+def test_components_of_a_long_chain(spark):
+    from ipwarden.operators.campaigns import connected_components
+    # made-up chain a0 - t0 - a1 - t1 - ... - a39, plus a separate pair
+    n = 40
+    edges = [(f"10.0.0.{i:03d}", f"t{i}") for i in range(n)]
+    edges += [(f"10.0.0.{i + 1:03d}", f"t{i}") for i in range(n - 1)]
+    edges += [("192.0.2.1", "x"), ("192.0.2.2", "x")]
+    df = spark.createDataFrame(edges, "source_ip string, token string")
+    got = {r.source_ip: r.label for r in connected_components(df).collect()}
+    assert all(got[f"10.0.0.{i:03d}"] == "10.0.0.000" for i in range(n))
+    assert got["192.0.2.1"] == got["192.0.2.2"] == "192.0.2.1"
