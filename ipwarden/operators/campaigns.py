@@ -7,8 +7,8 @@ propagation: every token takes the smallest label among its IPs, every IP the
 smallest label among its tokens and then the label of its label (pointer
 jumping, so long chains settle in few rounds), until no label changes.  Each
 round is a few joins and partially aggregated group-bys, and the labels are
-checkpointed to the shared checkpoint folder every round so the lineage stays short and a
-lost executor only costs the current round.
+checkpointed to the shared checkpoint folder every round so the lineage
+stays short and a lost executor only costs the current round.
 """
 
 from __future__ import annotations
