@@ -40,7 +40,7 @@ def _run_rules(spark: SparkSession, events: DataFrame, names: list[str], work: s
                            output_mode=output_mode)
         for n in names
     ]
-    runner.await_all(spark, queries)
+    runner.await_all(queries)
     # per query and micro-batch: input rows and rows the watermark dropped as late
     runner.progress_rows(spark, queries).write.mode("overwrite").parquet(f"{work}/progress")
     return runner.read_feed(spark, f"{work}/alert_feed"), queries
@@ -170,7 +170,7 @@ def _land_decoded(spark: SparkSession, data_dir: str, work: str) -> str:
          .option("checkpointLocation", checkpoint)
          .foreachBatch(DecodedLanding(work, checkpoint_run_id(spark, checkpoint)))
          .trigger(availableNow=True).start())
-    runner.await_all(spark, [q])
+    runner.await_all([q])
     return work
 
 
@@ -236,7 +236,7 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str, work_dir: str | No
          .option("checkpointLocation", checkpoint)
          .foreachBatch(FirstCopyLanding(work, checkpoint_run_id(spark, checkpoint)))
          .trigger(availableNow=True).start())
-    runner.await_all(spark, [q])
+    runner.await_all([q])
     return spark.read.parquet(f"{work}/events").select(
         *messages.POSITION, *EVENT_FIELDS, "malformed")
 
@@ -285,7 +285,7 @@ def ingest_csv_folder(spark: SparkSession, landing_dir: str, work_dir: str) -> D
          .option("checkpointLocation", checkpoint)
          .foreachBatch(CsvFileLanding(work_dir, checkpoint_run_id(spark, checkpoint)))
          .trigger(availableNow=True).start())
-    runner.await_all(spark, [q])
+    runner.await_all([q])
     return spark.read.parquet(f"{work_dir}/events").select("file_name", "line_no", *EVENT_FIELDS, "bad_row")
 
 
@@ -324,6 +324,6 @@ def summarise_alert_stream(spark: SparkSession, landing_dir: str, work_dir: str)
          .option("checkpointLocation", checkpoint)
          .foreachBatch(SummaryRefresh(store, log, checkpoint_run_id(spark, checkpoint)))
          .trigger(availableNow=True).start())
-    runner.await_all(spark, [q])
+    runner.await_all([q])
     return store.summary()
 

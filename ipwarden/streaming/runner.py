@@ -85,17 +85,21 @@ def start_query(df: DataFrame, name: str, checkpoint: str, landing_root: str,
     return writer.start()
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: int = 2) -> None:
-    """Block until every query has stopped; stop the rest and raise on the first failure."""
+def await_all(queries: list[StreamingQuery], poll_seconds: int = 2) -> None:
+    """Block until every query has stopped; stop the rest and raise on the first failure.
+
+    Waits on these queries only: the session-wide ``awaitAnyTermination``
+    would also re-raise the failure of an unrelated earlier query.
+    """
     try:
         while True:
             failed = [q for q in queries if q.exception() is not None]
             if failed:
                 raise failed[0].exception()
-            if not any(q.isActive for q in queries):
+            active = [q for q in queries if q.isActive]
+            if not active:
                 return
-            spark.streams.awaitAnyTermination(poll_seconds)
-            spark.streams.resetTerminated()
+            active[0].awaitTermination(poll_seconds)
     except BaseException:
         for q in queries:
             if q.isActive:

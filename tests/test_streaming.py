@@ -36,7 +36,7 @@ def _counts_per_batch(spark, folder, work, mode):
                           .withColumn("attack_type", F.lit("count"))
                           .withColumnRenamed("source_ip", "ip_source"), "blocked_count")
     q = runner.start_query(feed, "counts", f"{work}/cp", f"{work}/feed", output_mode=mode)
-    runner.await_all(spark, [q])
+    runner.await_all([q])
     landed = runner.read_feed(spark, f"{work}/feed").collect()
     out = {}
     for r in landed:
@@ -119,7 +119,7 @@ def test_failing_query_stops_the_job(spark, tiny_dir):
     failing = (bad.writeStream.format("noop").option("checkpointLocation", f"{work}/cp2")
                .trigger(availableNow=True).start())
     with pytest.raises(Exception):
-        runner.await_all(spark, [good, failing])
+        runner.await_all([good, failing])
     assert not good.isActive and not failing.isActive
 
 
