@@ -7,21 +7,11 @@ copy with NULLs, repeated rows and repeated keys) is taken from the
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root.rstrip("/")
+from table_compare import data_root
 
 
 @pytest.fixture(scope="session")
@@ -55,56 +45,3 @@ def tiny_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return f"{data_root()}/odd"
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every table of ``data_dir`` as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in os.listdir(data_dir):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{data_dir}/{name}'")
-    return con
-
-
-def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.isoformat()
-    if hasattr(v, "isoformat"):
-        ts = pd.Timestamp(v)
-        if ts.tzinfo is not None:
-            ts = ts.tz_convert("UTC").tz_localize(None)
-        return ts.isoformat()
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v)
-    if isinstance(v, str):
-        return v
-    if hasattr(v, "tolist"):
-        v = v.tolist()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
-
-def rows(pdf: pd.DataFrame) -> list:
-    """The frame's rows, normalised and sorted, for order-free comparison."""
-    return sorted((tuple(_norm(x) for x in r) for r in pdf.itertuples(index=False, name=None)),
-                  key=repr)
-
-
-def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame) -> None:
-    assert list(got.columns) == list(want.columns)
-    g, w = rows(got), rows(want)
-    if g != w:
-        gs, ws = set(g), set(w)
-        raise AssertionError(
-            f"{len(g)} rows vs {len(w)} expected; only got: {list(gs - ws)[:3]}; "
-            f"only expected: {list(ws - gs)[:3]}")

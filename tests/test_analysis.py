@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_compare import data_root
 from ipwarden.functions.signatures import ATTACK_STRINGS
 from ipwarden.operators import catalog, classifier
 from ipwarden.plans import analysis

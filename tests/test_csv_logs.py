@@ -9,7 +9,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_root
+from table_compare import data_root
 from ipwarden.plans import ingest
 from ipwarden.schemas import EVENT_FIELDS
 from test_messages import py_time

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_compare import data_root
 from ipwarden.functions.timeparse import ISO_TIME_PATTERN
 from ipwarden.plans import ingest
 from ipwarden.schemas import EVENT_FIELDS

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_compare import assert_same_rows, duck
 from ipwarden.plans import alerts, analysis, detection, ingest, live
 
 CASES = {
@@ -90,7 +90,7 @@ CASES = {
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, name, dataset):
-    from conftest import data_root
+    from table_compare import data_root
     data_dir = f"{data_root()}/{dataset}"
     query, sql = CASES[name]
     got = query(spark, data_dir).toPandas()
