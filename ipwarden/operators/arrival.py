@@ -96,20 +96,18 @@ def restart_plan(offsets: DataFrame) -> DataFrame:
     )
 
 
-def resume_reads(offsets: DataFrame, messages: DataFrame, max_queries: int = 10_000) -> DataFrame:
+def resume_reads(offsets: DataFrame, messages: DataFrame) -> DataFrame:
     """Every (query, partition, offset) a restarted query reads, and why.
 
     'replayed' rows re-run the uncommitted batch with its id; 'new' rows
     continue from the end of the committed (or replayed) range to the end of
-    the partition.  A partition the run never saw starts at offset 0.
+    the partition.  Every partition of a query's topic is read; one the run
+    never saw starts at offset 0.
     """
-    names = [r.query_name for r in offsets.select("query_name").distinct().limit(max_queries + 1).collect()]
-    if len(names) > max_queries:
-        raise ValueError("too many queries in the offset log")
     plan = restart_plan(offsets)
+    query_topics = offsets.select("query_name", "topic").distinct()
     partitions = messages.select("topic", "partition").distinct()
-    targets = partitions.select(
-        "topic", "partition", F.explode(F.array(*[F.lit(n) for n in names])).alias("query_name"))
+    targets = query_topics.join(partitions, "topic")
     full_plan = targets.join(plan, ["query_name", "topic", "partition"], "left")
     reads = messages.select("topic", "partition", "offset").join(full_plan, ["topic", "partition"])
     start = F.coalesce("replay_end", "committed_end", F.lit(0).cast("long"))

@@ -177,8 +177,8 @@ per_part AS (
   FROM run r JOIN top t USING (query_name) GROUP BY 1, 2, 3),
 targets AS (
   SELECT q.query_name, p.topic, p."partition"
-  FROM (SELECT DISTINCT query_name FROM stream_offsets) q,
-       (SELECT DISTINCT topic, "partition" FROM log_messages) p),
+  FROM (SELECT DISTINCT query_name, topic FROM stream_offsets) q
+  JOIN (SELECT DISTINCT topic, "partition" FROM log_messages) p USING (topic)),
 plan AS (
   SELECT t.*, pp.committed_end, pp.replay_start, pp.replay_end, pp.replay_batch
   FROM targets t LEFT JOIN per_part pp USING (query_name, topic, "partition")),

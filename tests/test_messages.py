@@ -191,3 +191,21 @@ def test_resent_groups_cover_every_message(spark, small_dir):
     msgs = spark.read.parquet(f"{small_dir}/log_messages.parquet")
     assert total == msgs.where(F.col("value").isNotNull() & (F.length("value") > 0)).count()
     assert groups.where(F.col("copies") > 1).count() > 0
+
+
+def test_restart_reads_only_its_own_topic(spark):
+    from ipwarden.operators.arrival import resume_reads
+    t = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    # made-up offset log: one committed batch, then one planned but uncommitted
+    offsets = spark.createDataFrame(
+        [("q1", "r1", 0, "a", 0, 0, 3, t, t), ("q1", "r1", 1, "a", 0, 3, 5, t, None)],
+        "query_name string, run_id string, batch_id bigint, topic string, partition int, "
+        "start_offset bigint, end_offset bigint, planned_at timestamp, committed_at timestamp")
+    msgs = spark.createDataFrame(
+        [("a", 0, o) for o in range(7)] + [("a", 1, o) for o in range(2)]
+        + [("b", 0, o) for o in range(3)],
+        "topic string, partition int, offset bigint")
+    got = sorted(tuple(r) for r in resume_reads(offsets, msgs).collect())
+    assert got == [("q1", 0, 3, "replayed", 1), ("q1", 0, 4, "replayed", 1),
+                   ("q1", 0, 5, "new", None), ("q1", 0, 6, "new", None),
+                   ("q1", 1, 0, "new", None), ("q1", 1, 1, "new", None)]
