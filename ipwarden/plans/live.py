@@ -250,10 +250,7 @@ class CsvFileLanding:
         self.run_id = run_id
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select(
-            "file_name",
-            F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
-        ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+        lines = csv_logs.number_lines(batch).persist()
         parsed = csv_logs.records(lines, keep_line=True).persist()
         try:
             folder = f"run_id={self.run_id}/batch_id={batch_id}"
@@ -264,6 +261,7 @@ class CsvFileLanding:
                 "overwrite").parquet(f"{self.root}/quarantine/{folder}")
         finally:
             parsed.unpersist()
+            lines.unpersist()
 
 
 def ingest_csv_folder(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
@@ -271,15 +269,18 @@ def ingest_csv_folder(spark: SparkSession, landing_dir: str, work_dir: str) -> D
 
     The file source's checkpoint records every file taken, so a restart never
     ingests a file twice; ``file_name`` is the path below the landing folder.
-    Each file is read whole, so its header travels with its lines.
+    Files are read line by line (only ``\\n`` ends a line, as in the line
+    table), so a large export is split over many tasks; lines are numbered
+    per file from their split and position (``csv_logs.number_lines``).
     """
     checkpoint = f"{work_dir}/checkpoints/csv"
     root = landing_dir.rstrip("/")
     stream = (
-        spark.readStream.format("text").option("wholetext", "true")
+        spark.readStream.format("text").option("lineSep", "\n")
         .option("recursiveFileLookup", "true").load(root)
         .select(F.regexp_extract(F.col("_metadata.file_path"), r"^.*?" + root.replace(".", r"\.")
-                                 + r"/(.*)$", 1).alias("file_name"), "value")
+                                 + r"/(.*)$", 1).alias("file_name"),
+                F.col("_metadata.file_block_start").alias("split_start"), "value")
     )
     q = (stream.writeStream.queryName("csv-ingest-stream")
          .option("checkpointLocation", checkpoint)

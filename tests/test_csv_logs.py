@@ -34,7 +34,7 @@ def py_records(data_dir):
         for no, line in rows:
             text = line[:-1] if line.endswith("\r") else line
             if no == 1:
-                header = split(text.removeprefix("﻿"))
+                header = split(text.removeprefix("\ufeff"))
                 continue
             if text == "" or header is None:
                 continue
@@ -97,8 +97,8 @@ def test_header_profile(spark, small_dir):
     for name, p in prof.items():
         rows = sorted((r["line_no"], r["line"]) for r in lines if r["file_name"] == name)
         first = rows[0][1]
-        header = split(first.removeprefix("﻿").removesuffix("\r"))
-        assert p.has_bom == first.startswith("﻿")
+        header = split(first.removeprefix("\ufeff").removesuffix("\r"))
+        assert p.has_bom == first.startswith("\ufeff")
         assert p.crlf == any(line.endswith("\r") for _, line in rows)
         assert list(p.columns) == header
         assert list(p.missing) == sorted(set(EVENT_FIELDS) - set(header))
@@ -129,3 +129,86 @@ def test_published_messages_decode_to_the_records(spark, small_dir):
     assert back.exceptAll(records).count() == 0 and records.exceptAll(back).count() == 0
     keys = published.select(F.col("key").cast("string").alias("k"), F.spark_partition_id().alias("p"))
     assert keys.groupBy("k").agg(F.countDistinct("p").alias("n")).where("n > 1").count() == 0
+
+
+def _write_exports(folder: str) -> dict[str, str]:
+    """Made-up CSV exports: one large file, a reordered header with a byte
+    order mark and CRLF ends, an empty file and a header-only file."""
+    import os
+    header = ",".join(EVENT_FIELDS)
+    rows = []
+    for i in range(600):
+        t = f"2024-03-04T00:{i // 60 % 60:02d}:{i % 60:02d}Z" if i % 7 else str(1709510400 + i)
+        size = "12x" if i % 97 == 0 else str(i * 37)
+        agent = '"Mozilla/5.0, (test)"' if i % 5 == 0 else "curl/8.0"
+        rows.append(f"{t},10.0.{i % 9}.{i % 13},192.0.2.1,TCP,"
+                    f"{'blocked' if i % 3 else 'allowed'},benign,{size},{agent},/p/{i}")
+        if i % 50 == 0:
+            rows.append("")
+    files = {
+        "big.csv": header + "\n" + "\n".join(rows) + "\n",
+        "sub/reordered.csv": "\ufeffbytes_transferred,source_ip,timestamp,action\r\n"
+                             "5,10.9.9.9,2024-03-04T01:00:00Z,blocked\r\n"
+                             " 7 ,10.9.9.8,,allowed\r\n",
+        "empty.csv": "",
+        "header_only.csv": header,
+    }
+    for name, text in files.items():
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    return files
+
+
+def _python_lines(spark, files: dict[str, str]):
+    rows = [(name, n, line) for name, text in files.items()
+            for n, line in enumerate(text.split("\n"), start=1)]
+    return spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+
+
+def test_line_numbers_span_file_splits(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from ipwarden.sources import csv_logs
+    folder = tempfile.mkdtemp(prefix="exports-")
+    files = _write_exports(folder)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        scanned = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+                   .text(folder)
+                   .select(F.regexp_extract("_metadata.file_path", r"exports-[^/]*/(.*)$", 1)
+                           .alias("file_name"),
+                           F.col("_metadata.file_block_start").alias("split_start"), "value"))
+        assert scanned.where("file_name = 'big.csv'").select("split_start").distinct().count() > 5
+        got = {(r.file_name, r.line_no): r.line for r in csv_logs.number_lines(scanned).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {(name, n): line for name, text in files.items()
+            for n, line in enumerate(text.split("\n"), start=1)}
+    # the reader drops the empty piece after a final newline and may drop a byte order mark
+    want = {k: v for k, v in want.items() if k in got or v != ""}
+    assert got.keys() == want.keys()
+    assert all(got[k] == want[k] or want[k] == "\ufeff" + got[k] for k in want)
+
+
+def test_folder_stream_equals_batch_parse_across_splits(spark):
+    import tempfile
+
+    from ipwarden.plans import live
+    from ipwarden.sources import csv_logs
+    folder = tempfile.mkdtemp(prefix="exports-")
+    files = _write_exports(f"{folder}/landing")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        streamed = live.ingest_csv_folder(spark, f"{folder}/landing", f"{folder}/out")
+        streamed = streamed.persist()
+        assert streamed.count() > 600
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    batch = csv_logs.ingest(_python_lines(spark, files))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
