@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 POINTER_FILE = "_CURRENT"
@@ -21,15 +22,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """(JVM view, Hadoop file system, Hadoop path) for ``path``."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return jvm, fs, jpath
 
 
-def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    jvm, fs, jpath = _fs(spark, path)
+def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file by writing a temporary file and renaming it."""
+    jvm, fs, jpath = hadoop_fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
@@ -43,16 +46,29 @@ def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         raise IOError(f"could not publish {path}")
 
 
+def read_first_line(spark: SparkSession, path: str) -> str | None:
+    """First line of a small text file (stripped), or None if it does not exist."""
+    jvm, fs, jpath = hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    try:
+        stream = fs.open(jpath)
+    except Py4JJavaError:
+        # removed since the check (a publisher swapping the pointer)
+        return None
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    try:
+        return reader.readLine().strip()
+    finally:
+        reader.close()
+
+
 def current_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the table's current snapshot, or None when it has none."""
-    jvm, fs, jpointer = _fs(spark, f"{table_dir}/{POINTER_FILE}")
-    if fs.exists(jpointer):
-        stream = fs.open(jpointer)
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine()
-        reader.close()
-        return f"{table_dir}/{name.strip()}"
-    jroot = jvm.org.apache.hadoop.fs.Path(table_dir)
+    name = read_first_line(spark, f"{table_dir}/{POINTER_FILE}")
+    if name is not None:
+        return f"{table_dir}/{name}"
+    jvm, fs, jroot = hadoop_fs(spark, table_dir)
     if not fs.exists(jroot):
         return None
     names = sorted(s.getPath().getName() for s in fs.listStatus(jroot)
@@ -82,8 +98,8 @@ def publish_snapshot(data, table_dir: str, partition_by: list[str] | None = None
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target if part is None else f"{target}/{part}")
-    _write_text_atomically(spark, f"{target}/{COMPLETE_MARKER}", name + "\n")
-    _write_text_atomically(spark, f"{table_dir}/{POINTER_FILE}", name + "\n")
+    write_text_atomically(spark, f"{target}/{COMPLETE_MARKER}", name + "\n")
+    write_text_atomically(spark, f"{table_dir}/{POINTER_FILE}", name + "\n")
     return target
 
 
@@ -101,5 +117,5 @@ def read_snapshot(spark: SparkSession, table_dir: str, schema=None) -> DataFrame
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    _, fs, jpath = _fs(spark, path)
+    _, fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
