@@ -121,6 +121,11 @@ def test_failing_query_stops_the_job(spark, tiny_dir):
     with pytest.raises(Exception):
         runner.await_all([good, failing])
     assert not good.isActive and not failing.isActive
+    # a later job in the same session is not failed by the earlier query
+    later = runner.start_query(runner.rule_feeds(events)[runner.SIGNATURE_QUERY],
+                               "later-stream", f"{work}/cp3", f"{work}/feed-later")
+    runner.await_all([later])
+    assert later.exception() is None
 
 
 def test_brute_force_watermark_follows_blocked_rows(spark):
