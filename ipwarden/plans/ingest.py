@@ -62,18 +62,17 @@ def event_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_csv_logs(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Parse CSV exports by header into the typed event table; bad rows quarantined."""
+    """Parse CSV exports by header into the typed event table; bad rows quarantined.
+
+    The two tables are written by two scans of the lines rather than from a
+    cached parse: a cache of every parsed row (raw line included) is about as
+    large as the input and would spill, while the second scan keeps only the
+    few bad rows.
+    """
     root = table_dir or new_work_dir(spark, "csv-ingest")
     lines = read_table(spark, data_dir, CSV_LINES)
-    parsed = csv_logs.records(lines, keep_line=True).persist()
-    try:
-        (parsed.select("file_name", "line_no", *EVENT_FIELDS, "bad_row")
-         .write.mode("overwrite").parquet(f"{root}/events"))
-        (parsed.where(F.col("bad_row"))
-         .select("file_name", "line_no", "bad_bytes", "bad_timestamp", "line")
-         .write.mode("overwrite").parquet(f"{root}/quarantine"))
-    finally:
-        parsed.unpersist()
+    csv_logs.ingest(lines).write.mode("overwrite").parquet(f"{root}/events")
+    csv_logs.bad_rows(lines).write.mode("overwrite").parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/events")
 
 
