@@ -2,7 +2,7 @@
 
 The folder holding the sf0.001, sf0.01 and sf0.1 tables (and ``odd``) comes
 from the ``TEST_DATA_DIR`` environment variable; DuckDB views over a folder's
-tables run the reference SQL the queries are compared with.
+tables run the DuckDB SQL stated beside each query, which the queries must equal.
 """
 
 from __future__ import annotations
