@@ -264,7 +264,8 @@ class CsvFileLanding:
             lines.unpersist()
 
 
-def ingest_csv_folder(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
+def ingest_csv_folder(spark: SparkSession, landing_dir: str, work_dir: str,
+                      max_files_per_batch: int | None = None) -> DataFrame:
     """Ingest CSV exports as they land in ``landing_dir`` (each file once).
 
     The file source's checkpoint records every file taken, so a restart never
@@ -272,12 +273,16 @@ def ingest_csv_folder(spark: SparkSession, landing_dir: str, work_dir: str) -> D
     Files are read line by line (only ``\\n`` ends a line, as in the line
     table), so a large export is split over many tasks; lines are numbered
     per file from their split and position (``csv_logs.number_lines``).
+    ``max_files_per_batch`` bounds the files of one micro-batch.
     """
     checkpoint = f"{work_dir}/checkpoints/csv"
     root = landing_dir.rstrip("/")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option(
+        "recursiveFileLookup", "true")
+    if max_files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     stream = (
-        spark.readStream.format("text").option("lineSep", "\n")
-        .option("recursiveFileLookup", "true").load(root)
+        reader.load(root)
         .select(F.regexp_extract(F.col("_metadata.file_path"), r"^.*?" + root.replace(".", r"\.")
                                  + r"/(.*)$", 1).alias("file_name"),
                 F.col("_metadata.file_block_start").alias("split_start"), "value")

@@ -196,6 +196,7 @@ def test_line_numbers_span_file_splits(spark):
 
 
 def test_folder_stream_equals_batch_parse_across_splits(spark):
+    import glob
     import tempfile
 
     from ipwarden.plans import live
@@ -205,9 +206,11 @@ def test_folder_stream_equals_batch_parse_across_splits(spark):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     try:
-        streamed = live.ingest_csv_folder(spark, f"{folder}/landing", f"{folder}/out")
+        streamed = live.ingest_csv_folder(spark, f"{folder}/landing", f"{folder}/out",
+                                          max_files_per_batch=2)
         streamed = streamed.persist()
         assert streamed.count() > 600
+        assert len(glob.glob(f"{folder}/out/events/run_id=*/batch_id=*")) == 2
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     batch = csv_logs.ingest(_python_lines(spark, files))
