@@ -5,10 +5,12 @@ Every function takes (spark, data_dir) and returns its full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ipwarden.llm import mixing, pii, quality, urls
+from ipwarden.llm import bpe, mixing, pii, quality, urls
 from ipwarden.llm.tables import land, n_words
 from ipwarden.sources.tables import read_table
 
@@ -71,3 +73,21 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
               for k in pii.KINDS]
     return rows.select("doc_id", *counts, F.sha2(pii.joined(base), 256).alias("base_sha256"),
                        pii.joined(F.col("spans")).alias("spans"))
+
+
+def tokenizer_json(path: str | None = None) -> str:
+    """Text of a tokenizer file; by default the byte-level one in ``$TOKENIZER_DIR``.
+
+    Read once by the driver and shipped with the job, so executors need no copy.
+    """
+    with open(path or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as f:
+        return f.read()
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length and digests of every document's token ids and of the text decoded from them."""
+    tokenizer = tokenizer_json()
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.decode(bpe.encode(docs, tokenizer).drop("text"), tokenizer).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

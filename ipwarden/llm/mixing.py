@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ipwarden.llm.tables import WORD, column, land, n_words
@@ -48,9 +48,9 @@ def _numbered(sources: DataFrame) -> DataFrame:
             F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("at")),
         "mix-sources")
     counts = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
-    earlier = counts.alias("a").join(
-        F.broadcast(counts.alias("b")), F.col("b.part") < F.col("a.part"), "left").groupBy(
-        F.col("a.part").alias("part")).agg(F.coalesce(F.sum("b.n"), F.lit(0)).alias("before"))
+    # one row per partition, so this window without groups stays small
+    earlier = counts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias(
+        "before"))
     return parts.join(earlier, "part").select(
         "source", "source_size", (F.col("before") + F.col("at")).alias("source_no"))
 
@@ -182,7 +182,9 @@ def mix(docs: DataFrame, text: str | None = "text", source: str = "source",
     parts = parts.select(
         "source_no", "part.*",
         F.struct(*[F.col("doc").getField(c).alias(c) for c in light]).alias("doc"))
-    slots = _slots(sources, block_words, seed)
+    # written first: the planner would take the small rows that slots are made from
+    # for their size, and broadcast them however many there are
+    slots = land(_slots(sources, block_words, seed), "mix-slots")
     mixed = parts.join(slots, ["source_no", "block"]).withColumn(
         "n_words", F.least("n_words", F.col("limit") - F.col("offset"))).where("n_words > 0")
     result = ["shard", "slot", "source_no", "offset", "from_word", "n_words", "doc"]
@@ -193,8 +195,6 @@ def mix(docs: DataFrame, text: str | None = "text", source: str = "source",
 
 
 def _window(*by: str, then: str | None = None):
-    from pyspark.sql import Window
-
     *groups, last = by if then is None else (*by, then)
     return Window.partitionBy(*groups).orderBy(last).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
