@@ -8,7 +8,7 @@ text); all others are encoded once per batch of documents.
 
 Tokens may span the joint of two chunks, so a chunk's token ids are only used
 between its first and last settled place: a space after a printable ASCII
-character, where the tokenizer starts a new token whatever surrounds it.  The
+or accented character, where a new token starts whatever surrounds it.  The
 text from the last settled place of one chunk to the first of the next is
 encoded again as a piece of its own.  A chunk without a settled place joins
 that piece, which so grows until both sides agree with the encoding of the
@@ -82,7 +82,7 @@ class ByteBPE:
         self._spaced = np.array([p[:1] == b" " for p in parts])
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self._encoding.encode(text, allowed_special="all"), np.uint32)
+        return self._encoding.encode_to_numpy(text, allowed_special="all")
 
     def encode_all(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids begin and end.
@@ -97,13 +97,21 @@ class ByteBPE:
         lengths = np.diff(begins)[index]
         return gather(ids, begins[index], lengths), np.append(0, np.cumsum(lengths))[first]
 
+    def counts(self, texts: pa.LargeStringArray) -> np.ndarray:
+        """How often each id occurs in the encoded texts."""
+        data, ends = text_buffer(texts)
+        coded = cut(data, ends, settled_places(data))[0].dictionary_encode()
+        ids, begins = self._encode_pieces(coded.dictionary)
+        times = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
+        return np.bincount(ids, np.repeat(times, np.diff(begins)), self.size).astype(np.int64)
+
     def _encode_pieces(self, pieces: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         # pieces that start with their only space and end with a character other
         # than white space can be encoded as one text: their first tokens, alone,
         # start with a space.  \\p{Z} and the controls make up Unicode's white space
         plain = pc.match_substring_regex(pieces, r"^ [^ ]*[^\t-\r\x{85}\p{Z}]$").to_numpy(
             zero_copy_only=False)
-        joined = self.encode("".join(pieces.filter(pa.array(plain)).to_pylist()))
+        joined = self.encode(text_buffer(pieces.filter(pa.array(plain)))[0].tobytes().decode())
         lengths = np.zeros(len(pieces), np.int64)
         lengths[plain] = np.diff(np.flatnonzero(self._spaced[joined]), append=len(joined))
         others = [self.encode(x) for x in pieces.filter(pa.array(~plain)).to_pylist()]
@@ -149,9 +157,15 @@ def text_buffer(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def settled_places(data: np.ndarray) -> np.ndarray:
-    """Spaces after a printable ASCII character: tokens never reach across them."""
-    before = data[:-1]
-    return np.flatnonzero((data[1:] == 32) & (before > 32) & (before < 127)) + 1
+    """Spaces after a character that is surely no white space: tokens never reach across them.
+
+    Those are the printable ones of ASCII and all from U+00C0 to U+07FF, which
+    take two bytes.
+    """
+    at = np.flatnonzero(data == 32)
+    at = at[at > 1]
+    before, lead = data[at - 1], data[at - 2]
+    return at[((before > 32) & (before < 127)) | ((before > 127) & (lead > 0xC2) & (lead < 0xE0))]
 
 
 def cut(data: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple[pa.LargeStringArray, np.ndarray]:

@@ -10,8 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ipwarden.llm import bpe, mixing, pii, quality, urls
+from ipwarden.llm import bpe, mixing, pii, quality, simhash, urls
+from ipwarden.llm import token_files as token_file
 from ipwarden.llm.tables import land, n_words
+from ipwarden.session import new_work_dir
 from ipwarden.sources.tables import read_table
 
 
@@ -91,3 +93,20 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.decode(bpe.encode(docs, tokenizer).drop("text"), tokenizer).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as compressed token ids and read every document back."""
+    folder = new_work_dir(spark, "token-files")
+    token_file.write(read_table(spark, data_dir, "documents"), folder, tokenizer_json())
+    return token_file.read(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    docs = land(simhash.fingerprints(
+        read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text"), "fingerprints")
+    groups = simhash.groups(docs)
+    return docs.join(groups, "fingerprint").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
