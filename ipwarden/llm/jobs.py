@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ipwarden.llm import bpe, mixing, pii, quality, simhash, urls
+from ipwarden.llm import bpe, mixing, neighbours, pii, quality, simhash, urls
 from ipwarden.llm import token_files as token_file
 from ipwarden.llm.tables import land, n_words
 from ipwarden.session import new_work_dir
@@ -110,3 +110,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.groups(docs)
     return docs.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth vector, by inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0).withColumnRenamed("id", "vec_id")
