@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ipwarden.llm import bpe, mixing, neighbours, pii, quality, simhash, urls
+from ipwarden.llm import bpe, language, mixing, neighbours, pii, quality, simhash, urls
 from ipwarden.llm import token_files as token_file
 from ipwarden.llm.tables import land, n_words
 from ipwarden.session import new_work_dir
@@ -116,3 +116,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth vector, by inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0).withColumnRenamed("id", "vec_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, and whether it is sure enough to keep the document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    return language.identify(docs).drop("text")
