@@ -79,7 +79,7 @@ class ByteBPE:
         self._bytes = np.frombuffer(b"".join(parts), np.uint8)
         self._length = np.array([len(p) for p in parts], np.int64)
         self._begin = np.cumsum(self._length) - self._length
-        self._spaced = np.array([p[:1] == b" " for p in parts])
+        self.starts_word = np.array([p[:1] == b" " for p in parts])
 
     def encode(self, text: str) -> np.ndarray:
         return self._encoding.encode_to_numpy(text, allowed_special="all")
@@ -113,7 +113,7 @@ class ByteBPE:
             zero_copy_only=False)
         joined = self.encode(text_buffer(pieces.filter(pa.array(plain)))[0].tobytes().decode())
         lengths = np.zeros(len(pieces), np.int64)
-        lengths[plain] = np.diff(np.flatnonzero(self._spaced[joined]), append=len(joined))
+        lengths[plain] = np.diff(np.flatnonzero(self.starts_word[joined]), append=len(joined))
         others = [self.encode(x) for x in pieces.filter(pa.array(~plain)).to_pylist()]
         lengths[~plain] = [len(x) for x in others]
         ids = np.empty(int(lengths.sum()), np.uint32)

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ipwarden.llm import bpe, language, mixing, neighbours, pii, quality, simhash, urls
+from ipwarden.llm import bpe, language, mixing, neighbours, pii, quality, scoring, simhash, urls
 from ipwarden.llm import token_files as token_file
 from ipwarden.llm.tables import land, n_words
 from ipwarden.session import new_work_dir
@@ -122,3 +122,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, and whether it is sure enough to keep the document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
     return language.identify(docs).drop("text")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; a fifth of them is held out from learning."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return scoring.score(docs, held_out, tokenizer_json())
