@@ -5,8 +5,20 @@ from __future__ import annotations
 import numpy as np
 
 #: Tokens a window sees, and how many of them each window after the first scores.
-WINDOW, STRIDE = 32, 24
-WIDTH, HIDDEN = 24, 32
+WINDOW, STRIDE = 32, 26
+WIDTH, HIDDEN = 24, 24
+
+
+def power(x: np.ndarray) -> np.ndarray:
+    """e^x within 6 %, in place: exact at whole powers of two and linear in between.
+
+    It is positive and rises with x, so a softmax made of it is a distribution
+    like any other, and numpy computes it several times faster.
+    """
+    x *= np.float32(2**23 / np.log(2))
+    x += np.float32(127 * 2**23)
+    np.clip(x, 0, 2.1e9, out=x)
+    return x.astype(np.int32).view(np.float32)
 
 
 class Attention:
@@ -22,40 +34,43 @@ class Attention:
         self.n_classes = n_classes
         self.p = {
             "embed": normal(n_classes, WIDTH) * np.float32(np.sqrt(n_classes) * 0.5),
-            "place": normal(WINDOW, WIDTH), "query": normal(WIDTH, WIDTH), "key": normal(WIDTH, WIDTH),
+            "place": normal(WINDOW, WIDTH),
+            # what a query asks of a key, as one matrix
+            "match": normal(WIDTH, WIDTH) * np.float32(WIDTH ** -0.5),
             "value": normal(WIDTH, WIDTH), "hidden": normal(WIDTH, HIDDEN),
             "hidden_bias": np.zeros(HIDDEN, np.float32), "out": normal(HIDDEN, n_classes),
             "out_bias": np.zeros(n_classes, np.float32)}
-        self.future = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+        self.past = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
     def _forward(self, given: np.ndarray) -> tuple[np.ndarray, ...]:
         p = self.p
-        x = p["embed"][given] + p["place"]
-        flat = x.reshape(-1, WIDTH)
-        query, key, value = ((flat @ p[n]).reshape(x.shape) for n in ("query", "key", "value"))
-        scores = query @ key.transpose(0, 2, 1)
-        scores *= np.float32(WIDTH ** -0.5)
-        scores += self.future
-        np.exp(np.minimum(scores, 40, out=scores), out=scores)
-        scores /= scores.sum(axis=2, keepdims=True)
-        seen = x + scores @ value
-        hidden = np.maximum(seen @ p["hidden"] + p["hidden_bias"], 0)
-        return x, query, key, value, scores, seen, hidden
+        x = p["embed"].take(given, axis=0)
+        x += p["place"]
+        scores = (x.reshape(-1, WIDTH) @ p["match"]).reshape(x.shape) @ x.transpose(0, 2, 1)
+        scores = power(np.minimum(scores, 40, out=scores))
+        scores *= self.past
+        scores /= scores @ np.ones((WINDOW, 1), np.float32)
+        mean = scores @ x
+        seen = (mean.reshape(-1, WIDTH) @ p["value"]).reshape(x.shape)
+        seen += x
+        hidden = seen.reshape(-1, WIDTH) @ p["hidden"]
+        hidden += p["hidden_bias"]
+        return x, scores, mean, seen, np.maximum(hidden, 0, out=hidden)
 
     def log_probabilities(self, given: np.ndarray, wanted: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """Natural log probability of ``wanted`` at the places where ``scored`` is set."""
-        hidden = self._forward(given)[-1][scored]
+        hidden = self._forward(given)[-1][scored.ravel()]
         out = hidden @ self.p["out"] + self.p["out_bias"]
-        picked = out[np.arange(len(out)), wanted[scored]]
-        top = out.max(axis=1)
-        out -= top[:, None]
-        return picked - top - np.log(np.exp(out, out=out).sum(axis=1))
+        np.clip(out, -40, 40, out=out)
+        odds = power(out)
+        picked = odds[np.arange(len(odds)), wanted[scored]]
+        return np.log(picked / (odds @ np.ones(self.n_classes, np.float32)))
 
     def _gradients(self, given: np.ndarray, wanted: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-        p, scale = self.p, np.float32(WIDTH ** -0.5)
-        x, query, key, value, attention, seen, hidden = self._forward(given)
+        p = self.p
+        x, attention, mean, seen, hidden = self._forward(given)
         flat = lambda a: a.reshape(-1, a.shape[-1])
-        out = flat(hidden) @ p["out"] + p["out_bias"]
+        out = hidden @ p["out"] + p["out_bias"]
         out -= out.max(axis=1, keepdims=True)
         odds = np.exp(out)
         odds /= odds.sum(axis=1, keepdims=True)
@@ -63,24 +78,24 @@ class Attention:
         loss = float(-np.log(odds[at] + 1e-30).mean())
         odds[at] -= 1
         odds /= len(odds)
-        g = {"out": flat(hidden).T @ odds, "out_bias": odds.sum(axis=0)}
-        d_hidden = (odds @ p["out"].T) * (flat(hidden) > 0)
+        g = {"out": hidden.T @ odds, "out_bias": odds.sum(axis=0)}
+        d_hidden = (odds @ p["out"].T) * (hidden > 0)
         g["hidden"], g["hidden_bias"] = flat(seen).T @ d_hidden, d_hidden.sum(axis=0)
         d_seen = (d_hidden @ p["hidden"].T).reshape(x.shape)
-        d_attention = d_seen @ value.transpose(0, 2, 1)
-        d_value = attention.transpose(0, 2, 1) @ d_seen
-        d_scores = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True)) * scale
-        d_query, d_key = d_scores @ key, d_scores.transpose(0, 2, 1) @ query
-        d_x = d_seen.copy()
-        for name, d in (("query", d_query), ("key", d_key), ("value", d_value)):
-            g[name] = flat(x).T @ flat(d)
-            d_x += d @ p[name].T
+        d_mean = d_seen @ p["value"].T
+        g["value"] = flat(mean).T @ flat(d_seen)
+        d_attention = d_mean @ x.transpose(0, 2, 1)
+        d_scores = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True))
+        to_x = d_scores @ x
+        g["match"] = flat(x).T @ flat(to_x)
+        d_x = d_seen + attention.transpose(0, 2, 1) @ d_mean + to_x @ p["match"].T
+        d_x += d_scores.transpose(0, 2, 1) @ (x @ p["match"])
         g["place"] = d_x.sum(axis=0)
-        g["embed"] = np.zeros_like(p["embed"])
-        np.add.at(g["embed"], given.ravel(), flat(d_x))
+        which = (given.reshape(1, -1) == np.arange(self.n_classes)[:, None]).astype(np.float32)
+        g["embed"] = which @ flat(d_x)
         return loss, g
 
-    def fit(self, windows: np.ndarray, steps: int = 800, batch: int = 128, rate: float = 0.01,
+    def fit(self, windows: np.ndarray, steps: int = 600, batch: int = 128, rate: float = 0.01,
             seed: int = 0) -> float:
         """Train on rows of ``WINDOW + 1`` classes with Adam; returns the last mean loss."""
         rng = np.random.default_rng(seed)
@@ -99,7 +114,7 @@ class Attention:
                 self.p[name] -= (now * change).astype(np.float32)
         return float(np.mean(losses[-50:])) if losses else float("nan")
 
-    def score(self, classes: np.ndarray, ends: np.ndarray, windows: int = 2048) -> np.ndarray:
+    def score(self, classes: np.ndarray, ends: np.ndarray, windows: int = 128) -> np.ndarray:
         """Natural log probability of every token's class, given the tokens before it.
 
         ``classes`` holds texts one after another; text i lies in ends[i]:ends[i + 1].

@@ -33,10 +33,10 @@ from ipwarden.llm.tables import column, land
 FREQUENT_WORDS = 200_000
 SAMPLE_DOCS, SAMPLE_WINDOWS = 4096, 16
 #: Ids with a class of their own; the others share classes by kind and frequency.
-OWN_CLASSES, BANDS = 239, 8
+OWN_CLASSES, BANDS = 111, 8
 #: Share of the word counts in the mix.
-COUNT_SHARE = 0.4
-BATCH_BYTES = 4 << 20
+COUNT_SHARE = 0.6
+BATCH_BYTES = 16 << 20
 #: Closes every text.  Words hold no white space, so no word equals it.
 END = "\n"
 
@@ -54,7 +54,7 @@ def words_of(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarra
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n) over all texts, words as ``words_of`` gives them."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_batches(batches, 4 * BATCH_BYTES):
+        for _, texts in text_batches(batches, BATCH_BYTES):
             found = words_of(texts)[0].value_counts()
             yield pa.record_batch([found.field(0).cast(pa.string()), found.field(1)], ["word", "n"])
 

@@ -179,9 +179,9 @@ def close_links(distinct: DataFrame, max_bits: int = MAX_BITS, group_rows: int =
 
 
 def groups(marked: DataFrame, key: str = "doc_id", max_bits: int = MAX_BITS) -> DataFrame:
-    """(fingerprint, component_id) for every fingerprint of ``marked``.
+    """(fingerprint, component, component_id) for every fingerprint of ``marked``.
 
-    ``component_id`` is the smallest document id within reach of links of at
+    ``component`` is one of the group's fingerprints.  ``component_id`` is the smallest document id within reach of links of at
     most ``max_bits`` differing bits.
     """
     distinct = land(marked.groupBy("fingerprint").agg(F.min(column(key)).alias("first_id")),
@@ -190,4 +190,18 @@ def groups(marked: DataFrame, key: str = "doc_id", max_bits: int = MAX_BITS) ->
     grouped = distinct.join(tied, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     firsts = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return land(grouped.join(firsts, "component").select("fingerprint", "component_id"), "simhash-groups")
+    return land(grouped.join(firsts, "component").select("fingerprint", "component", "component_id"),
+                "simhash-groups")
+
+
+def deduplicate(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One document of each near-duplicate group: the one with the smallest id."""
+    marked = fingerprints(docs.select(F.struct(*[column(c) for c in docs.columns]).alias("doc"),
+                                      column(text).alias("text")), "text", shingle_words).drop("text")
+    # written with its row numbers, so that they mean the same rows below
+    marked = land(marked.withColumn("row", F.monotonically_increasing_id()), "simhash-documents")
+    light = marked.select("row", "fingerprint", F.col("doc").getField(key).alias("id"))
+    first = light.join(groups(light, "id", max_bits), "fingerprint").groupBy("component").agg(
+        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first"))
+    return marked.join(first.select("first.row"), "row", "left_semi").select("doc.*")
