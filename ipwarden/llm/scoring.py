@@ -7,7 +7,7 @@ is the word's share of all training tokens.  Frequent words, classes and
 attention weights are of fixed size and go to every task; all other words meet
 their counts in a join.
 
-The attention weights are fitted on at most ``SAMPLE_DOCS`` training documents
+The attention weights are fitted on about ``SAMPLE_DOCS`` training documents
 with ``SAMPLE_WINDOWS`` windows of each.  All counts cover every training
 document, and all texts are scored whole.
 
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -62,6 +63,22 @@ def count_words(docs: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, limit: int = FREQUENT_WORDS) -> pd.DataFrame:
+    """The most frequent words with their counts: all above a count that ``limit`` words reach.
+
+    The count comes from a histogram, so no task or driver sorts the words.
+    """
+    capped = F.least("n", F.lit(1 << 16))
+    histogram = counts.groupBy(capped.alias("n")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n"))
+    least, reached = 1 << 16, 0
+    for row in histogram.collect():
+        reached += row["words"]
+        if reached > limit:
+            break
+        least = row["n"]
+    return counts.where(F.col("n") >= least).toPandas()
+
+
 def count_subwords(words: DataFrame, tokenizer_json: str) -> np.ndarray:
     """How often each subword id occurs in the counted words."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +132,7 @@ def _subwords(words: pa.LargeStringArray, tokenizer_json: str) -> tuple[np.ndarr
     return gather(ids, begins[index], lengths), np.append(0, np.cumsum(lengths))
 
 
-def sample_windows(docs: DataFrame, classes: Classes, tokenizer_json: str) -> np.ndarray:
+def sample_windows(docs: DataFrame, n_docs: int, classes: Classes, tokenizer_json: str) -> np.ndarray:
     """Windows of classes from a bounded sample of documents, to fit the attention weights."""
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng(0)
@@ -130,7 +147,8 @@ def sample_windows(docs: DataFrame, classes: Classes, tokenizer_json: str) -> np
                 found += [text[s:s + WINDOW + 1].astype("<i2").tobytes() for s in starts]
             yield pa.record_batch([pa.array(found, pa.binary())], ["window"])
 
-    chosen = docs.orderBy(F.xxhash64("key"), "key").limit(SAMPLE_DOCS).select("text")
+    share = max(1, -(-n_docs // SAMPLE_DOCS))
+    chosen = docs.where(F.pmod(F.xxhash64("key"), F.lit(share)) == 0).select("text")
     rows = chosen.mapInArrow(sampled, "window binary").collect()
     return np.frombuffer(b"".join(bytes(r["window"]) for r in rows), "<i2").reshape(-1, WINDOW + 1).astype(np.int64)
 
@@ -148,12 +166,13 @@ def score(docs: DataFrame, held_out: Column, tokenizer_json: str, key: str = "do
     counts = land(count_words(train), "word-counts")
     n_train, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total = n_train + 0.5 * (n_distinct + 1)
-    often = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    often = frequent_words(counts)
     tokenizer = tokenizer_of(tokenizer_json)
     end_id = int(tokenizer.encode(" " + END)[0])
     classes = Classes.from_counts(count_subwords(counts, tokenizer_json), tokenizer.starts_word, end_id)
     model = Attention(classes.n)
-    model.fit(sample_windows(train, classes, tokenizer_json))
+    n_docs = int(often.loc[often["word"] == " " + END, "n"].sum())
+    model.fit(sample_windows(train, n_docs, classes, tokenizer_json))
     shared = docs.sparkSession.sparkContext.broadcast(
         (often["word"].tolist(), often["n"].to_numpy(), classes, model))
 
