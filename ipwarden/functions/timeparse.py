@@ -15,6 +15,8 @@ ISO_TIME_PATTERN = (
     r"(Z|[+-]\d{2}:\d{2})?$"
 )
 EPOCH_SECONDS_PATTERN = r"^[0-9]+$"
+# The end of the year 9999.  Larger numbers are milli-, micro- or nanoseconds.
+MAX_EPOCH_SECONDS = 253_402_300_799
 
 
 def parse_iso_time(text: Column) -> Column:
@@ -36,11 +38,17 @@ def parse_iso_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIME_PATTERN), made)
 
 
+def parse_epoch_seconds(text: Column) -> Column:
+    """Digits as whole epoch seconds; NULL past the year 9999."""
+    seconds = text.try_cast("long")
+    return F.when(text.rlike(EPOCH_SECONDS_PATTERN) & (seconds <= MAX_EPOCH_SECONDS),
+                  F.timestamp_seconds(seconds))
+
+
 def parse_event_time(text: Column) -> Column:
     """Event time from text: whole epoch seconds, or ISO-8601 as above."""
     return (
-        F.when(text.rlike(EPOCH_SECONDS_PATTERN),
-               F.timestamp_seconds(text.try_cast("long")))
+        F.when(text.rlike(EPOCH_SECONDS_PATTERN), parse_epoch_seconds(text))
         .otherwise(parse_iso_time(text))
     )
 

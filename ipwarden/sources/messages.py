@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ipwarden.functions.timeparse import ISO_TIME_PATTERN, parse_epoch_seconds
 from ipwarden.schemas import EVENT_FIELDS, EVENT_SCHEMA
 
 CORRUPT = "_corrupt_record"
@@ -28,6 +29,7 @@ DECODE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "timeZone": "UTC",
+    "allowSingleQuotes": "false",
 }
 ENCODE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -45,10 +47,29 @@ def _non_empty(value: str = "value") -> Column:
     return F.col(value).isNotNull() & (F.length(F.col(value)) > 0)
 
 
+def _is_one_value(text: Column) -> Column:
+    """Whether nothing follows the JSON value: inside brackets it is a list of one."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def parse_values(messages: DataFrame, keep=POSITION, value: str = "value") -> DataFrame:
-    """Messages with the parsed struct ``_event`` next to the kept columns."""
-    parsed = F.from_json(_value_text(value), DECODE_SCHEMA, DECODE_OPTIONS)
-    return messages.select(*keep, F.col(value), parsed.alias("_event"))
+    """Messages with the parsed struct ``_event`` next to the kept columns.
+
+    The JSON reader takes more time formats than the topic allows, so a time only
+    counts if its text is ISO-8601 or it is an integer of epoch seconds.
+    """
+    text = _value_text(value)
+    parsed = F.when(_is_one_value(text), F.from_json(text, DECODE_SCHEMA, DECODE_OPTIONS))
+    rows = messages.select(*keep, F.col(value), parsed.alias("_event"),
+                           F.get_json_object(text, "$.timestamp").alias("_time"))
+    time = F.col("_event.timestamp")
+    valid = F.col("_time").isNull() | F.col("_time").rlike(ISO_TIME_PATTERN) | F.coalesce(
+        time == parse_epoch_seconds(F.col("_time")), F.lit(False))
+    event = F.struct(
+        F.when(valid, time).alias("timestamp"),
+        *[F.col(f"_event.{f}").alias(f) for f in EVENT_FIELDS if f != "timestamp"],
+        F.when(valid, F.col(f"_event.{CORRUPT}")).otherwise(text).alias(CORRUPT))
+    return rows.select(*keep, F.col(value), F.when(F.col("_event").isNotNull(), event).alias("_event"))
 
 
 def malformed_flag(value: str = "value") -> Column:
@@ -78,7 +99,9 @@ def quarantine_reason(value: str = "value") -> Column:
     return (
         F.when(F.col(value).isNull(), F.lit("null_value"))
         .when(F.length(F.col(value)) == 0, F.lit("empty_value"))
-        .when(F.json_object_keys(text).isNull(), F.lit("not_json_object"))
+        .when(F.col("_event").isNull() | F.json_object_keys(text).isNull(), F.lit("not_json_object"))
+        .when(F.col(f"_event.{CORRUPT}").isNotNull() & F.try_parse_json(text).isNull(),
+              F.lit("not_json_object"))
         .when(F.col(f"_event.{CORRUPT}").isNotNull(), F.lit("bad_field"))
     )
 

@@ -8,6 +8,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from table_compare import data_root
 from ipwarden.plans import ingest
@@ -215,3 +216,18 @@ def test_folder_stream_equals_batch_parse_across_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     batch = csv_logs.ingest(_python_lines(spark, files))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_long_cells_and_large_epochs(spark):
+    from ipwarden.functions.csvsplit import split_csv_line
+    from ipwarden.functions.timeparse import parse_event_time
+
+    # made-up lines with very long cells
+    cells = ["x" * 100_000, '"' * 10_000, "a,b" * 30_000]
+    lines = [(i, 'a,"' + c.replace('"', '""') + '",b') for i, c in enumerate(cells)]
+    split = spark.createDataFrame(lines, "i int, line string").select("i", split_csv_line(F.col("line")).alias("c"))
+    assert {r.i: r.c for r in split.collect()} == {i: ["a", c, "b"] for i, c in enumerate(cells)}
+    times = ["1709510400" + "0" * n for n in (0, 3, 6, 9, 30)]
+    parsed = spark.createDataFrame([(t,) for t in times], "t string").select(
+        parse_event_time(F.col("t")).isNotNull().alias("ok")).collect()
+    assert [r.ok for r in parsed] == [True, False, False, False, False]

@@ -209,3 +209,21 @@ def test_restart_reads_only_its_own_topic(spark):
     assert got == [("q1", 0, 3, "replayed", 1), ("q1", 0, 4, "replayed", 1),
                    ("q1", 0, 5, "new", None), ("q1", 0, 6, "new", None),
                    ("q1", 1, 0, "new", None), ("q1", 1, 1, "new", None)]
+
+
+def test_only_the_stated_times_and_single_objects_decode(spark):
+    # made-up message values
+    good = {'{"timestamp": 1709510400}': 1709510400, '{"timestamp": "2024-03-04 00:00"}': 1709510400,
+            '{"timestamp": "2024-03-04T01:00:00+01:00"}': 1709510400, '{"timestamp": null}': None}
+    times = ["2024", "2024-3-4", "T10:00", "2024-03-04T00:00:00 Europe/Paris"]
+    bad = [f'{{"timestamp": "{t}", "action": "a"}}' for t in times] + ['{"timestamp": 1709510400000000, "action": "a"}']
+    broken = ['{"action": "a"}{"action": "b"}', "{'action': 'a'}", '{"action": "a"} x', '{"action": "a"},{"action": "b"}']
+    rows = [("t", 0, i, bytearray(v.encode())) for i, v in enumerate([*good, *bad, *broken])]
+    sent = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    decoded = messages.decode_messages(sent).selectExpr("offset", "unix_seconds(timestamp) t", "action", "malformed")
+    found = [(r.t, r.action, r.malformed) for r in decoded.orderBy("offset").collect()]
+    assert found[:4] == [(t, None, False) for t in good.values()]
+    assert found[4:9] == [(None, "a", True)] * 5
+    assert found[9:] == [(None, None, True)] * 4
+    reasons = {r.offset: r.reason for r in messages.malformed_messages(sent).collect()}
+    assert reasons == {**dict.fromkeys(range(4, 9), "bad_field"), **dict.fromkeys(range(9, 13), "not_json_object")}
