@@ -36,7 +36,7 @@ def attack_edges(events: DataFrame) -> DataFrame:
     return by_agent.unionByName(by_path).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node of a bipartite (node, token) edge list with the smallest
     node of its component."""
     spark = edges.sparkSession
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     edges = edges.checkpoint()
     labels = edges.select("source_ip").distinct().withColumn("label", F.col("source_ip"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         token_label = edges.join(labels, "source_ip").groupBy("token").agg(
             F.min("label").alias("t_label"))
         proposed = edges.join(token_label, "token").groupBy("source_ip").agg(
@@ -63,7 +63,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = updated.select("source_ip", "label")
         if updated.where("changed").limit(1).count() == 0:
             return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
 
 def attack_campaigns(events: DataFrame) -> DataFrame:

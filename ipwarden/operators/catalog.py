@@ -2,10 +2,9 @@
 
 A catalog row names a literal pattern, the column(s) it applies to
 (``user_agent``, ``request_path`` or ``both``), whether letter case matters
-(ASCII letters only), a score and an attack type.  Enabled rows are turned
-into one JVM expression per signature, so matching needs no join and no
-Python: each event row yields the array of signatures it hits, which is then
-exploded.  The catalog is read on the driver only after checking its size.
+(ASCII letters only), a score and an attack type.  Enabled rows become one
+constant array that a single expression filters for each event, so matching
+needs no join and no Python, whatever the number of signatures.
 """
 
 from __future__ import annotations
@@ -23,70 +22,45 @@ from ipwarden.functions.signatures import (
     ATTACK_STRINGS,
     all_columns_predicate,
     ascii_lower,
-    ascii_lower_text,
     contains_any,
 )
 from ipwarden.functions.timeparse import utc_date
 
-MAX_CATALOG_ROWS = 5_000
+SIGNATURE = ("struct<sig_id:bigint,pattern:string,target:string,case_sensitive:boolean,"
+             "threat_score:int,attack_type:string>")
 
 
-def enabled_signatures(catalog: DataFrame, max_rows: int = MAX_CATALOG_ROWS) -> list:
-    rows = (
-        catalog.where(F.col("enabled"))
-        .select("sig_id", "pattern", "target", "case_sensitive", "threat_score", "attack_type")
-        .limit(max_rows + 1)
-        .collect()
-    )
-    if len(rows) > max_rows:
-        raise ValueError(f"signature catalog has more than {max_rows} enabled rows")
-    return rows
+def enabled_signatures(catalog: DataFrame) -> Column:
+    """The enabled catalog rows as one constant array.
 
+    The array travels to the tasks with the plan, so the code made for a query
+    does not grow with the catalog.
+    """
+    rows = catalog.where(F.col("enabled")).select(F.to_json(F.struct(
+        "sig_id", F.when(F.col("case_sensitive"), F.col("pattern")).otherwise(
+            ascii_lower(F.col("pattern"))).alias("pattern"),
+        "target", "case_sensitive", "threat_score", "attack_type")).alias("sig")).collect()
+    return F.from_json(F.lit("[" + ",".join(r["sig"] for r in rows) + "]"), f"array<{SIGNATURE}>")
 
-FOLDED = "_folded_"
 
+def _hit(sig: Column) -> Column:
+    def holds(name: str) -> Column:
+        text = F.when(sig["case_sensitive"], F.col(name)).otherwise(F.col("folded_" + name))
+        return sig["target"].isin(name, "both") & F.coalesce(text.contains(sig["pattern"]), F.lit(False))
 
-def _hit(sig) -> Column:
-    targets = {"user_agent": ["user_agent"], "request_path": ["request_path"],
-               "both": ["user_agent", "request_path"]}.get(sig.target, [])
-    terms = []
-    for name in targets:
-        if sig.case_sensitive:
-            terms.append(F.col(name).contains(sig.pattern))
-        else:
-            terms.append(F.col(FOLDED + name).contains(ascii_lower_text(sig.pattern)))
-    if not terms:
-        return F.lit(False)
-    hit = terms[0]
-    for t in terms[1:]:
-        hit = hit | t
-    return F.coalesce(hit, F.lit(False))
+    return holds("user_agent") | holds("request_path")
 
 
 def catalog_hits(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per (event row, hit signature) with the signature's attributes."""
-    sigs = enabled_signatures(catalog)
-    if not sigs:
-        empty = F.array().cast(
-            "array<struct<sig_id:bigint,threat_score:int,attack_type:string>>")
-        hits = empty
-    else:
-        hits = F.filter(
-            F.array(*[
-                F.when(_hit(s), F.struct(
-                    F.lit(s.sig_id).cast("bigint").alias("sig_id"),
-                    F.lit(s.threat_score).cast("int").alias("threat_score"),
-                    F.lit(s.attack_type).alias("attack_type")))
-                for s in sigs]),
-            lambda x: x.isNotNull())
     # fold each text column once per row, not once per case-insensitive signature
     folded = events.select(
         "source_ip", "timestamp", "user_agent", "request_path",
-        ascii_lower(F.col("user_agent")).alias(FOLDED + "user_agent"),
-        ascii_lower(F.col("request_path")).alias(FOLDED + "request_path"),
+        ascii_lower(F.col("user_agent")).alias("folded_user_agent"),
+        ascii_lower(F.col("request_path")).alias("folded_request_path"),
     )
     return folded.select(
-        "source_ip", "timestamp", F.explode(hits).alias("sig"),
+        "source_ip", "timestamp", F.explode(F.filter(enabled_signatures(catalog), _hit)).alias("sig"),
     ).select("source_ip", "timestamp", "sig.sig_id", "sig.threat_score", "sig.attack_type")
 
 

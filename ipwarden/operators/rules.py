@@ -236,12 +236,13 @@ def trailing_totals(events: DataFrame, span_seconds: int, value: str | None,
         F.explode(F.when(in_tail, F.array(bucket, bucket + 1)).otherwise(F.array(bucket)))
         .alias("_bucket"),
     )
-    frame = (
-        Window.partitionBy("source_ip", "_bucket").orderBy("_t_us")
-        .rangeBetween(-(span_us - 1), 0)
-    )
+    # a running total up to now less the one up to a span ago: both frames only
+    # grow, so the cost stays linear in a busy IP's rows
+    ordered = Window.partitionBy("source_ip", "_bucket").orderBy("_t_us")
     metric = F.count(F.lit(1)) if value is None else F.sum(value)
-    totals = base.withColumn(metric_name, metric.over(frame))
+    upto_now = metric.over(ordered.rangeBetween(Window.unboundedPreceding, 0))
+    upto_then = metric.over(ordered.rangeBetween(Window.unboundedPreceding, -span_us))
+    totals = base.withColumn(metric_name, upto_now - F.coalesce(upto_then, F.lit(0)))
     return totals.where(F.col("_bucket") == F.col("_home")).drop("_t_us", "_home", "_bucket")
 
 

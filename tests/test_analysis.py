@@ -111,13 +111,16 @@ def test_label_model_fills_every_missing_label(spark, small_dir):
     assert filled.where(F.col("predicted_label").isNull()).count() == 0
 
 
-def test_catalog_size_is_checked(spark):
-    rows = [(i, f"p{i}", "both", True, 10, "x", True) for i in range(12)]
+def test_large_catalog(spark):
+    rows = [(i, f"P{i}-", "both", i % 2 == 0, 10, "x", True) for i in range(10_000)]
     cat = spark.createDataFrame(rows, "sig_id long, pattern string, target string, "
                                       "case_sensitive boolean, threat_score int, "
                                       "attack_type string, enabled boolean")
-    with pytest.raises(ValueError):
-        catalog.enabled_signatures(cat, max_rows=10)
+    events = spark.createDataFrame(
+        [("10.0.0.1", None, "p7- p8-", "/P9998-"), ("10.0.0.2", None, None, None)],
+        "source_ip string, timestamp timestamp, user_agent string, request_path string")
+    assert {(r.source_ip, r.sig_id) for r in catalog.catalog_hits(events, cat).collect()} == {
+        ("10.0.0.1", 7), ("10.0.0.1", 9998)}
 
 
 def test_components_of_a_long_chain(spark):
