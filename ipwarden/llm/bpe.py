@@ -40,8 +40,9 @@ from ipwarden.llm.tables import column
 HASH_SPAN, CHUNK_BYTES = 32, 512
 #: Text of recurring chunks that is encoded up front and held by every task.
 SHARED_BYTES = 8 << 20
-#: Documents are encoded together up to this many bytes of text.
-BATCH_BYTES = 16 << 20
+#: Documents are encoded or decoded together up to this many bytes, which bounds the
+#: memory that a worker needs beside its tokenizer.
+BATCH_BYTES = 2 << 20
 
 #: How this tokenizer file's ByteLevel step splits text before the merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -235,13 +236,19 @@ def text_batches(batches: Iterator[pa.RecordBatch],
     """
     for batch in batches:
         texts = batch.column(batch.num_columns - 1).cast(pa.large_string()).fill_null("")
-        size = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-        lo = 0
-        while lo < len(texts):
-            before = size[lo - 1] if lo else 0
-            hi = max(lo + 1, int(np.searchsorted(size, before + limit, side="right")))
+        for lo, hi in runs_within(texts, limit):
             yield batch.slice(lo, hi - lo), texts.slice(lo, hi - lo)
-            lo = hi
+
+
+def runs_within(values: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    """Begin and end of consecutive runs of at most ``limit`` bytes (or one value)."""
+    size = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    lo = 0
+    while lo < len(values):
+        before = size[lo - 1] if lo else 0
+        hi = max(lo + 1, int(np.searchsorted(size, before + limit, side="right")))
+        yield lo, hi
+        lo = hi
 
 
 def shared_chunks(docs: DataFrame, text: str = "text", limit: int = SHARED_BYTES) -> list[str]:
@@ -302,10 +309,13 @@ def decode(encoded: DataFrame, tokenizer_json: str, ids: str = "ids") -> DataFra
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_of(tokenizer_json)
         for batch in batches:
-            texts = [tokenizer.decode(np.frombuffer(x or b"", "<u4"))
-                     for x in batch.column(batch.schema.get_field_index(ids)).to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())],
-                                  names=[*batch.schema.names, "decoded"])
+            coded = batch.column(batch.schema.get_field_index(ids))
+            for lo, hi in runs_within(coded, BATCH_BYTES):
+                texts = [tokenizer.decode(np.frombuffer(x or b"", "<u4"))
+                         for x in coded.slice(lo, hi - lo).to_pylist()]
+                yield pa.record_batch(
+                    [*batch.slice(lo, hi - lo).columns, pa.array(texts, pa.binary()).cast(pa.string())],
+                    names=[*batch.schema.names, "decoded"])
 
     rows = encoded.select(*[column(c) for c in kept])
     return rows.mapInArrow(decoded, StructType([*rows.schema.fields, *DECODED.fields]))
