@@ -10,19 +10,14 @@ needs no join and no Python, whatever the number of signatures.
 from __future__ import annotations
 
 import re
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ipwarden.functions.signatures import (
     ATTACK_STRINGS,
     all_columns_predicate,
     ascii_lower,
-    contains_any,
 )
 from ipwarden.functions.timeparse import utc_date
 
@@ -82,74 +77,24 @@ def signature_hits_daily(events: DataFrame, catalog: DataFrame) -> DataFrame:
     ).select("day", "sig_id", "attack_type", "threat_score", "hits", "ips")
 
 
-# -- percent decoding ----------------------------------------------------------
+def percent_encoded(text: str) -> str:
+    """Pattern of ``text`` with any of its characters written as %XX.
 
-_PERCENT_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-
-
-def _utf8_length(lead: int) -> int:
-    if lead < 0x80:
-        return 1
-    if 0xC2 <= lead <= 0xDF:
-        return 2
-    if 0xE0 <= lead <= 0xEF:
-        return 3
-    if 0xF0 <= lead <= 0xF4:
-        return 4
-    return 0
-
-
-def _decode_run(match: re.Match) -> str:
-    run = match.group(0)
-    escapes = [run[i:i + 3] for i in range(0, len(run), 3)]
-    data = bytes(int(e[1:], 16) for e in escapes)
-    out, i = [], 0
-    while i < len(data):
-        n = _utf8_length(data[i])
-        if n:
-            try:
-                out.append(data[i:i + n].decode("utf-8"))
-                i += n
-                continue
-            except UnicodeDecodeError:
-                pass
-        out.append(escapes[i])
-        i += 1
-    return "".join(out)
-
-
-def percent_decode_text(text: str | None) -> str | None:
-    """Replace each %XX by its byte and read the bytes as UTF-8; escapes that
-    do not form valid UTF-8 stay as written.  '+' is left alone."""
-    if text is None:
-        return None
-    return _PERCENT_RUN.sub(_decode_run, text)
-
-
-# Ship this module's helpers with the UDF, so executors need not have the
-# package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-@F.pandas_udf(T.StringType())
-def percent_decode(texts: pd.Series) -> pd.Series:
-    return texts.map(percent_decode_text)
+    For ASCII text that does not begin with a hexadecimal digit (whose first
+    character could otherwise be found inside an escape).
+    """
+    return "".join(f"(?:{re.escape(c)}|%(?i:{ord(c):02x}))" for c in text)
 
 
 def signature_near_misses(events: DataFrame) -> DataFrame:
     """Rows escaping the signatures only by letter case ('case') or by percent
-    encoding of the request path ('encoded'), per source IP.
-
-    Only rows whose path holds a '%' are sent to the Python decoder.
-    """
+    encoding of the request path ('encoded'), per source IP."""
     missed = events.where(~F.coalesce(all_columns_predicate(), F.lit(False)))
     by_case = missed.where(all_columns_predicate(ignore_case=True)).select(
         F.lit("case").alias("kind"), "source_ip")
-    decoded = (
-        missed.where(F.col("request_path").contains("%"))
-        .select("source_ip", percent_decode(F.col("request_path")).alias("decoded"))
-    )
-    by_encoding = decoded.where(contains_any(F.col("decoded"), ATTACK_STRINGS)).select(
-        F.lit("encoded").alias("kind"), "source_ip")
+    by_encoding = missed.where(
+        F.col("request_path").contains("%")
+        & F.col("request_path").rlike("|".join(map(percent_encoded, ATTACK_STRINGS)))
+    ).select(F.lit("encoded").alias("kind"), "source_ip")
     return by_case.unionByName(by_encoding).groupBy("kind", "source_ip").agg(
         F.count(F.lit(1)).alias("rows"))

@@ -184,7 +184,7 @@ def volume_baseline_outliers(events: DataFrame, min_windows: int = 30,
     )
 
 
-def approx_distinct_sources_per_minute(events: DataFrame, lg_nom_entries: int = 12) -> DataFrame:
+def approx_distinct_sources_per_minute(events: DataFrame, lg_nom_entries: int = 15) -> DataFrame:
     """Rows and estimated distinct source IPs per minute.
 
     Uses a mergeable theta sketch per minute: exact while a minute has fewer

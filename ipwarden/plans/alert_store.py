@@ -4,11 +4,11 @@ Layout under one root folder::
 
     alerts/    published snapshots of the keyed alert table, rows of one IP
                together, newest first
-    rejects/   alerts the key cannot hold, one partition per landed
-               (query_name, run_id, batch_id) so a retried batch overwrites
-               its own rows instead of adding copies
-    summary/   published snapshots of the per-IP summary, with the landed
-               batches already merged into it
+    rejects/   alerts the key cannot hold, added by every delivery; equal rows
+               are stored once with their number, so a repeated delivery adds
+               nothing when the table is read
+    summary/   published snapshots of the per-IP summary, with the keys of the
+               alerts already counted in it
 
 Snapshots are published with a pointer switch, so readers never see a
 half-written table (see ``ipwarden.sources.tables``).
@@ -23,7 +23,9 @@ from ipwarden.operators import alerts as ops
 from ipwarden.schemas import ALERT_SCHEMA, SUMMARY_SCHEMA
 from ipwarden.sources.tables import current_snapshot, path_exists, publish_snapshot, read_snapshot
 
-BATCH_KEY = ["query_name", "run_id", "batch_id"]
+REJECT_SCHEMA = ("query_name string, run_id string, batch_id bigint, ip_source string, "
+                 "last_seen timestamp, threat_score int, attack_type string, reason string")
+COUNTED_SCHEMA = "ip_source string, last_seen timestamp"
 
 
 class AlertStore:
@@ -50,19 +52,25 @@ class AlertStore:
         return read_snapshot(self.spark, self.alerts_dir, ALERT_SCHEMA)
 
     def rejects(self) -> DataFrame:
+        """Rejected rows; a row that one delivery held twice appears twice."""
         if not path_exists(self.spark, self.rejects_dir):
-            return self.spark.createDataFrame(
-                [], "query_name string, run_id string, batch_id bigint, ip_source string, "
-                    "last_seen timestamp, threat_score int, attack_type string, reason string")
-        return self.spark.read.parquet(self.rejects_dir)
+            return self.spark.createDataFrame([], REJECT_SCHEMA)
+        stored = self.spark.read.schema(f"{REJECT_SCHEMA}, copies bigint").parquet(self.rejects_dir)
+        columns = [c for c in stored.columns if c != "copies"]
+        return stored.groupBy(*columns).agg(F.max("copies").alias("copies")).select(
+            *columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy")
+        ).drop("copy")
 
     def write_rejects(self, landed: DataFrame) -> None:
-        """Write the batches' unusable rows, replacing earlier copies of the same batches."""
-        rejected = ops.rejected_alerts(landed)
-        (rejected.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*BATCH_KEY)
-         .parquet(self.rejects_dir))
+        """Add the unusable rows of a delivery, which may be a part or a repeat of another."""
+        for name in ("query_name", "run_id", "batch_id"):
+            if name not in landed.columns:
+                landed = landed.withColumn(name, F.lit(None))
+        wanted = self.spark.createDataFrame([], REJECT_SCHEMA).schema
+        rejected = ops.rejected_alerts(landed).select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in wanted])
+        (rejected.groupBy(*rejected.columns).agg(F.count(F.lit(1)).alias("copies"))
+         .write.mode("append").parquet(self.rejects_dir))
 
     def append(self, landed: DataFrame) -> DataFrame:
         """Upsert landed alert rows (with or without batch columns) into the table.
@@ -70,8 +78,7 @@ class AlertStore:
         The new table is the keyed upsert of the current rows and the new
         ones, so appending the same rows again changes nothing.
         """
-        if all(c in landed.columns for c in BATCH_KEY):
-            self.write_rejects(landed)
+        self.write_rejects(landed)
         incoming = landed.select(*ALERT_SCHEMA.fieldNames())
         merged = ops.upsert_alerts(self.alerts().unionByName(incoming))
         publish_snapshot(ops.store_order(merged), self.alerts_dir)
@@ -82,9 +89,17 @@ class AlertStore:
         snap = current_snapshot(self.spark, self.summary_dir)
         if snap is None:
             return (self.spark.createDataFrame([], SUMMARY_SCHEMA),
-                    self.spark.createDataFrame([], "query_name string, run_id string, batch_id bigint"))
+                    self.spark.createDataFrame([], COUNTED_SCHEMA))
         return (self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{snap}/rows"),
-                self.spark.read.parquet(f"{snap}/merged_batches"))
+                self.spark.read.schema(COUNTED_SCHEMA).parquet(f"{snap}/counted"))
+
+    def publish_summary(self, rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+        """Replace the summary and the keys of the alerts counted in it, together."""
+        if counted is None:
+            counted = self.spark.createDataFrame([], COUNTED_SCHEMA)
+        publish_snapshot({"rows": rows.select(*SUMMARY_SCHEMA.fieldNames()), "counted": counted},
+                         self.summary_dir)
+        return self.summary()
 
     def summary(self) -> DataFrame:
         """Current per-IP summary; empty if none was written yet."""
@@ -92,31 +107,25 @@ class AlertStore:
 
     def rebuild_summary(self) -> DataFrame:
         """Replace the summary with the summary of the whole alert table."""
-        summary = ops.ip_summary(self.alerts())
-        batches = self.spark.createDataFrame([], "query_name string, run_id string, batch_id bigint")
-        publish_snapshot({"rows": summary, "merged_batches": batches}, self.summary_dir)
-        return self.summary()
+        return self.publish_summary(ops.ip_summary(self.alerts()), self.alerts().select(*ops.KEY))
 
     def seed_summary(self, summary: DataFrame) -> DataFrame:
         """Start the summary table from an existing per-IP summary."""
-        batches = self.spark.createDataFrame([], "query_name string, run_id string, batch_id bigint")
-        publish_snapshot({"rows": summary.select(*SUMMARY_SCHEMA.fieldNames()),
-                          "merged_batches": batches}, self.summary_dir)
-        return self.summary()
+        return self.publish_summary(summary)
 
     def merge_into_summary(self, landed: DataFrame) -> DataFrame:
-        """Upsert landed alert batches into the summary, one row per IP.
+        """Upsert landed alerts into the summary, one row per IP.
 
-        Batches already merged (recorded with the summary) are skipped, so
-        merging the same batches twice does not double the totals.
+        Only alerts whose key was not counted before are added, so parts of a
+        batch, repeated batches and batches of a restarted run never count twice.
         """
-        current, merged_batches = self._summary_parts()
-        fresh = landed.join(merged_batches, BATCH_KEY, "left_anti")
-        new_summary = ops.ip_summary(ops.upsert_alerts(fresh))
-        updated = ops.merge_summaries(current, new_summary)
-        batches = merged_batches.unionByName(fresh.select(*BATCH_KEY).distinct()).distinct()
-        publish_snapshot({"rows": updated, "merged_batches": batches}, self.summary_dir)
-        return self.summary()
+        current, counted = self._summary_parts()
+        new = ops.upsert_alerts(landed).join(counted, list(ops.KEY), "left_anti").persist()
+        try:
+            return self.publish_summary(ops.merge_summaries(current, ops.ip_summary(new)),
+                                        counted.unionByName(new.select(*ops.KEY)))
+        finally:
+            new.unpersist()
 
 
 def stored_alerts(landed: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ipwarden.operators import arrival, rules
+from ipwarden.operators import arrival, lateness, rules
 from ipwarden.plans.detection import ALL_ALERTS_SQL
 from ipwarden.schemas import EVENT_FIELDS
 from ipwarden.session import new_work_dir
 from ipwarden.sources import csv_logs, messages
 from ipwarden.sources.tables import read_table
+from ipwarden.streaming import runner
 from ipwarden.functions.timeparse import utc_date
 
 MESSAGES = "log_messages"
@@ -135,6 +136,15 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
                                 read_table(spark, data_dir, MESSAGES))
 
 
+def stream_late_rows_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that the recorded runs of the windowed rules dropped as late."""
+    names = (runner.BRUTE_FORCE_QUERY, runner.VOLUME_QUERY)
+    offsets = read_table(spark, data_dir, OFFSETS).where(F.col("query_name").isin(*names))
+    reads = lateness.batch_reads(offsets, decode_messages(spark, data_dir))
+    return lateness.dropped_events(lateness.taken_events(reads, *names)).select(
+        *lateness.BATCH, *messages.POSITION, "window_end", "watermark", *EVENT_FIELDS)
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over the
 # input tables registered as views under their own names.
 
@@ -398,3 +408,35 @@ SELECT h.file_name, h.has_bom, crlf.crlf, h.cols AS columns,
        coalesce(counts.data_rows, 0) AS data_rows, coalesce(counts.short_rows, 0) AS short_rows
 FROM h JOIN crlf USING (file_name) LEFT JOIN counts USING (file_name)
 """
+
+STREAM_LATE_ROWS_DETAIL_SQL = f"""
+WITH o AS (SELECT * FROM stream_offsets WHERE query_name IN ('brute-force-stream', 'volume-stream')),
+top AS (SELECT query_name, run_id, max(batch_id) + 1 AS batch_id FROM o GROUP BY ALL),
+r AS (
+  SELECT query_name, run_id, batch_id, topic, "partition", start_offset, end_offset FROM o
+  UNION ALL
+  SELECT o.query_name, o.run_id, top.batch_id, topic, "partition", max(end_offset), 1000000000000
+  FROM o JOIN top USING (query_name, run_id) GROUP BY ALL),
+t AS (
+  SELECT r.query_name, r.run_id, r.batch_id, d.* EXCLUDE (malformed),
+         CASE r.query_name WHEN 'volume-stream' THEN 10 ELSE 60 END AS step
+  FROM r JOIN ({DECODE_MESSAGES_SQL}) d
+    ON d.topic = r.topic AND d."partition" = r."partition"
+   AND d."offset" >= r.start_offset AND d."offset" < r.end_offset
+  WHERE r.query_name = 'volume-stream' OR d.action = 'blocked'),
+w AS (
+  SELECT b.query_name, b.run_id, b.batch_id,
+         date_trunc('millisecond', max(e."timestamp") - INTERVAL 30 SECOND) AS watermark
+  FROM (SELECT DISTINCT query_name, run_id, batch_id FROM t) b
+  JOIN (SELECT query_name, run_id, batch_id, max("timestamp") AS "timestamp" FROM t GROUP BY ALL) e
+    ON e.query_name = b.query_name AND e.run_id = b.run_id AND e.batch_id <= b.batch_id - 2
+  GROUP BY ALL)
+SELECT * FROM (
+  SELECT query_name, run_id, batch_id, topic, "partition", "offset",
+         "timestamp" - to_microseconds(epoch_us("timestamp") % (step * 1000000))
+           + to_seconds(step) AS window_end, watermark,
+         "timestamp", source_ip, dest_ip, protocol, action, threat_label, bytes_transferred,
+         user_agent, request_path
+  FROM t JOIN w USING (query_name, run_id, batch_id))
+WHERE window_end <= watermark
+"""

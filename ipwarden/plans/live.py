@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipwarden.operators import alerts as alert_ops
+from ipwarden.operators import lateness
 from ipwarden.plans.alert_store import AlertStore, BucketedAlertLog
-from ipwarden.schemas import EVENT_FIELDS, LANDED_ALERT_SCHEMA
+from ipwarden.schemas import EVENT_FIELDS, EVENT_SCHEMA, LANDED_ALERT_SCHEMA
 from ipwarden.session import new_work_dir
 from ipwarden.sources import csv_logs, messages
 from ipwarden.streaming import runner
-from ipwarden.sources.tables import path_exists, publish_snapshot
-from ipwarden.streaming.sinks import checkpoint_run_id
+from ipwarden.streaming.sinks import LandingSink, checkpoint_run_id, read_landing
 from ipwarden.streaming.sources import (
     event_folder_stream,
     event_stream,
@@ -40,9 +40,9 @@ def _run_rules(spark: SparkSession, events: DataFrame, names: list[str], work: s
                            output_mode=output_mode)
         for n in names
     ]
-    runner.await_all(queries)
+    progress = runner.await_all(queries)
     # per query and micro-batch: input rows and rows the watermark dropped as late
-    runner.progress_rows(spark, queries).write.mode("overwrite").parquet(f"{work}/progress")
+    runner.progress_rows(spark, progress).write.mode("overwrite").parquet(f"{work}/progress")
     return runner.read_feed(spark, f"{work}/alert_feed"), queries
 
 
@@ -98,11 +98,22 @@ def stream_brute_force_append(spark: SparkSession, data_dir: str,
 
 
 def late_rows_report(spark: SparkSession, events: DataFrame, work: str) -> DataFrame:
-    """Run the windowed rules on an event stream and report, per rule and
-    micro-batch, the rows the watermark dropped (from the queries' progress)."""
-    names = [runner.BRUTE_FORCE_QUERY, runner.VOLUME_QUERY]
-    _, queries = _run_rules(spark, events, names, work)
-    return runner.progress_rows(spark, queries)
+    """Every event of a stream that a windowed rule drops as late, with the watermark in force.
+
+    The stream's micro-batches are landed with their ids, and each event's
+    window is compared with the watermark that the earlier batches had set.
+    """
+    checkpoint = f"{work}/checkpoints/events"
+    query = (events.writeStream.queryName("late-events-stream")
+             .option("checkpointLocation", checkpoint)
+             .foreachBatch(LandingSink(f"{work}/events", "events", checkpoint_run_id(spark, checkpoint)))
+             .trigger(availableNow=True).start())
+    runner.await_all([query])
+    rules = F.array(F.lit(runner.BRUTE_FORCE_QUERY), F.lit(runner.VOLUME_QUERY))
+    reads = read_landing(spark, f"{work}/events", EVENT_SCHEMA).withColumn("query_name", F.explode(rules))
+    return lateness.dropped_events(
+        lateness.taken_events(reads, runner.BRUTE_FORCE_QUERY, runner.VOLUME_QUERY)
+    ).select("query_name", "batch_id", "window_end", "watermark", *EVENT_FIELDS)
 
 
 def _decoded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,51 +192,34 @@ def stream_decode_messages(spark: SparkSession, data_dir: str, work_dir: str | N
         *messages.POSITION, *EVENT_FIELDS, "malformed")
 
 
-class FirstCopyLanding:
-    """``foreachBatch`` writer that keeps only the first copy of re-sent messages.
+class DigestLanding:
+    """``foreachBatch`` writer: decoded messages with a digest that all copies of one share.
 
-    Within a batch the copy with the smallest (partition, offset) of each
-    (topic, key, value) group wins; groups already landed by earlier batches
-    (recorded in a table of seen digests) are dropped.  NULL and empty values
-    are never copies.  Each batch writes its rows and its digests to its own
-    folders, so a replayed batch replaces its output.
+    NULL and empty values are never copies and get no digest.  Each batch
+    writes its own folder, so a replayed batch replaces its rows.
     """
 
     def __init__(self, root: str, run_id: str):
         self.root = root
         self.run_id = run_id
 
-    def _seen(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        path = f"{self.root}/seen/run_id={self.run_id}"
-        if not path_exists(spark, path):
-            return spark.createDataFrame([], "digest binary, seen_batch long")
-        seen = spark.read.parquet(path)
-        return seen.where(F.col("batch_id") < batch_id).select(
-            "digest", F.col("batch_id").alias("seen_batch"))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        digest = F.unhex(F.sha2(F.concat_ws(
-            "\u0000", F.col("topic"), F.coalesce(F.hex("key"), F.lit("<null>")),
-            F.hex("value")), 256))
-        with_value = batch.where(F.col("value").isNotNull() & (F.length("value") > 0))
-        firsts = (
-            with_value.withColumn("digest", digest)
-            .groupBy("digest")
-            .agg(F.min(F.struct("partition", "offset")).alias("first"))
-            .join(self._seen(spark, batch_id), "digest", "left_anti")
-        ).persist()
-        try:
-            folder = f"run_id={self.run_id}/batch_id={batch_id}"
-            firsts.select("digest").write.mode("overwrite").parquet(f"{self.root}/seen/{folder}")
-            keep = firsts.select(F.col("first.partition").alias("partition"),
-                                 F.col("first.offset").alias("offset"))
-            kept = with_value.join(keep, ["partition", "offset"], "left_semi").unionByName(
-                batch.where(F.col("value").isNull() | (F.length("value") == 0)))
-            messages.decode_messages(kept).write.mode("overwrite").parquet(
-                f"{self.root}/events/{folder}")
-        finally:
-            firsts.unpersist()
+        digest = F.when(F.length("value") > 0, F.sha2(F.concat_ws(
+            "\u0000", F.col("topic"), F.coalesce(F.hex("key"), F.lit("<null>")), F.hex("value")), 256))
+        messages.decode_messages(
+            batch.withColumn("digest", digest), keep=(*messages.POSITION, "digest")
+        ).write.mode("overwrite").parquet(f"{self.root}/events/run_id={self.run_id}/batch_id={batch_id}")
+
+
+def first_copies(landed: DataFrame) -> DataFrame:
+    """Landed messages without re-sent copies.
+
+    The copy with the smallest (partition, offset) stays, whichever batch brought it.
+    """
+    copies = landed.where(F.col("digest").isNotNull())
+    first = copies.groupBy("digest").agg(F.min(F.struct("partition", "offset")).alias("first"))
+    kept = copies.join(first.select("digest", "first.*"), ["digest", "partition", "offset"], "left_semi")
+    return kept.unionByName(landed.where(F.col("digest").isNull()))
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -234,10 +228,10 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str, work_dir: str | No
     checkpoint = f"{work}/checkpoints/dedup"
     q = (message_file_stream(spark, data_dir).writeStream.queryName("dedup-stream")
          .option("checkpointLocation", checkpoint)
-         .foreachBatch(FirstCopyLanding(work, checkpoint_run_id(spark, checkpoint)))
+         .foreachBatch(DigestLanding(work, checkpoint_run_id(spark, checkpoint)))
          .trigger(availableNow=True).start())
     runner.await_all([q])
-    return spark.read.parquet(f"{work}/events").select(
+    return first_copies(spark.read.parquet(f"{work}/events")).select(
         *messages.POSITION, *EVENT_FIELDS, "malformed")
 
 
@@ -306,7 +300,6 @@ class SummaryRefresh:
         self.run_id = run_id
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
             self.store.write_rejects(batch)
@@ -314,9 +307,7 @@ class SummaryRefresh:
             touched = alert_ops.accepted_alerts(batch).select("ip_source").distinct()
             fresh = alert_ops.ip_summary(self.log.rows_for(touched))
             kept = self.store.summary().join(touched, "ip_source", "left_anti")
-            empty = spark.createDataFrame([], "query_name string, run_id string, batch_id bigint")
-            publish_snapshot({"rows": kept.unionByName(fresh), "merged_batches": empty},
-                             self.store.summary_dir)
+            self.store.publish_summary(kept.unionByName(fresh))
         finally:
             batch.unpersist()
 

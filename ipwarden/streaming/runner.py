@@ -85,20 +85,25 @@ def start_query(df: DataFrame, name: str, checkpoint: str, landing_root: str,
     return writer.start()
 
 
-def await_all(queries: list[StreamingQuery], poll_seconds: int = 2) -> None:
+def await_all(queries: list[StreamingQuery], poll_seconds: int = 2) -> dict:
     """Block until every query has stopped; stop the rest and raise on the first failure.
 
+    Returns the progress of each micro-batch by (query name, batch id).  A query
+    itself only remembers its latest batches, so they are noted while waiting.
+
     Waits on these queries only: the session-wide ``awaitAnyTermination``
     would also re-raise the failure of an unrelated earlier query.
     """
+    progress: dict = {}
     try:
         while True:
             failed = [q for q in queries if q.exception() is not None]
             if failed:
                 raise failed[0].exception()
             active = [q for q in queries if q.isActive]
+            progress.update({(q.name, int(p["batchId"])): p for q in queries for p in q.recentProgress})
             if not active:
-                return
+                return progress
             active[0].awaitTermination(poll_seconds)
     except BaseException:
         for q in queries:
@@ -123,15 +128,17 @@ def last_emissions(landed: DataFrame) -> DataFrame:
     return latest.unionByName(rows.drop("batch_id"))
 
 
-def progress_rows(spark: SparkSession, queries: list[StreamingQuery]) -> DataFrame:
-    """Per query and micro-batch: input rows, rows dropped by the watermark, watermark."""
+def progress_rows(spark: SparkSession, progress: dict) -> DataFrame:
+    """Per query and micro-batch: input rows, partial window counts dropped as late, watermark.
+
+    ``progress`` is what ``await_all`` returned.
+    """
     out = []
-    for q in queries:
-        for p in q.recentProgress:
-            dropped = sum(int(op.get("numRowsDroppedByWatermark", 0) or 0)
-                          for op in (p.get("stateOperators") or []))
-            out.append((q.name, int(p["batchId"]), int(p.get("numInputRows", 0) or 0), dropped,
-                        (p.get("eventTime") or {}).get("watermark")))
+    for (name, batch_id), p in progress.items():
+        dropped = sum(int(op.get("numRowsDroppedByWatermark", 0) or 0)
+                      for op in (p.get("stateOperators") or []))
+        out.append((name, batch_id, int(p.get("numInputRows", 0) or 0), dropped,
+                    (p.get("eventTime") or {}).get("watermark")))
     return spark.createDataFrame(
         out, "query_name string, batch_id bigint, input_rows bigint, "
              "rows_dropped_by_watermark bigint, watermark string")

@@ -98,3 +98,28 @@ def test_parallel_rank_equals_a_single_window(spark, small_dir):
     direct = stored.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("last_seen").desc())).cast("int"))
     assert ours.exceptAll(direct).count() == 0 and direct.exceptAll(ours).count() == 0
+
+
+def test_parts_and_repeats_equal_one_delivery(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    # made-up alerts of one batch, two of them without a usable key
+    rows = [("q", "run", 0, "10.0.0.1", t0, 80, "brute-force"),
+            ("q", "run", 0, None, t0, 95, "attack-signature"),
+            ("q", "run", 0, "10.0.0.2", t0, 70, "data-exfiltration"),
+            ("q", "run", 0, "", t0, 95, "attack-signature")]
+    schema = ("query_name string, run_id string, batch_id bigint, ip_source string, "
+              "last_seen timestamp, threat_score int, attack_type string")
+    whole = spark.createDataFrame(rows, schema)
+    parts = [spark.createDataFrame(rows[:2], schema), spark.createDataFrame(rows[2:], schema)]
+    again = whole.where("ip_source <> ''").withColumn("run_id", F.lit("restarted"))
+
+    def result(deliveries):
+        store = AlertStore(spark, tempfile.mkdtemp(prefix="store-"))
+        for rows in deliveries:
+            store.append(rows)
+            store.merge_into_summary(rows)
+        return [sorted(map(str, x.collect())) for x in (store.alerts(), store.rejects(), store.summary())]
+
+    once = result([whole])
+    assert result([*parts, whole, parts[1], again]) == once
+    assert [len(x) for x in once] == [2, 2, 2]

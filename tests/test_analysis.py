@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import re
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -65,13 +67,12 @@ def test_heavy_hitters_bounds(spark, small_dir):
             assert (r.d, r.source_ip) not in got
 
 
-def test_percent_decoding():
-    assert catalog.percent_decode_text("/q?x=UNION%20SELECT") == "/q?x=UNION SELECT"
-    assert catalog.percent_decode_text("caf%C3%A9+x") == "café+x"
-    assert catalog.percent_decode_text("%C3") == "%C3"
-    assert catalog.percent_decode_text("%3cscript%3E") == "<script>"
-    assert catalog.percent_decode_text("%ZZ%41") == "%ZZA"
-    assert catalog.percent_decode_text(None) is None
+def test_percent_encoded_signatures():
+    def found(path):
+        return any(re.search(catalog.percent_encoded(s), path) for s in ATTACK_STRINGS)
+    # made-up request paths
+    assert found("/q?x=UNION%20SELECT") and found("%3cscript%3E") and found("%C3%73qlmap")
+    assert not found("/q?x=UNION%2520SELECT") and not found("%3cscript%3") and not found("SQLMAP")
 
 
 def test_near_misses_match_python(spark, small_dir):
@@ -86,7 +87,7 @@ def test_near_misses_match_python(spark, small_dir):
         if any(s.translate(fold) in t.translate(fold) for s in ATTACK_STRINGS for t in texts):
             want[("case", r["source_ip"])] = want.get(("case", r["source_ip"]), 0) + 1
         if path is not None and "%" in path:
-            decoded = catalog.percent_decode_text(path)
+            decoded = unquote(path, errors="replace")
             if any(s in decoded for s in ATTACK_STRINGS):
                 want[("encoded", r["source_ip"])] = want.get(("encoded", r["source_ip"]), 0) + 1
     assert got == want and want

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ipwarden.operators import rules
 from ipwarden.plans import ingest, live
-from ipwarden.schemas import EVENT_SCHEMA
+from ipwarden.schemas import EVENT_SCHEMA, MESSAGE_SCHEMA
 from ipwarden.streaming import runner
 from ipwarden.streaming.sources import event_folder_stream
 
@@ -36,14 +36,14 @@ def _counts_per_batch(spark, folder, work, mode):
                           .withColumn("attack_type", F.lit("count"))
                           .withColumnRenamed("source_ip", "ip_source"), "blocked_count")
     q = runner.start_query(feed, "counts", f"{work}/cp", f"{work}/feed", output_mode=mode)
-    runner.await_all([q])
+    progress = runner.await_all([q])
     landed = runner.read_feed(spark, f"{work}/feed").collect()
     out = {}
     for r in landed:
         start = int((r.window_start - T0).total_seconds())
         out.setdefault(r.batch_id, []).append((start, r.metric))
     dropped = sum(row.rows_dropped_by_watermark
-                  for row in runner.progress_rows(spark, [q]).collect())
+                  for row in runner.progress_rows(spark, progress).collect())
     return {k: sorted(v) for k, v in out.items()}, dropped
 
 
@@ -144,3 +144,27 @@ def test_brute_force_watermark_follows_blocked_rows(spark):
     # has not closed the window yet; update mode reports it at once
     assert live.stream_brute_force_append(spark, folder).count() == 0
     assert live.stream_brute_force(spark, folder).count() == 1
+
+
+def test_first_copy_stays_whichever_batch_brings_it(spark):
+    folder, work = tempfile.mkdtemp(prefix="messages-"), tempfile.mkdtemp(prefix="dedup-")
+    value = bytearray(b'{"source_ip": "10.0.0.1"}')
+    # made-up messages: two topics at equal positions, and a smaller copy in the second batch
+    batches = [[("a", 1, 5), ("a", 1, 6), ("b", 1, 6), ("b", 1, 5)], [("a", 0, 9), ("b", 1, 7)]]
+    for i, positions in enumerate(batches):
+        rows = [(bytearray(b"k"), value, t, p, o, T0, 0) for t, p, o in positions]
+        path = f"{folder}/log_messages.parquet-{i}"
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(path)
+        landing = live.DigestLanding(work, "run")
+        landing(spark.read.parquet(path), i)
+    kept = live.first_copies(spark.read.parquet(f"{work}/events"))
+    assert sorted((r.topic, r.partition, r.offset) for r in kept.collect()) == [("a", 0, 9), ("b", 1, 5)]
+
+
+def test_every_late_event_is_listed(spark):
+    folder = tempfile.mkdtemp(prefix="late-")
+    _write_batches(spark, folder, [[0], [600], [900], [5] * 7])
+    rows = live.late_rows_report(spark, event_folder_stream(spark, folder, max_files_per_trigger=1),
+                                 tempfile.mkdtemp(prefix="late-out-")).collect()
+    assert sorted((r.query_name, r.batch_id) for r in rows) == (
+        [(runner.BRUTE_FORCE_QUERY, 3)] * 7 + [(runner.VOLUME_QUERY, 3)] * 7)
