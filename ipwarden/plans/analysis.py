@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ipwarden.operators import campaigns, catalog, classifier, profiles
+from ipwarden.functions.signatures import ATTACK_STRINGS, REQUEST_PATH_STRINGS
+from ipwarden.operators import campaigns, catalog, classifier, investigation, profiles
+from ipwarden.plans.detection import BRUTE_FORCE_SQL, SIGNATURE_MATCH_SQL, VOLUME_ANOMALY_SQL
 from ipwarden.sources.tables import read_table
 
 EVENTS = "net_events"
@@ -31,6 +33,16 @@ def blocked_ratio_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.blocked_ratio_per_ip(_events(spark, data_dir))
 
 
+def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log rows behind every alert of the three rules."""
+    return investigation.alert_evidence(_events(spark, data_dir))
+
+
+def signature_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words typical of malicious requests that the built-in signatures miss."""
+    return investigation.signature_candidates(_events(spark, data_dir))
+
+
 def label_vs_rule_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor labels against the three rules' verdicts, row by row."""
     return profiles.label_vs_rule_crosstab(_events(spark, data_dir))
@@ -308,3 +320,40 @@ k AS (
   WHERE contains(request_path, '%') AND coalesce({_DECODED_PATH_SQL}, false))
 SELECT kind, source_ip, count(*) AS rows FROM k GROUP BY 1, 2
 """
+
+
+def _found_sql(text: str) -> str:
+    quoted = "'" + text.replace("'", "''") + "'"
+    path = f" OR contains(request_path, {quoted})" if text in REQUEST_PATH_STRINGS else ""
+    return f"CASE WHEN contains(user_agent, {quoted}){path} THEN {quoted} END"
+
+
+ALERT_EVIDENCE_SQL = f"""
+WITH windowed AS (
+  SELECT attack_type, ip_source, window_start, window_end FROM ({BRUTE_FORCE_SQL})
+  UNION ALL
+  SELECT attack_type, ip_source, window_start, window_end FROM ({VOLUME_ANOMALY_SQL}))
+SELECT w.attack_type, w.window_start, CAST(NULL AS VARCHAR[]) AS patterns, e.*
+FROM net_events e JOIN windowed w
+  ON e.source_ip IS NOT DISTINCT FROM w.ip_source
+ AND e."timestamp" >= w.window_start AND e."timestamp" < w.window_end
+WHERE w.attack_type = 'data-exfiltration' OR e.action = 'blocked'
+UNION ALL
+SELECT 'attack-signature', NULL,
+       list_filter([{", ".join(map(_found_sql, sorted(ATTACK_STRINGS)))}], lambda x: x IS NOT NULL), *
+FROM net_events WHERE {SIGNATURE_MATCH_SQL}
+"""
+
+SIGNATURE_CANDIDATES_SQL = f"""
+WITH rows AS (
+  SELECT row_number() OVER () AS id, threat_label = 'malicious' AS bad,
+         translate(concat_ws(' ', user_agent, request_path),
+                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+  FROM net_events WHERE threat_label IS NOT NULL AND NOT coalesce({SIGNATURE_MATCH_SQL}, false)),
+words AS (SELECT DISTINCT id, bad, unnest(regexp_extract_all(text, '[a-z0-9]+')) AS word FROM rows),
+counts AS (SELECT word, count(*) FILTER (bad) AS malicious_rows, count(*) AS all_rows
+           FROM words GROUP BY word)
+SELECT word, malicious_rows, all_rows, malicious_rows / all_rows AS malicious_share,
+       malicious_rows / all_rows / (SELECT count(*) FILTER (bad) / count(*) FROM rows) AS lift
+FROM counts WHERE malicious_rows > 0
+"""

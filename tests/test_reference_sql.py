@@ -52,6 +52,8 @@ CASES = {
     "replay_topic_backfill": (ingest.replay_topic_backfill, ingest.REPLAY_TOPIC_BACKFILL_SQL),
     "stream_decode_messages": (live.stream_decode_messages, ingest.DECODE_MESSAGES_SQL),
     "stream_dedup_messages": (live.stream_dedup_messages, ingest.STREAM_DEDUP_MESSAGES_SQL),
+    "alert_evidence": (analysis.alert_evidence, analysis.ALERT_EVIDENCE_SQL),
+    "signature_candidates": (analysis.signature_candidates, analysis.SIGNATURE_CANDIDATES_SQL),
     "stream_late_rows_detail": (ingest.stream_late_rows_detail,
                                 ingest.STREAM_LATE_ROWS_DETAIL_SQL),
     "detect_threats_stream": (live.detect_threats_stream, ingest.REPLAY_TOPIC_BACKFILL_SQL),
