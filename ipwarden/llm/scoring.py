@@ -1,9 +1,8 @@
 """Log probabilities of texts under a language model learned from the corpus.
 
 The model mixes two views of each word.  A causal self-attention model reads
-the subword ids before it and predicts the classes of its own subwords; how
-often an id occurs within its class comes from the whole corpus.  The other view
-is the word's share of all training tokens.  Frequent words, classes and
+the subword ids before it and predicts the ids of its own subwords.  The
+other view is the word's share of all training tokens.  Frequent words and
 attention weights are of fixed size and go to every task; all other words meet
 their counts in a join.
 
@@ -18,7 +17,6 @@ Repeated rows score alike.  Rows without a document id are training rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -33,8 +31,6 @@ from ipwarden.llm.tables import column, land
 
 FREQUENT_WORDS = 200_000
 SAMPLE_DOCS, SAMPLE_WINDOWS = 4096, 16
-#: Ids with a class of their own; the others share classes by kind and frequency.
-OWN_CLASSES, BANDS = 111, 8
 #: Share of the word counts in the mix.
 COUNT_SHARE = 0.6
 BATCH_BYTES = 16 << 20
@@ -97,32 +93,6 @@ def count_subwords(words: DataFrame, tokenizer_json: str) -> np.ndarray:
     return counts
 
 
-@dataclass(frozen=True)
-class Classes:
-    """``of`` gives each id's class, ``share`` the log probability of the id within it."""
-
-    of: np.ndarray
-    share: np.ndarray
-    n: int
-
-    @staticmethod
-    def from_counts(counts: np.ndarray, spaced: np.ndarray, end_id: int) -> Classes:
-        """Frequent ids stand alone; others group by whether they start a word, in bands
-        of frequency.  The last class holds only the end of a text."""
-        order = np.argsort(-counts, kind="stable")
-        order = order[order != end_id]
-        of = np.empty(len(counts), np.int64)
-        of[order[:OWN_CLASSES]] = np.arange(min(OWN_CLASSES, len(order)))
-        rest = order[OWN_CLASSES:]
-        mass = np.cumsum(counts[rest] + 0.5)
-        band = np.minimum(BANDS - 1, (mass / mass[-1] * BANDS).astype(np.int64)) if len(rest) else mass
-        of[rest] = OWN_CLASSES + 2 * band + spaced[rest]
-        n = OWN_CLASSES + 2 * BANDS + 1
-        of[end_id] = n - 1
-        smooth = counts + 0.5
-        return Classes(of, np.log(smooth / np.bincount(of, smooth, n)[of]), n)
-
-
 def _subwords(words: pa.LargeStringArray, tokenizer_json: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the words of all texts in one array, and where each word's ids begin and end."""
     coded = words.dictionary_encode()
@@ -132,8 +102,8 @@ def _subwords(words: pa.LargeStringArray, tokenizer_json: str) -> tuple[np.ndarr
     return gather(ids, begins[index], lengths), np.append(0, np.cumsum(lengths))
 
 
-def sample_windows(docs: DataFrame, n_docs: int, classes: Classes, tokenizer_json: str) -> np.ndarray:
-    """Windows of classes from a bounded sample of documents, to fit the attention weights."""
+def sample_windows(docs: DataFrame, n_docs: int, end_id: int, tokenizer_json: str) -> np.ndarray:
+    """Windows of subword ids from a bounded sample of documents, to fit the attention weights."""
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng(0)
         for _, texts in text_batches(batches, BATCH_BYTES):
@@ -141,16 +111,16 @@ def sample_windows(docs: DataFrame, n_docs: int, classes: Classes, tokenizer_jso
             ids, begins = _subwords(words, tokenizer_json)
             found = []
             for a, b in zip(begins[first[:-1]], begins[first[1:]], strict=True):
-                text = np.concatenate([[classes.n - 1], classes.of[ids[a:b]], np.full(WINDOW, classes.n - 1)])
+                text = np.concatenate([[end_id], ids[a:b], np.full(WINDOW, end_id)])
                 last = max(1, len(text) - 2 * WINDOW)
                 starts = np.append(0, rng.integers(0, last, min(SAMPLE_WINDOWS, 1 + last // WINDOW) - 1))
-                found += [text[s:s + WINDOW + 1].astype("<i2").tobytes() for s in starts]
+                found += [text[s:s + WINDOW + 1].astype("<i4").tobytes() for s in starts]
             yield pa.record_batch([pa.array(found, pa.binary())], ["window"])
 
     share = max(1, -(-n_docs // SAMPLE_DOCS))
     chosen = docs.where(F.pmod(F.xxhash64("key"), F.lit(share)) == 0).select("text")
     rows = chosen.mapInArrow(sampled, "window binary").collect()
-    return np.frombuffer(b"".join(bytes(r["window"]) for r in rows), "<i2").reshape(-1, WINDOW + 1).astype(np.int64)
+    return np.frombuffer(b"".join(bytes(r["window"]) for r in rows), "<i4").reshape(-1, WINDOW + 1).astype(np.int64)
 
 
 def score(docs: DataFrame, held_out: Column, tokenizer_json: str, key: str = "doc_id",
@@ -169,20 +139,19 @@ def score(docs: DataFrame, held_out: Column, tokenizer_json: str, key: str = "do
     often = frequent_words(counts)
     tokenizer = tokenizer_of(tokenizer_json)
     end_id = int(tokenizer.encode(" " + END)[0])
-    classes = Classes.from_counts(count_subwords(counts, tokenizer_json), tokenizer.starts_word, end_id)
-    model = Attention(classes.n)
+    model = Attention(tokenizer.size, counts=count_subwords(counts, tokenizer_json), end=end_id)
     n_docs = int(often.loc[often["word"] == " " + END, "n"].sum())
-    model.fit(sample_windows(train, n_docs, classes, tokenizer_json))
+    model.fit(sample_windows(train, n_docs, end_id, tokenizer_json))
     shared = docs.sparkSession.sparkContext.broadcast(
-        (often["word"].tolist(), often["n"].to_numpy(), classes, model))
+        (often["word"].tolist(), often["n"].to_numpy(), model))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, n, classes, model = shared.value
+        frequent, n, model = shared.value
         frequent = pa.array(frequent, pa.large_string())
         for batch, texts in text_batches(batches, BATCH_BYTES):
             words, first = words_of(texts)
             ids, begins = _subwords(words, tokenizer_json)
-            by_id = model.score(classes.of[ids], begins[first]) + classes.share[ids]
+            by_id = model.score(ids, begins[first])
             upto = np.append(0, np.cumsum(by_id, dtype=np.float64))
             from_subwords = upto[begins[1:]] - upto[begins[:-1]]
             place = pc.index_in(words, value_set=frequent).fill_null(-1).to_numpy(zero_copy_only=False)

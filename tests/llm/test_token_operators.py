@@ -67,6 +67,18 @@ def test_attention_gradients():
     assert after < before * 0.8
 
 
+def test_context_tells_rare_ids_apart():
+    # made-up texts: each of 200 equally rare ids is followed by one of its own; 400 is the end
+    first = np.random.default_rng(0).integers(0, 200, (4000, attention.WINDOW // 2))
+    texts = np.stack([first, 200 + first], axis=2).reshape(len(first), -1)
+    model = attention.Attention(401, counts=np.bincount(texts.ravel(), minlength=401))
+    model.fit(np.column_stack([np.full(3900, 400), texts[:3900]]))
+    new = texts[3900:]
+    scores = model.score(new.ravel(), np.arange(0, new.size + 1, attention.WINDOW)).reshape(new.shape)
+    # counts alone give each of them 1 in 200
+    assert scores[:, 1::2].mean() > math.log(0.2)
+
+
 def test_every_token_is_scored_once_in_context():
     model = attention.Attention(9)
     classes, ends = np.random.default_rng(0).integers(0, 8, 200), np.array([0, 0, 90, 91, 200])
