@@ -6,9 +6,9 @@ other view is the word's share of all training tokens.  Frequent words and
 attention weights are of fixed size and go to every task; all other words meet
 their counts in a join.
 
-The attention weights are fitted on about ``SAMPLE_DOCS`` training documents
-with ``SAMPLE_WINDOWS`` windows of each.  All counts cover every training
-document, and all texts are scored whole.
+The attention weights learn from every subword of every training document.
+Tasks train side by side on their share of the windows, and after each of
+``ROUNDS`` rounds their weights are averaged.  All texts are scored whole.
 
 Defined results for odd rows: a null or empty text is its end token alone.
 Repeated rows score alike.  Rows without a document id are training rows.
@@ -16,12 +16,14 @@ Repeated rows score alike.  Rows without a document id are training rows.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,11 @@ from ipwarden.llm.bpe import cut, gather, text_batches, text_buffer, tokenizer_o
 from ipwarden.llm.tables import column, land
 
 FREQUENT_WORDS = 200_000
-SAMPLE_DOCS, SAMPLE_WINDOWS = 4096, 16
+#: Windows in a training step; a small corpus is repeated until ``LEAST_STEPS`` are made.
+STEP_WINDOWS, LEAST_STEPS = 128, 600
+ROUNDS, RATE = 5, 0.01
+#: Rows of a weight matrix that are averaged together.
+PART_ROWS = 4096
 #: Share of the word counts in the mix.
 COUNT_SHARE = 0.6
 BATCH_BYTES = 16 << 20
@@ -102,25 +108,80 @@ def _subwords(words: pa.LargeStringArray, tokenizer_json: str) -> tuple[np.ndarr
     return gather(ids, begins[index], lengths), np.append(0, np.cumsum(lengths))
 
 
-def sample_windows(docs: DataFrame, n_docs: int, end_id: int, tokenizer_json: str) -> np.ndarray:
-    """Windows of subword ids from a bounded sample of documents, to fit the attention weights."""
-    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def training_steps(docs: DataFrame, end_id: int, tokenizer_json: str) -> DataFrame:
+    """(round, windows): all subwords of all texts, in windows dealt out to training steps.
+
+    A window is ``WINDOW + 1`` ids, of which all but the first are learned.  The last
+    window of a text reaches back to be full; a text shorter than that is filled with end ids.
+    """
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng(0)
         for _, texts in text_batches(batches, BATCH_BYTES):
             words, first = words_of(texts)
             ids, begins = _subwords(words, tokenizer_json)
+            ends = begins[first]
+            sizes = np.diff(ends)
+            starts = ends[:-1] + np.arange(len(sizes))
+            ids = np.insert(ids, ends[:-1], end_id)
+            n = -(-sizes // WINDOW)
+            text = np.repeat(np.arange(len(n)), n)
+            number = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
+            begin = starts[text] + np.minimum(number * WINDOW, np.maximum(sizes[text] - WINDOW, 0))
+            order = rng.permutation(len(begin))
             found = []
-            for a, b in zip(begins[first[:-1]], begins[first[1:]], strict=True):
-                text = np.concatenate([[end_id], ids[a:b], np.full(WINDOW, end_id)])
-                last = max(1, len(text) - 2 * WINDOW)
-                starts = np.append(0, rng.integers(0, last, min(SAMPLE_WINDOWS, 1 + last // WINDOW) - 1))
-                found += [text[s:s + WINDOW + 1].astype("<i4").tobytes() for s in starts]
-            yield pa.record_batch([pa.array(found, pa.binary())], ["window"])
-
-    share = max(1, -(-n_docs // SAMPLE_DOCS))
-    chosen = docs.where(F.pmod(F.xxhash64("key"), F.lit(share)) == 0).select("text")
-    rows = chosen.mapInArrow(sampled, "window binary").collect()
-    return np.frombuffer(b"".join(bytes(r["window"]) for r in rows), "<i4").reshape(-1, WINDOW + 1).astype(np.int64)
+            for lo in range(0, len(order), STEP_WINDOWS):
+                some = order[lo:lo + STEP_WINDOWS]
+                at = begin[some, None] + np.arange(WINDOW + 1)
+                inside = at <= (starts + sizes)[text[some], None]
+                found.append(np.where(inside, ids[np.minimum(at, len(ids) - 1)], end_id).astype("<i4").tobytes())
+            yield pa.record_batch([pa.array(rng.integers(0, ROUNDS, len(found))), pa.array(found, pa.binary())],
+                                  ["round", "windows"])
+
+    return docs.select("text").mapInArrow(dealt, "round long, windows binary")
+
+
+def train(model: Attention, steps: DataFrame) -> None:
+    """Fit the model's weights to all windows of ``training_steps``."""
+    context = steps.sparkSession.sparkContext
+    n_steps = steps.count()
+    workers = max(1, min(context.defaultParallelism, n_steps // LEAST_STEPS))
+    rounds = ROUNDS if workers > 1 else 1
+    repeats = -(-LEAST_STEPS // max(1, n_steps))
+    per_round = max(1, n_steps * repeats / workers / rounds)
+    for number in range(rounds):
+        shared = context.broadcast(model)
+
+        def fitted(batches: Iterator[pa.RecordBatch], number: int = number,
+                   shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
+            own = copy.deepcopy(shared.value)
+            windows = (np.frombuffer(x.as_buffer(), "<i4").reshape(-1, WINDOW + 1).astype(np.int64)
+                       for batch in batches for x in batch.column(0))
+            if repeats > 1:
+                windows = [*windows] * repeats
+            done = lambda step: min(0.99, (number + step / per_round) / rounds)
+            _, changed = own.learn(windows, lambda step: RATE * (1 - done(step)))
+            for name, values in own.p.items():
+                for lo in range(0, len(values), PART_ROWS):
+                    weight = changed[name][lo:lo + PART_ROWS]
+                    if weight.any():
+                        weighted = values[lo:lo + PART_ROWS].reshape(len(weight), -1) * weight[:, None]
+                        yield pa.record_batch([pa.array([name]), pa.array([lo]), pa.array([
+                            np.column_stack([weighted, weight]).astype("<f4").tobytes()])], ["name", "begin", "rows"])
+
+        def summed(parts: pd.DataFrame) -> pd.DataFrame:
+            total = sum(np.frombuffer(x, "<f4").astype(np.float64) for x in parts["rows"])
+            return parts.head(1).assign(rows=[total.astype("<f4").tobytes()])
+
+        kind = "name string, begin long, rows binary"
+        mine = steps.where(F.col("round") == number) if rounds > 1 else steps
+        parts = mine.select("windows").coalesce(workers).mapInArrow(fitted, kind)
+        for part in parts.groupBy("name", "begin").applyInPandas(summed, kind).collect():
+            values = model.p[part["name"]][part["begin"]:part["begin"] + PART_ROWS]
+            rows = np.frombuffer(part["rows"], "<f4").reshape(len(values), -1)
+            # a row weighs as many steps as changed it; one that no task changed stays
+            new = rows[:, -1] > 0
+            values[new] = (rows[new, :-1] / rows[new, -1:]).reshape(values[new].shape)
+        shared.destroy()
 
 
 def score(docs: DataFrame, held_out: Column, tokenizer_json: str, key: str = "doc_id",
@@ -132,16 +193,15 @@ def score(docs: DataFrame, held_out: Column, tokenizer_json: str, key: str = "do
     """
     rows = docs.select(column(key).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        column(text).cast("string").alias("text"))
-    train = rows.where(~F.col("held_out"))
-    counts = land(count_words(train), "word-counts")
+    learned = rows.where(~F.col("held_out"))
+    counts = land(count_words(learned), "word-counts")
     n_train, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total = n_train + 0.5 * (n_distinct + 1)
     often = frequent_words(counts)
     tokenizer = tokenizer_of(tokenizer_json)
     end_id = int(tokenizer.encode(" " + END)[0])
     model = Attention(tokenizer.size, counts=count_subwords(counts, tokenizer_json), end=end_id)
-    n_docs = int(often.loc[often["word"] == " " + END, "n"].sum())
-    model.fit(sample_windows(train, n_docs, end_id, tokenizer_json))
+    train(model, land(training_steps(learned, end_id, tokenizer_json), "training-steps"))
     shared = docs.sparkSession.sparkContext.broadcast(
         (often["word"].tolist(), often["n"].to_numpy(), model))
 

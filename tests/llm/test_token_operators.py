@@ -88,6 +88,28 @@ def test_every_token_is_scored_once_in_context():
     assert np.allclose(scores[91:], model.score(classes[91:], np.array([0, 109])), atol=1e-4)
 
 
+def test_training_covers_every_document(odd_docs, tokenizer_json, monkeypatch):
+    library = tokenizers.Tokenizer.from_str(tokenizer_json)
+    end = library.encode(" \n").ids[0]
+    steps = scoring.training_steps(odd_docs, end, tokenizer_json).cache()
+    learned = Counter()
+    for r in steps.collect():
+        learned.update(np.frombuffer(r.windows, "<i4").reshape(-1, attention.WINDOW + 1)[:, 1:].ravel().tolist())
+    texts = [" ".join(["", *re.sub("[A-Z]", lambda m: m.group().lower(), d.text or "").split()]) for d in odd_docs.collect()
+             if not re.search("[^ -~\n\t]", d.text or "")]
+    wanted = Counter(i for t in texts for i in library.encode(t, add_special_tokens=False).ids)
+    assert all(learned[i] >= n for i, n in wanted.items())
+    # several tasks learn side by side
+    monkeypatch.setattr(scoring, "LEAST_STEPS", 1)
+    counts = np.bincount([*learned.elements()], minlength=library.get_vocab_size())
+    model = attention.Attention(len(counts), counts=counts, end=end)
+    rows = np.concatenate([np.frombuffer(r.windows, "<i4").reshape(-1, attention.WINDOW + 1) for r in steps.collect()])
+    loss = lambda: model._gradients(rows[:, :-1], rows[:, 1:])[0]
+    before = loss()
+    scoring.train(model, steps)
+    assert loss() < before
+
+
 def test_scores_against_word_counts(odd_docs, tokenizer_json):
     held_out = F.col("doc_id") % 5 == 1
     docs = odd_docs.collect()
