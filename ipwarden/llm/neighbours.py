@@ -6,7 +6,9 @@ estimated chance to hold a neighbour, until the chances add up to what the
 wanted recall asks of a table; all candidates are then ranked by their exact
 inner product.  One more coordinate makes all vectors equally long, so that the
 largest inner product is the smallest distance.  The distance that neighbours
-are expected at is measured by comparing ``PILOTS`` queries with all vectors.
+are first expected at is measured by comparing ``PILOTS`` queries with all vectors.
+A query whose ``k``-th result lies farther searches again with that distance, and
+one with fewer than ``k`` results is compared with all vectors.
 
 Work is dealt out by bucket: each task holds about ``SLOT_ROWS`` hashed vectors,
 large buckets are divided among tasks, and a query is sent once to each task
@@ -201,9 +203,10 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
     def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = hashing.places(matrix(batch.column(1)), True)
-            for i, query in enumerate(batch.column(0).to_pylist()):
+            for i, (query, expected) in enumerate(zip(
+                    batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)):
                 found = np.concatenate([
-                    hashing.visits(places[t, i], t, distance, chance) for t in range(n_tables)])
+                    hashing.visits(places[t, i], t, expected, chance) for t in range(n_tables)])
                 yield pa.record_batch([pa.array(found), pa.array(np.full(len(found), query))],
                                       ["bucket", "query_id"])
 
@@ -215,11 +218,6 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
     index = index.join(buckets.where("parts > 1"), "bucket", "left").select(
         "bucket", "id", "vector", F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))).cast("int").alias("part")
     ).select(slot, "bucket", "id", "vector")
-    visits = queries.distinct().mapInArrow(visited, "bucket long, query_id long").join(buckets, "bucket").select(
-        "bucket", "query_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    visits = visits.groupBy("query_id", slot).agg(F.collect_set("bucket").alias("buckets")).join(
-        queries.distinct().select(F.col("id").alias("query_id"), F.col("vector").alias("query")), "query_id")
-
     def candidates(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(rows) or not len(asked):
             return pd.DataFrame({"query_id": [], "id": [], "score": []}).astype(
@@ -232,8 +230,32 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
             np.stack(asked["query"].to_numpy()), k)
         return pd.DataFrame({"query_id": asked["query_id"].to_numpy()[at], "id": ids, "score": scores})
 
-    pairs = index.groupBy("slot").cogroup(visits.groupBy("slot")).applyInPandas(
-        candidates, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return pairs.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn(
-        "rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+
+    def ranked(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn(
+            "rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+
+    def search(asked: DataFrame) -> DataFrame:
+        """Results of queries (id, vector, distance); without a distance, they visit all vectors."""
+        some = asked.where("distance IS NOT NULL").mapInArrow(visited, "bucket long, query_id long").join(
+            buckets, "bucket")
+        # the first table's buckets hold every vector once
+        every = asked.where("distance IS NULL").select(F.col("id").alias("query_id")).crossJoin(
+            buckets.where(F.pmod("bucket", F.lit(16)) == 0))
+        visits = some.unionByName(every).select(
+            "bucket", "query_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        visits = visits.groupBy("query_id", slot).agg(F.collect_set("bucket").alias("buckets")).join(
+            asked.select(F.col("id").alias("query_id"), F.col("vector").alias("query")), "query_id")
+        return ranked(index.groupBy("slot").cogroup(visits.groupBy("slot")).applyInPandas(
+            candidates, "query_id long, id long, score double"))
+
+    asked = queries.distinct()
+    found = land(search(asked.withColumn("distance", F.lit(distance))), "ann-found")
+    last = found.groupBy(F.col("query_id").alias("id")).agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("score"))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
+    reached = F.sqrt(F.greatest(F.lit(1e-6), 2 - 2 * F.col("score") / (F.lit(longest or 1.0) * length)))
+    again = land(asked.join(last, "id", "left").select(
+        "id", "vector", F.when(F.col("n") >= k, reached).alias("distance")).where(
+        F.col("distance").isNull() | (F.col("distance") > distance)), "ann-again")
+    return ranked(found.drop("rank").unionByName(search(again).drop("rank")))

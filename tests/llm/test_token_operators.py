@@ -169,6 +169,25 @@ def test_nearest_vectors(spark):
     assert right >= 0.9 * 20 * len(found)
 
 
+@pytest.mark.parametrize("long_one", [False, True])
+def test_lone_vectors_find_their_neighbours(spark, monkeypatch, long_one):
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", 50)
+    rng = np.random.default_rng(3)
+    data = rng.normal(size=(6000, 32))
+    if long_one:
+        data[1] *= 30
+    else:  # four of five vectors lie in tight groups of 40
+        data[1200:] = np.repeat(data[1200:1320], 40, axis=0) + rng.normal(size=(4800, 32)) * 1e-3
+        data /= np.linalg.norm(data, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(vectors, F.col("vec_id") % 20 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.id)
+    assert set(found) == set(range(0, 6000, 20)) and all(len(x) == 20 for x in found.values())
+    right = [len(found[q] & {i for i in np.argsort(-(data @ data[q]))[:21].tolist() if i != q}) for q in range(0, 1200, 20)]
+    assert np.mean(right) >= 0.9 * 20
+
+
 def test_url_verdicts(spark):
     listed = spark.createDataFrame(
         [("org", "/", "allow", 1), ("a.org", "/x", "block", 1), ("a.org", "/x/y", "allow", 1), ("bad.com", "", "block", 0)],
