@@ -10,9 +10,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ipwarden.llm import bpe, language, mixing, neighbours, pii, quality, scoring, simhash, urls
+from ipwarden.llm import (
+    bpe,
+    language,
+    mixing,
+    neighbours,
+    pii,
+    quality,
+    resampling,
+    scoring,
+    simhash,
+    urls,
+    whitening,
+)
 from ipwarden.llm import token_files as token_file
 from ipwarden.llm.tables import land, n_words
+from ipwarden.llm.token_counts import count_tokens
 from ipwarden.session import new_work_dir
 from ipwarden.sources.tables import read_table
 
@@ -129,3 +142,30 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return scoring.score(docs, held_out, tokenizer_json())
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight leading whitened components of every vector, one row each."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    fitted = whitening.fit(vectors, "embedding", most=8)
+    rows = land(whitening.apply(vectors, "embedding", fitted), "whitened")
+    error = whitening.identity_error(rows, len(fitted.variances))
+    explained = F.array(*[F.lit(float(x)) for x in fitted.explained]).cast("array<double>")
+    return rows.select(
+        "vec_id", F.lit(fitted.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than 2048 tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    tokenizer = tokenizer_json(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    return count_tokens(docs, tokenizer, limit=2048)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, by likeness to the benchmark's texts."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return resampling.resample(docs, read_table(spark, data_dir, "benchmark"), percent=25)
