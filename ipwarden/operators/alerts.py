@@ -71,6 +71,19 @@ def upsert_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
+def claim_keys(claims: DataFrame) -> DataFrame:
+    """``claims`` with ``stored``: whether the row holds the alert table's key.
+
+    Claims are alerts with the ``query_name`` and ``window_start`` of the live
+    window that raised them.  A later result of a window can replace or withdraw
+    its claim, so claims that lose their key stay on hand while others are dropped.
+    """
+    best = Window.partitionBy(*KEY).orderBy(
+        F.desc("threat_score"), "attack_type", "window_start", "query_name")
+    return claims.withColumn("stored", F.row_number().over(best) == 1).where(
+        F.col("stored") | F.col("window_start").isNotNull())
+
+
 def store_order(df: DataFrame) -> DataFrame:
     """Rows of one IP together, newest first (range-partitioned global sort,
     so one busy IP spreads over several ordered files)."""

@@ -1,19 +1,16 @@
 """Attack campaigns: source IPs linked by shared attack user agents or paths.
 
-Source IPs with signature hits are nodes; an IP is tied to each attack user
-agent and attack request path it used (the exact text).  Campaigns are the
-connected components of this IP-token graph, found by iterative minimum-label
-propagation: every token takes the smallest label among its IPs, every IP the
-smallest label among its tokens and then the label of its label (pointer
-jumping, so long chains settle in few rounds), until no label changes.  Each
-round is a few joins and partially aggregated group-bys, and the labels are
-checkpointed to the shared checkpoint folder every round so the lineage
-stays short and a lost executor only costs the current round.
+Source IPs with signature hits are nodes.  Each attack user agent and attack
+request path (the exact text) links every IP that used it to the first one that
+did, so a text shared by many IPs gives one link for each of them.  Campaigns are
+the connected components, named by their smallest IP.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ipwarden.functions.signatures import (
@@ -22,51 +19,72 @@ from ipwarden.functions.signatures import (
     contains_any,
     signature_predicate,
 )
-from ipwarden.session import checkpoint_root
+from ipwarden.functions.timeparse import utc_date
+from ipwarden.operators.components import components
+from ipwarden.sources.tables import land
+
 
+def attack_links(events: DataFrame, day: Column | None = None) -> DataFrame:
+    """(day, a, b): IP ``a`` used an attack text of IP ``b`` on that day for the first time.
 
-def attack_edges(events: DataFrame) -> DataFrame:
-    """Distinct (source_ip, token) pairs of signature-matching rows."""
-    matches = events.where(
-        signature_predicate() & F.col("source_ip").isNotNull() & (F.col("source_ip") != ""))
+    An IP is linked to itself where it was the first.  Without ``day``, all happens on one.
+    """
+    matches = events.where(signature_predicate() & (F.col("source_ip") != "")).withColumn(
+        "day", F.lit(0) if day is None else day)
     by_agent = matches.where(contains_any(F.col("user_agent"), USER_AGENT_STRINGS)).select(
-        "source_ip", F.concat(F.lit("u:"), F.col("user_agent")).alias("token"))
+        "day", "source_ip", F.concat(F.lit("u:"), F.col("user_agent")).alias("token"))
     by_path = matches.where(contains_any(F.col("request_path"), REQUEST_PATH_STRINGS)).select(
-        "source_ip", F.concat(F.lit("p:"), F.col("request_path")).alias("token"))
-    return by_agent.unionByName(by_path).distinct()
+        "day", "source_ip", F.concat(F.lit("p:"), F.col("request_path")).alias("token"))
+    uses = by_agent.unionByName(by_path).groupBy("source_ip", "token").agg(F.min("day").alias("day"))
+    first = uses.groupBy("token").agg(F.min(F.struct("day", "source_ip")).alias("first"))
+    return uses.join(first, "token").select(
+        "day", F.col("source_ip").alias("a"), F.col("first.source_ip").alias("b")).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each node of a bipartite (node, token) edge list with the smallest
-    node of its component."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("source_ip").distinct().withColumn("label", F.col("source_ip"))
-    labels = labels.checkpoint()
-    while True:
-        token_label = edges.join(labels, "source_ip").groupBy("token").agg(
-            F.min("label").alias("t_label"))
-        proposed = edges.join(token_label, "token").groupBy("source_ip").agg(
-            F.min("t_label").alias("proposed"))
-        stepped = labels.join(proposed, "source_ip", "left").select(
-            "source_ip", F.col("label").alias("old"),
-            F.least("label", F.coalesce("proposed", "label")).alias("label"))
-        # shortcut: take the label of one's label, which halves label chains
-        # every round (one row per node on both sides, so no skew)
-        via = stepped.select(F.col("source_ip").alias("via_ip"), F.col("label").alias("via_label"))
-        updated = stepped.join(via, stepped.label == via.via_ip, "left").select(
-            "source_ip",
-            F.least("label", F.coalesce("via_label", "label")).alias("label"),
-            "old",
-        ).withColumn("changed", F.col("label") < F.col("old")).drop("old").checkpoint()
-        labels = updated.select("source_ip", "label")
-        if updated.where("changed").limit(1).count() == 0:
-            return labels
+def attack_campaigns(events: DataFrame) -> DataFrame:
+    links = land(attack_links(events), "attack-links")
+    labels = links.select(F.col("a").alias("source_ip")).distinct().join(
+        components(links.select("a", "b")), F.col("source_ip") == F.col("node"), "left").select(
+        "source_ip", F.coalesce("component", "source_ip").alias("campaign_id"))
+    sizes = labels.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("campaign_size"))
+    return labels.join(sizes, "campaign_id").select("source_ip", "campaign_id", "campaign_size")
 
 
-def attack_campaigns(events: DataFrame) -> DataFrame:
-    labels = connected_components(attack_edges(events))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("campaign_size"))
-    return labels.join(sizes, "label").select(
-        "source_ip", F.col("label").alias("campaign_id"), "campaign_size")
+MEMBERSHIP_SCHEMA = ("day date, source_ip string, campaign_id string, previous_campaign_id string, "
+                     "campaign_size bigint")
+
+
+def membership_history(events: DataFrame) -> DataFrame:
+    """Each day's new attacking IPs, and those whose campaign merged into another.
+
+    Only a day's new links are followed, between whole campaigns of the day before,
+    so a day costs what is new on it and one pass over the attacking IPs.
+    """
+    timed = events.where("timestamp is not null")
+    links = land(attack_links(timed, utc_date(F.col("timestamp"))), "attack-links")
+    members = events.sparkSession.createDataFrame([], "source_ip string, campaign_id string")
+    history = []
+    for day in sorted(r["day"] for r in links.select("day").distinct().collect()):
+        today = links.where(F.col("day") == F.lit(day))
+        for end in ("a", "b"):
+            campaign = members.select(F.col("source_ip").alias(end), F.col("campaign_id").alias(f"of_{end}"))
+            today = today.join(campaign, end, "left")
+        merging = today.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")).where("a <> b")
+        new = today.where("of_a is null").select(F.col("a").alias("source_ip")).distinct()
+        members = members.select("source_ip", F.col("campaign_id").alias("previous")).unionByName(
+            new.withColumn("previous", F.lit(None).cast("string")))
+        before = F.coalesce("previous", "source_ip")
+        if merging.isEmpty():
+            members = members.withColumn("campaign_id", before)
+        else:
+            members = members.join(components(merging), before == F.col("node"), "left").select(
+                "source_ip", "previous", F.coalesce(F.col("component"), before).alias("campaign_id"))
+        members = land(members, "campaign-members")
+        changed = members.where(~F.col("previous").eqNullSafe(F.col("campaign_id")))
+        sizes = members.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("campaign_size"))
+        history.append(changed.join(sizes, "campaign_id").select(
+            F.lit(day).alias("day"), "source_ip", "campaign_id",
+            F.col("previous").alias("previous_campaign_id"), "campaign_size"))
+    if not history:
+        return events.sparkSession.createDataFrame([], MEMBERSHIP_SCHEMA)
+    return reduce(DataFrame.unionByName, history)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ipwarden.functions.timeparse import floor_time, truncate_to_millis
+from ipwarden.operators import rules
 
 BATCH = ("query_name", "run_id", "batch_id")
 #: Offsets per block: batches and messages meet in blocks, then by exact range.
@@ -60,8 +61,8 @@ def taken_events(reads: DataFrame, brute_force: str, volume: str) -> DataFrame:
         "window_end", F.when(any_event, window_end(10)).otherwise(window_end(60)))
 
 
-def dropped_events(taken: DataFrame, delay_seconds: int = 30) -> DataFrame:
-    """The taken events that came too late, with the ``watermark`` in force.
+def judged_events(taken: DataFrame, delay_seconds: int = 30) -> DataFrame:
+    """The taken events with the ``watermark`` in force and whether they came too ``late``.
 
     Watermarks are one small row per micro-batch, made by a partial aggregate.
     """
@@ -70,4 +71,36 @@ def dropped_events(taken: DataFrame, delay_seconds: int = 30) -> DataFrame:
     watermarks = taken.groupBy(*BATCH).agg(F.max("timestamp").alias("latest")).select(
         *BATCH, truncate_to_millis(F.max("latest").over(earlier)
                                    - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("watermark"))
-    return taken.join(watermarks, list(BATCH)).where(F.col("window_end") <= F.col("watermark"))
+    late = F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
+    return taken.join(watermarks, list(BATCH)).withColumn("late", late)
+
+
+def dropped_events(taken: DataFrame, delay_seconds: int = 30) -> DataFrame:
+    """The taken events that came too late, with the ``watermark`` in force."""
+    return judged_events(taken, delay_seconds).where("late").drop("late")
+
+
+def corrected_alerts(taken: DataFrame, brute_force: str, volume: str, delay_seconds: int = 30) -> DataFrame:
+    """Windowed alerts of each run with late events counted in.
+
+    ``streamed_value`` is the figure without the late events, on which the live
+    rule decided; ``missed`` says that it stayed below the limit.
+    """
+    is_volume = F.col("query_name") == volume
+    figure = F.when(is_volume, F.col("bytes_transferred")).otherwise(F.lit(1).cast("long"))
+    windows = judged_events(taken.where("timestamp is not null"), delay_seconds).groupBy(
+        "query_name", "run_id", F.col("source_ip").alias("ip_source"), "window_end").agg(
+        F.max("timestamp").alias("last_seen"),
+        F.coalesce(F.sum(F.when(~F.col("late"), figure)), F.lit(0)).alias("streamed_value"),
+        F.coalesce(F.sum(figure), F.lit(0)).alias("full_value"))
+
+    def by_rule(of_volume, of_brute_force) -> Column:
+        return F.when(is_volume, F.lit(of_volume)).otherwise(F.lit(of_brute_force))
+
+    limit = by_rule(rules.VOLUME_LIMIT, rules.BRUTE_FORCE_LIMIT)
+    return windows.where(F.col("full_value") >= limit).select(
+        "query_name", "run_id", "ip_source",
+        (F.col("window_end") - F.make_dt_interval(secs=by_rule(10, 60))).alias("window_start"), "last_seen",
+        by_rule(rules.VOLUME_SCORE, rules.BRUTE_FORCE_SCORE).cast("int").alias("threat_score"),
+        by_rule(rules.VOLUME_TYPE, rules.BRUTE_FORCE_TYPE).alias("attack_type"),
+        "streamed_value", "full_value", (F.col("streamed_value") < limit).alias("missed"))

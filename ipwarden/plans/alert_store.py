@@ -2,16 +2,17 @@
 
 Layout under one root folder::
 
-    alerts/    published snapshots of the keyed alert table, rows of one IP
-               together, newest first
+    alerts/    the keyed alert table in date partitions, rows of one IP
+               together, newest first; a delivery rewrites only the dates it
+               touches
     rejects/   alerts the key cannot hold, added by every delivery; equal rows
                are stored once with their number, so a repeated delivery adds
                nothing when the table is read
-    summary/   published snapshots of the per-IP summary, with the keys of the
-               alerts already counted in it
+    summary/   published snapshots of the per-IP summary, with the alerts
+               already counted in it
 
-Snapshots are published with a pointer switch, so readers never see a
-half-written table (see ``ipwarden.sources.tables``).
+Readers never see a half-written table (see ``ipwarden.sources.partitions`` and
+``ipwarden.sources.tables``).
 """
 
 from __future__ import annotations
@@ -19,13 +20,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ipwarden.functions.timeparse import truncate_to_millis, utc_date
 from ipwarden.operators import alerts as ops
 from ipwarden.schemas import ALERT_SCHEMA, SUMMARY_SCHEMA
-from ipwarden.sources.tables import current_snapshot, path_exists, publish_snapshot, read_snapshot
+from ipwarden.sources.partitions import PartitionedTable
+from ipwarden.sources.tables import current_snapshot, path_exists, publish_snapshot
 
 REJECT_SCHEMA = ("query_name string, run_id string, batch_id bigint, ip_source string, "
                  "last_seen timestamp, threat_score int, attack_type string, reason string")
-COUNTED_SCHEMA = "ip_source string, last_seen timestamp"
+#: Stored alerts, and alerts of live windows that another one keeps off their key.
+CLAIM_SCHEMA = ("ip_source string, last_seen timestamp, threat_score int, attack_type string, "
+                "query_name string, window_start timestamp, stored boolean")
+CLAIM_COLUMNS = (*ALERT_SCHEMA.fieldNames(), "query_name", "window_start")
 
 
 class AlertStore:
@@ -34,14 +40,14 @@ class AlertStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.alerts_dir = f"{self.root}/alerts"
+        self.table = PartitionedTable(spark, f"{self.root}/alerts", CLAIM_SCHEMA, "alert_date")
         self.rejects_dir = f"{self.root}/rejects"
         self.summary_dir = f"{self.root}/summary"
 
     def create_if_absent(self) -> "AlertStore":
         """Create empty alert and summary tables unless they already exist."""
-        if current_snapshot(self.spark, self.alerts_dir) is None:
-            publish_snapshot(self.spark.createDataFrame([], ALERT_SCHEMA), self.alerts_dir)
+        if not self.table.exists():
+            self.table.replace(self.table.read(), [])
         if current_snapshot(self.spark, self.summary_dir) is None:
             self.seed_summary(self.spark.createDataFrame([], SUMMARY_SCHEMA))
         return self
@@ -49,7 +55,7 @@ class AlertStore:
     # -- alert table -----------------------------------------------------
     def alerts(self) -> DataFrame:
         """Current alert table; an empty table if none was written yet."""
-        return read_snapshot(self.spark, self.alerts_dir, ALERT_SCHEMA)
+        return self.table.read().where("stored").select(*ALERT_SCHEMA.fieldNames())
 
     def rejects(self) -> DataFrame:
         """Rejected rows; a row that one delivery held twice appears twice."""
@@ -75,28 +81,75 @@ class AlertStore:
     def append(self, landed: DataFrame) -> DataFrame:
         """Upsert landed alert rows (with or without batch columns) into the table.
 
-        The new table is the keyed upsert of the current rows and the new
-        ones, so appending the same rows again changes nothing.
+        Stored and new rows of the delivered dates compete for their keys, so
+        neither the order of deliveries nor a repeated one changes the table.
         """
         self.write_rejects(landed)
-        incoming = landed.select(*ALERT_SCHEMA.fieldNames())
-        merged = ops.upsert_alerts(self.alerts().unionByName(incoming))
-        publish_snapshot(ops.store_order(merged), self.alerts_dir)
+        new = ops.upsert_alerts(landed).withColumns(
+            {"query_name": F.lit(None).cast("string"), "window_start": F.lit(None).cast("timestamp")})
+        self._rewrite(new, self._dates(new))
         return self.alerts()
 
+    def apply_batch(self, results: DataFrame, query_name: str, run_id: str, batch_id: int) -> tuple[int, int]:
+        """Bring the table up to date with one micro-batch of a live rule.
+
+        ``results`` has the alert columns, ``window_start`` (NULL for rules on single
+        events) and ``alerting``.  A window's newer result replaces its older alert,
+        or withdraws it if it no longer alerts.  A batch of the same or an earlier
+        number changes nothing.  Returns the numbers of alerts and of rejected ones.
+        """
+        query = f"{query_name}/{run_id}"
+        results = results.withColumn("query_name", F.lit(query_name)).persist()
+        try:
+            with self.table.lock:
+                if self.table.version()["deliveries"].get(query, -1) >= batch_id:
+                    return 0, 0
+                alerts = results.where("alerting")
+                n, rejected = alerts.agg(
+                    F.count(F.lit(1)), F.count_if(ops.reject_reason().isNotNull())).first()
+                if rejected:
+                    self.write_rejects(alerts.withColumns(
+                        {"run_id": F.lit(run_id), "batch_id": F.lit(batch_id).cast("long")}))
+                window = ["query_name", "ip_source", "window_start"]
+                windows = results.where("window_start is not null").select(*window)
+                # a window lies within one date, so its older alert does too
+                older = self.table.read(self._dates(windows, "window_start")).join(windows, window, "left_semi")
+                new = ops.accepted_alerts(alerts).withColumn(
+                    "last_seen", truncate_to_millis(F.col("last_seen"))).select(*CLAIM_COLUMNS)
+                dates = self._dates(new.select("last_seen").unionByName(older.select("last_seen")))
+                if dates:
+                    self._rewrite(new, dates, windows, (query, batch_id))
+                return n, rejected
+        finally:
+            results.unpersist()
+
+    def _dates(self, rows: DataFrame, time: str = "last_seen") -> list[str]:
+        """The UTC dates of some rows, as ISO text."""
+        return [str(r["date"]) for r in rows.select(utc_date(F.col(time)).alias("date")).distinct().collect()]
+
+    def _rewrite(self, new: DataFrame, dates: list[str], replaced: DataFrame | None = None,
+                 delivery: tuple[str, int] | None = None) -> None:
+        """Rewrite the partitions of ``dates`` with the claims ``new``, less those of ``replaced`` windows."""
+        with self.table.lock:
+            claims = self.table.read(dates).select(*CLAIM_COLUMNS)
+            if replaced is not None:
+                claims = claims.join(replaced, replaced.columns, "left_anti")
+            rows = ops.with_alert_date(ops.claim_keys(claims.unionByName(new)))
+            self.table.replace(rows.orderBy("alert_date", "ip_source", F.desc("last_seen")), dates, delivery)
+
     # -- per-IP summary --------------------------------------------------
     def _summary_parts(self):
         snap = current_snapshot(self.spark, self.summary_dir)
         if snap is None:
             return (self.spark.createDataFrame([], SUMMARY_SCHEMA),
-                    self.spark.createDataFrame([], COUNTED_SCHEMA))
+                    self.spark.createDataFrame([], ALERT_SCHEMA))
         return (self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{snap}/rows"),
-                self.spark.read.schema(COUNTED_SCHEMA).parquet(f"{snap}/counted"))
+                self.spark.read.schema(ALERT_SCHEMA).parquet(f"{snap}/counted"))
 
     def publish_summary(self, rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
-        """Replace the summary and the keys of the alerts counted in it, together."""
+        """Replace the summary and the alerts counted in it, together."""
         if counted is None:
-            counted = self.spark.createDataFrame([], COUNTED_SCHEMA)
+            counted = self.spark.createDataFrame([], ALERT_SCHEMA)
         publish_snapshot({"rows": rows.select(*SUMMARY_SCHEMA.fieldNames()), "counted": counted},
                          self.summary_dir)
         return self.summary()
@@ -107,7 +160,7 @@ class AlertStore:
 
     def rebuild_summary(self) -> DataFrame:
         """Replace the summary with the summary of the whole alert table."""
-        return self.publish_summary(ops.ip_summary(self.alerts()), self.alerts().select(*ops.KEY))
+        return self.publish_summary(ops.ip_summary(self.alerts()), self.alerts())
 
     def seed_summary(self, summary: DataFrame) -> DataFrame:
         """Start the summary table from an existing per-IP summary."""
@@ -116,16 +169,22 @@ class AlertStore:
     def merge_into_summary(self, landed: DataFrame) -> DataFrame:
         """Upsert landed alerts into the summary, one row per IP.
 
-        Only alerts whose key was not counted before are added, so parts of a
-        batch, repeated batches and batches of a restarted run never count twice.
+        An alert counts once, however often its key is delivered.  A better alert
+        for a counted key raises the score and adds its type, but not the total.
         """
         current, counted = self._summary_parts()
-        new = ops.upsert_alerts(landed).join(counted, list(ops.KEY), "left_anti").persist()
+        before = counted.withColumn("counted", F.lit(True))
+        better = ops.upsert_alerts(counted.unionByName(landed.select(*ALERT_SCHEMA.fieldNames()))).join(
+            counted, ALERT_SCHEMA.fieldNames(), "left_anti").persist()
         try:
-            return self.publish_summary(ops.merge_summaries(current, ops.ip_summary(new)),
-                                        counted.unionByName(new.select(*ops.KEY)))
+            again = better.join(before.select(*ops.KEY, "counted"), list(ops.KEY)).groupBy("ip_source").agg(
+                F.count(F.lit(1)).alias("again"))
+            new = ops.ip_summary(better).join(again, "ip_source", "left").withColumn(
+                "total_alerts", (F.col("total_alerts") - F.coalesce("again", F.lit(0))).cast("int"))
+            return self.publish_summary(ops.merge_summaries(current, new),
+                                        ops.upsert_alerts(counted.unionByName(better)))
         finally:
-            new.unpersist()
+            better.unpersist()
 
 
 def stored_alerts(landed: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipwarden.operators import alerts as ops
+from ipwarden.operators import blocklist
 from ipwarden.plans.alert_store import AlertStore, alert_date_partitions, stored_alerts
 from ipwarden.session import new_work_dir
-from ipwarden.sources.tables import publish_snapshot, read_snapshot, read_table
+from ipwarden.sources.tables import land, publish_snapshot, read_snapshot, read_table
 
 LANDING = "alert_landing"
 SUMMARY = "ip_threat_summary"
@@ -34,6 +35,27 @@ def store_alerts(spark: SparkSession, data_dir: str, store_root: str | None = No
     return store.append(landed(spark, data_dir))
 
 
+def alert_table_incremental_upsert(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Upsert the landed alerts rule by rule; each delivery rewrites only the dates it touches."""
+    store = AlertStore(spark, store_root or new_work_dir(spark, "alert-upserts")).create_if_absent()
+    delivered = landed(spark, data_dir)
+    for r in delivered.select("query_name").distinct().collect():
+        store.append(delivered.where(F.col("query_name").eqNullSafe(F.lit(r["query_name"]))))
+    return alert_date_partitions(store.alerts())
+
+
+def firewall_blocklist(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The fewest address blocks that cover every alerting address and no other.
+
+    Stored alerts whose source is no address are written to a rejects table.
+    """
+    root = table_dir or new_work_dir(spark, "blocklist")
+    alerts = land(blocklist.with_address(stored(spark, data_dir)), "blocklist-addresses")
+    alerts.where("digits is null").drop("digits").write.mode("overwrite").parquet(f"{root}/rejects")
+    blocklist.covering_blocks(alerts.where("digits is not null")).write.mode("overwrite").parquet(f"{root}/blocks")
+    return spark.read.parquet(f"{root}/blocks")
+
+
 def alert_rejects(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Landed rows without an IP or a time, with the reason, written to the rejects table."""
     store = AlertStore(spark, store_root or new_work_dir(spark, "alert-rejects"))
@@ -125,6 +147,8 @@ SELECT ip_source, last_seen, threat_score, attack_type FROM (
 WHERE rn = 1
 """
 
+ALERT_TABLE_SQL = f"SELECT *, CAST(last_seen AT TIME ZONE 'UTC' AS DATE) AS alert_date FROM ({STORED_ALERTS_SQL})"
+
 ALERT_REJECTS_SQL = """
 SELECT query_name, run_id, batch_id, ip_source, last_seen, threat_score, attack_type,
        CASE WHEN ip_source IS NULL THEN 'null_ip' WHEN ip_source = '' THEN 'empty_ip'

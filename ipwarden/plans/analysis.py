@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ipwarden.functions.signatures import ATTACK_STRINGS, REQUEST_PATH_STRINGS
-from ipwarden.operators import campaigns, catalog, classifier, investigation, profiles
+from ipwarden.operators import campaigns, catalog, classifier, intrusions, investigation, profiles
 from ipwarden.plans.detection import BRUTE_FORCE_SQL, SIGNATURE_MATCH_SQL, VOLUME_ANOMALY_SQL
 from ipwarden.sources.tables import read_table
 
@@ -100,6 +100,16 @@ def signature_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.signature_near_misses(_events(spark, data_dir))
 
 
+def campaign_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How attack campaigns grow and merge from day to day."""
+    return campaigns.membership_history(_events(spark, data_dir))
+
+
+def intrusion_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources that were let through to a destination after brute-forcing it."""
+    return intrusions.intrusion_chains(_events(spark, data_dir))
+
+
 def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attacking IPs grouped into campaigns by shared attack agents or paths."""
     return campaigns.attack_campaigns(_events(spark, data_dir))
@@ -357,3 +367,23 @@ SELECT word, malicious_rows, all_rows, malicious_rows / all_rows AS malicious_sh
        malicious_rows / all_rows / (SELECT count(*) FILTER (bad) / count(*) FROM rows) AS lift
 FROM counts WHERE malicious_rows > 0
 """
+
+INTRUSION_CHAINS_SQL = f"""
+WITH guessed AS (
+  SELECT b.ip_source, b.window_start, b.last_seen, e.dest_ip, count(*) AS blocked_rows
+  FROM ({BRUTE_FORCE_SQL}) b JOIN net_events e
+    ON e.source_ip = b.ip_source AND e.action = 'blocked' AND e.dest_ip IS NOT NULL
+   AND e."timestamp" >= b.window_start AND e."timestamp" < b.window_end
+  WHERE b.ip_source <> '' GROUP BY ALL),
+c AS (
+  SELECT g.*, (SELECT min(e."timestamp") FROM net_events e
+               WHERE e.source_ip = g.ip_source AND e.dest_ip = g.dest_ip AND e.action = 'allowed'
+                 AND e."timestamp" > g.last_seen) AS allowed_at
+  FROM guessed g)
+SELECT ip_source, window_start, dest_ip, blocked_rows, allowed_at,
+       (SELECT count(*) FROM net_events e
+        WHERE e.source_ip = c.ip_source AND e."timestamp" < c.window_start AND ({SIGNATURE_MATCH_SQL})) AS probes_before,
+       (SELECT min(v.window_start) FROM ({VOLUME_ANOMALY_SQL}) v
+        WHERE v.ip_source = c.ip_source AND v.window_end > c.allowed_at) AS exfil_start
+FROM c WHERE allowed_at IS NOT NULL
+"""

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipwarden.operators import arrival, lateness, rules
+from ipwarden.plans.alert_store import AlertStore
 from ipwarden.plans.detection import ALL_ALERTS_SQL
 from ipwarden.schemas import EVENT_FIELDS
 from ipwarden.session import new_work_dir
 from ipwarden.sources import csv_logs, messages
-from ipwarden.sources.tables import read_table
+from ipwarden.sources.connectors import publish_to_kafka
+from ipwarden.sources.tables import land, read_table
+from ipwarden.sources.topics import read_topic, write_topic
 from ipwarden.streaming import runner
+from ipwarden.streaming.sources import kafka_batch
 from ipwarden.functions.timeparse import utc_date
 
 MESSAGES = "log_messages"
@@ -107,6 +111,40 @@ def publish_log_messages(spark: SparkSession, data_dir: str, landing_dir: str |
     return spark.read.parquet(landing_dir).select("file_name", "line_no", "key", "value")
 
 
+def publish_to_topic(spark: SparkSession, data_dir: str, topic: str | None = None,
+                     bootstrap_servers: str | None = None) -> DataFrame:
+    """Publish every CSV record as a keyed message and read the whole topic back.
+
+    With ``bootstrap_servers``, ``topic`` is a topic of that broker, which assigns
+    partitions and offsets; otherwise it is a folder that stands in for one.
+    """
+    records = csv_logs.ingest(read_table(spark, data_dir, CSV_LINES))
+    order = ["file_name", "line_no"]
+    keyed = messages.encode_events(records, extra=order)
+    if bootstrap_servers:
+        publish_to_kafka(keyed, bootstrap_servers, topic)
+        published = kafka_batch(spark, bootstrap_servers, topic)
+    else:
+        topic = topic or new_work_dir(spark, "topic")
+        write_topic(keyed, topic, order)
+        published = read_topic(spark, topic)
+    return messages.decode_messages(published, keep=("partition", "offset", "key")).drop("malformed")
+
+
+def late_alert_correction(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Windowed alerts of the recorded runs with the events that the streams dropped.
+
+    Alerts that the live rules missed go to the alert table, those without an IP
+    to its rejects.
+    """
+    work = new_work_dir(spark, "late-correction")
+    names = (runner.BRUTE_FORCE_QUERY, runner.VOLUME_QUERY)
+    corrected = land(lateness.corrected_alerts(_taken_events(spark, data_dir, *names), *names), "corrected-alerts")
+    missed = corrected.where("missed").withColumn("batch_id", F.lit(None).cast("long"))
+    AlertStore(spark, store_root or work).create_if_absent().append(missed)
+    return corrected.drop("query_name")
+
+
 def land_events_by_date(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """The event table rewritten as a table partitioned by UTC event date."""
     table_dir = table_dir or new_work_dir(spark, "events-by-date")
@@ -136,12 +174,17 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
                                 read_table(spark, data_dir, MESSAGES))
 
 
+def _taken_events(spark: SparkSession, data_dir: str, brute_force: str, volume: str) -> DataFrame:
+    """The events that the recorded runs of the two windowed rules took, once per batch."""
+    offsets = read_table(spark, data_dir, OFFSETS).where(F.col("query_name").isin(brute_force, volume))
+    reads = lateness.batch_reads(offsets, decode_messages(spark, data_dir))
+    return lateness.taken_events(reads, brute_force, volume)
+
+
 def stream_late_rows_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that the recorded runs of the windowed rules dropped as late."""
-    names = (runner.BRUTE_FORCE_QUERY, runner.VOLUME_QUERY)
-    offsets = read_table(spark, data_dir, OFFSETS).where(F.col("query_name").isin(*names))
-    reads = lateness.batch_reads(offsets, decode_messages(spark, data_dir))
-    return lateness.dropped_events(lateness.taken_events(reads, *names)).select(
+    taken = _taken_events(spark, data_dir, runner.BRUTE_FORCE_QUERY, runner.VOLUME_QUERY)
+    return lateness.dropped_events(taken).select(
         *lateness.BATCH, *messages.POSITION, "window_end", "watermark", *EVENT_FIELDS)
 
 
@@ -409,8 +452,9 @@ SELECT h.file_name, h.has_bom, crlf.crlf, h.cols AS columns,
 FROM h JOIN crlf USING (file_name) LEFT JOIN counts USING (file_name)
 """
 
-STREAM_LATE_ROWS_DETAIL_SQL = f"""
-WITH o AS (SELECT * FROM stream_offsets WHERE query_name IN ('brute-force-stream', 'volume-stream')),
+# Events taken by the recorded runs of the windowed rules (t), and the watermark of each batch (w).
+TAKEN_EVENTS_CTES_SQL = f"""
+o AS (SELECT * FROM stream_offsets WHERE query_name IN ('brute-force-stream', 'volume-stream')),
 top AS (SELECT query_name, run_id, max(batch_id) + 1 AS batch_id FROM o GROUP BY ALL),
 r AS (
   SELECT query_name, run_id, batch_id, topic, "partition", start_offset, end_offset FROM o
@@ -431,6 +475,10 @@ w AS (
   JOIN (SELECT query_name, run_id, batch_id, max("timestamp") AS "timestamp" FROM t GROUP BY ALL) e
     ON e.query_name = b.query_name AND e.run_id = b.run_id AND e.batch_id <= b.batch_id - 2
   GROUP BY ALL)
+"""
+
+STREAM_LATE_ROWS_DETAIL_SQL = f"""
+WITH {TAKEN_EVENTS_CTES_SQL}
 SELECT * FROM (
   SELECT query_name, run_id, batch_id, topic, "partition", "offset",
          "timestamp" - to_microseconds(epoch_us("timestamp") % (step * 1000000))
@@ -440,3 +488,24 @@ SELECT * FROM (
   FROM t JOIN w USING (query_name, run_id, batch_id))
 WHERE window_end <= watermark
 """
+
+LATE_ALERT_CORRECTION_SQL = f"""
+WITH {TAKEN_EVENTS_CTES_SQL},
+e AS (
+  SELECT t.run_id, t.step, source_ip AS ip_source, "timestamp",
+         "timestamp" - to_microseconds(epoch_us("timestamp") % (step * 1000000)) AS window_start,
+         CASE step WHEN 10 THEN bytes_transferred ELSE 1 END AS figure,
+         coalesce(window_start + to_seconds(step) <= watermark, false) AS late
+  FROM t LEFT JOIN w USING (query_name, run_id, batch_id) WHERE "timestamp" IS NOT NULL),
+g AS (
+  SELECT run_id, step, ip_source, window_start, max("timestamp") AS last_seen,
+         CAST(coalesce(sum(figure) FILTER (WHERE NOT late), 0) AS BIGINT) AS streamed_value,
+         CAST(coalesce(sum(figure), 0) AS BIGINT) AS full_value,
+         CASE step WHEN 10 THEN 10485760 ELSE 5 END AS threshold
+  FROM e GROUP BY ALL)
+SELECT run_id, ip_source, window_start, last_seen,
+       CASE step WHEN 10 THEN 70 ELSE 80 END AS threat_score,
+       CASE step WHEN 10 THEN 'data-exfiltration' ELSE 'brute-force' END AS attack_type,
+       streamed_value, full_value, streamed_value < threshold AS missed
+FROM g WHERE full_value >= threshold
+"""

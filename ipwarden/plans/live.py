@@ -1,21 +1,22 @@
 """Streaming jobs: the detection queries on event and message streams.
 
-Every job reads its input as a stream, runs to the end of the available
-input (``availableNow``) and returns what its sink holds.  In production the
-same functions run with a processing-time trigger against the live topic;
-their checkpoints let a restart resume exactly where the last committed
-micro-batch ended.
+``detect_threats`` is the job that stays up: its source, alert table and trigger
+are arguments.  The others read a data folder as a stream, run to the end of the
+available input and return what their sink holds.  Checkpoints let a restart
+resume exactly where the last committed micro-batch ended.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipwarden.operators import alerts as alert_ops
 from ipwarden.operators import lateness
 from ipwarden.plans.alert_store import AlertStore, BucketedAlertLog
-from ipwarden.schemas import EVENT_FIELDS, EVENT_SCHEMA, LANDED_ALERT_SCHEMA
+from ipwarden.schemas import EVENT_FIELDS, EVENT_SCHEMA
 from ipwarden.session import new_work_dir
 from ipwarden.sources import csv_logs, messages
 from ipwarden.streaming import runner
@@ -27,19 +28,74 @@ from ipwarden.streaming.sources import (
     message_file_stream,
 )
 
+LOG = logging.getLogger(__name__)
 WINDOWED_COLUMNS = ["ip_source", "window_start", "window_end"]
 FEED_COLUMNS = ["ip_source", "window_start", "last_seen", "threat_score", "attack_type"]
 
 
+class AlertTableSink:
+    """``foreachBatch`` writer that brings the alert table up to date with each micro-batch."""
+
+    def __init__(self, store: AlertStore, query_name: str, run_id: str):
+        self.store = store
+        self.query_name = query_name
+        self.run_id = run_id
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        alerts, rejected = self.store.apply_batch(batch, self.query_name, self.run_id, batch_id)
+        LOG.info("[%s] %s alerts, %s of them rejected (batch %s)", self.query_name, alerts, rejected, batch_id)
+
+
+def detect_threats(messages_: DataFrame, store: AlertStore, checkpoints: str, trigger: dict | None = None,
+                   delay: str = runner.WATERMARK_DELAY) -> dict:
+    """Run the three rules on a message stream until one of them stops.
+
+    ``messages_`` is the topic (``kafka_stream``) or any stream with its ``value``
+    column; ``trigger`` holds the arguments of Spark's ``trigger``, such as
+    ``{"processingTime": "10 seconds"}``; without it the job ends with the input.
+    Each rule is a named query with a checkpoint of its own, and its alerts are in
+    the keyed table as each micro-batch ends.  Restarts lose and double nothing.
+    Returns the progress of every micro-batch.
+    """
+    store.create_if_absent()
+    spark = messages_.sparkSession
+    results = runner.rule_results(messages.decoded_events(messages_), delay)
+    queries = []
+    for name, rows in results.items():
+        checkpoint = f"{checkpoints.rstrip('/')}/{name}"
+        sink = AlertTableSink(store, name, checkpoint_run_id(spark, checkpoint))
+        queries.append(runner.start_query(rows, name, checkpoint, sink, trigger=trigger))
+    ends = not trigger or bool(trigger.keys() & {"availableNow", "once"})
+    return runner.await_all(queries, bounded=ends)
+
+
+class FeedAndTableSink:
+    """``foreachBatch`` writer: a rule's alerts to the landing folder and the alert table."""
+
+    def __init__(self, landing: LandingSink, table: AlertTableSink):
+        self.landing = landing
+        self.table = table
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self.landing(batch, batch_id)
+            self.table(batch.withColumn("alerting", F.lit(True)), batch_id)
+        finally:
+            batch.unpersist()
+
+
 def _run_rules(spark: SparkSession, events: DataFrame, names: list[str], work: str,
                clock: str = "event", output_mode: str = "update"):
     feeds = runner.rule_feeds(events, clock=clock,
                               sliding=runner.SLIDING_VOLUME_QUERY in names)
-    queries = [
-        runner.start_query(feeds[n], n, f"{work}/checkpoints/{n}", f"{work}/alert_feed",
-                           output_mode=output_mode)
-        for n in names
-    ]
+    store = AlertStore(spark, f"{work}/store").create_if_absent()
+    queries = []
+    for name in names:
+        checkpoint = f"{work}/checkpoints/{name}"
+        run_id = checkpoint_run_id(spark, checkpoint)
+        sink = FeedAndTableSink(LandingSink(f"{work}/alert_feed", name, run_id), AlertTableSink(store, name, run_id))
+        queries.append(runner.start_query(feeds[name], name, checkpoint, sink, output_mode))
     progress = runner.await_all(queries)
     # per query and micro-batch: input rows and rows the watermark dropped as late
     runner.progress_rows(spark, progress).write.mode("overwrite").parquet(f"{work}/progress")
@@ -126,7 +182,7 @@ def detect_threats_stream(spark: SparkSession, data_dir: str, work_dir: str | No
     The topic is decoded once, with a fixed nine-field schema, into a landed
     event table (see ``stream_decode_messages``); the three rules then run as
     named, checkpointed, update-mode queries over that table, so JSON is
-    parsed once however many rules read it.  The alert feed is appended to
+    parsed once however many rules read it.  Each micro-batch's alerts go to
     the keyed alert table (created if absent); the rows each rule dropped as
     late are recorded per micro-batch in the ``progress`` table.
     """
@@ -135,8 +191,6 @@ def detect_threats_stream(spark: SparkSession, data_dir: str, work_dir: str | No
     events = event_folder_stream(spark, f"{decoded_root}/events")
     names = [runner.BRUTE_FORCE_QUERY, runner.SIGNATURE_QUERY, runner.VOLUME_QUERY]
     feed, queries = _run_rules(spark, events, names, work)
-    store = AlertStore(spark, f"{work}/store").create_if_absent()
-    store.append(feed.select(*LANDED_ALERT_SCHEMA.fieldNames()))
     return runner.last_emissions(feed).select(*FEED_COLUMNS)
 
 

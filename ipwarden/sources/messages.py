@@ -10,8 +10,7 @@ decodes to nine NULLs.
 
 A row is *malformed* when its value is non-empty but not one JSON object, or a
 present field could not be converted; such rows keep every field that did
-convert.  The value is parsed once per row with ``from_json`` and its
-corrupt-record column, all inside the JVM.
+convert.  Each value is parsed once, inside the JVM.
 """
 
 from __future__ import annotations
@@ -20,17 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ipwarden.functions.timeparse import ISO_TIME_PATTERN, parse_epoch_seconds
-from ipwarden.schemas import EVENT_FIELDS, EVENT_SCHEMA
-
-CORRUPT = "_corrupt_record"
-DECODE_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField(CORRUPT, T.StringType(), True)])
-DECODE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "timeZone": "UTC",
-    "allowSingleQuotes": "false",
-}
+from ipwarden.functions.timeparse import MAX_EPOCH_SECONDS, parse_iso_time
+from ipwarden.schemas import EVENT_FIELDS, TEXT_FIELDS
+
+END = "end of message"
+# Time and byte count are typed by the JSON itself; every other value is read as text.
+DECODE_SCHEMA = T.ArrayType(T.StructType([
+    T.StructField("timestamp", T.VariantType()),
+    T.StructField("bytes_transferred", T.VariantType()),
+    *[T.StructField(f, T.StringType()) for f in (*TEXT_FIELDS, END)],
+]))
+DECODE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 ENCODE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
@@ -47,35 +46,42 @@ def _non_empty(value: str = "value") -> Column:
     return F.col(value).isNotNull() & (F.length(F.col(value)) > 0)
 
 
-def _is_one_value(text: Column) -> Column:
-    """Whether nothing follows the JSON value: inside brackets it is a list of one."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
-
-
 def parse_values(messages: DataFrame, keep=POSITION, value: str = "value") -> DataFrame:
     """Messages with the parsed struct ``_event`` next to the kept columns.
 
-    The JSON reader takes more time formats than the topic allows, so a time only
-    counts if its text is ISO-8601 or it is an integer of epoch seconds.
+    ``_event`` is NULL unless the value is exactly one JSON object; its field
+    ``bad_field`` says whether a present time or byte count could not be converted.
+
+    The value is parsed as the first item of a list whose second item repeats the
+    value's hash: text that ends the list early, or adds items, moves that hash.
     """
     text = _value_text(value)
-    parsed = F.when(_is_one_value(text), F.from_json(text, DECODE_SCHEMA, DECODE_OPTIONS))
-    rows = messages.select(*keep, F.col(value), parsed.alias("_event"),
-                           F.get_json_object(text, "$.timestamp").alias("_time"))
-    time = F.col("_event.timestamp")
-    valid = F.col("_time").isNull() | F.col("_time").rlike(ISO_TIME_PATTERN) | F.coalesce(
-        time == parse_epoch_seconds(F.col("_time")), F.lit(False))
+    mark = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{END}":"'), mark, F.lit('"}]'))
+    whole = (F.size("_items") == 2) & (F.get("_items", F.lit(1))[END] == mark)
+    rows = messages.select(*keep, F.col(value), F.from_json(listed, DECODE_SCHEMA, DECODE_OPTIONS).alias("_items"))
+    rows = rows.select(*keep, F.col(value), F.when(whole, F.get("_items", F.lit(0))).alias("_item"))
+
+    def json_type(field: str) -> Column:
+        return F.coalesce(F.schema_of_variant(F.col(f"_item.{field}")), F.lit("VOID"))
+
+    def whole_number(field: str) -> Column:
+        return F.when(json_type(field) == "BIGINT", F.try_variant_get(f"_item.{field}", "$", "bigint"))
+
+    seconds = whole_number("timestamp")
+    time = F.when(F.abs(seconds) <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds)).when(
+        json_type("timestamp") == "STRING", parse_iso_time(F.try_variant_get("_item.timestamp", "$", "string")))
+    rows = rows.select(*keep, F.col(value), "_item", time.alias("_time"), whole_number("bytes_transferred").alias("_bytes"))
     event = F.struct(
-        F.when(valid, time).alias("timestamp"),
-        *[F.col(f"_event.{f}").alias(f) for f in EVENT_FIELDS if f != "timestamp"],
-        F.when(valid, F.col(f"_event.{CORRUPT}")).otherwise(text).alias(CORRUPT))
-    return rows.select(*keep, F.col(value), F.when(F.col("_event").isNotNull(), event).alias("_event"))
+        F.col("_time").alias("timestamp"), F.col("_bytes").alias("bytes_transferred"),
+        *[F.col(f"_item.{f}").alias(f) for f in TEXT_FIELDS],
+        (((json_type("timestamp") != "VOID") & F.col("_time").isNull())
+         | ((json_type("bytes_transferred") != "VOID") & F.col("_bytes").isNull())).alias("bad_field"))
+    return rows.select(*keep, F.col(value), F.when(F.col("_item").isNotNull(), event).alias("_event"))
 
 
 def malformed_flag(value: str = "value") -> Column:
-    return _non_empty(value) & (
-        F.col("_event").isNull() | F.col(f"_event.{CORRUPT}").isNotNull()
-    )
+    return _non_empty(value) & (F.col("_event").isNull() | F.col("_event.bad_field"))
 
 
 def decode_messages(messages: DataFrame, keep=POSITION, value: str = "value") -> DataFrame:
@@ -95,14 +101,11 @@ def decoded_events(messages: DataFrame) -> DataFrame:
 
 def quarantine_reason(value: str = "value") -> Column:
     """Why a record cannot be decoded cleanly, NULL for a good record."""
-    text = _value_text(value)
     return (
         F.when(F.col(value).isNull(), F.lit("null_value"))
         .when(F.length(F.col(value)) == 0, F.lit("empty_value"))
-        .when(F.col("_event").isNull() | F.json_object_keys(text).isNull(), F.lit("not_json_object"))
-        .when(F.col(f"_event.{CORRUPT}").isNotNull() & F.try_parse_json(text).isNull(),
-              F.lit("not_json_object"))
-        .when(F.col(f"_event.{CORRUPT}").isNotNull(), F.lit("bad_field"))
+        .when(F.col("_event").isNull(), F.lit("not_json_object"))
+        .when(F.col("_event.bad_field"), F.lit("bad_field"))
     )
 
 

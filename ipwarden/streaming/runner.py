@@ -9,13 +9,15 @@ error as soon as any query fails.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ipwarden.operators import rules
-from ipwarden.streaming.sinks import LandingSink, checkpoint_run_id, read_landing
+from ipwarden.streaming.sinks import read_landing
 
 WATERMARK_DELAY = "30 seconds"
 BRUTE_FORCE_QUERY = "brute-force-stream"
@@ -66,28 +68,49 @@ def rule_feeds(events: DataFrame, delay: str = WATERMARK_DELAY, clock: str = "ev
     return feeds
 
 
-def start_query(df: DataFrame, name: str, checkpoint: str, landing_root: str,
-                output_mode: str = "update", available_now: bool = True,
-                processing_time: str | None = None) -> StreamingQuery:
-    """Start one named, checkpointed query writing micro-batches to the landing folder."""
-    spark = df.sparkSession
-    run_id = checkpoint_run_id(spark, checkpoint)
-    writer = (
+def rule_results(events: DataFrame, delay: str = WATERMARK_DELAY) -> dict[str, DataFrame]:
+    """What the rules say of an event stream, keyed by query name.
+
+    Besides alerts, these are the changed windows below the volume limit
+    (``alerting`` is false): negative byte counts can pull a window that alerted
+    back under it.  Counts of blocked rows never fall.
+    """
+    timed = events.withWatermark("timestamp", delay)
+    totals = rules.windowed_totals(timed, rules.VOLUME_WINDOW, "total_bytes", value="bytes_transferred")
+    columns = ["ip_source", "window_start", "last_seen", "threat_score", "attack_type"]
+    return {
+        BRUTE_FORCE_QUERY: rules.brute_force(timed).select(*columns, F.lit(True).alias("alerting")),
+        SIGNATURE_QUERY: rules.combine_alerts(rules.attack_signatures(events)).withColumn("alerting", F.lit(True)),
+        VOLUME_QUERY: totals.select(
+            F.col("source_ip").alias("ip_source"), "window_start", "last_seen",
+            F.lit(rules.VOLUME_SCORE).cast("int").alias("threat_score"), F.lit(rules.VOLUME_TYPE).alias("attack_type"),
+            F.coalesce(F.col("total_bytes") >= rules.VOLUME_LIMIT, F.lit(False)).alias("alerting")),
+    }
+
+
+def start_query(df: DataFrame, name: str, checkpoint: str, sink: Callable[[DataFrame, int], None],
+                output_mode: str = "update", trigger: dict | None = None) -> StreamingQuery:
+    """Start one named, checkpointed query that hands its micro-batches to ``sink``.
+
+    ``trigger`` holds the arguments of Spark's ``trigger``; by default the query
+    ends with the input that is there.
+    """
+    return (
         df.writeStream.queryName(name)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(LandingSink(landing_root, name, run_id))
+        .foreachBatch(sink)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    elif available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
 
 
-def await_all(queries: list[StreamingQuery], poll_seconds: int = 2) -> dict:
+def await_all(queries: list[StreamingQuery], poll_seconds: int = 2, bounded: bool = True) -> dict:
     """Block until every query has stopped; stop the rest and raise on the first failure.
 
+    With ``bounded`` input each query ends by itself.  Else all belong together,
+    and one that stops, with or without an error, stops the others.
+
     Returns the progress of each micro-batch by (query name, batch id).  A query
     itself only remembers its latest batches, so they are noted while waiting.
 
@@ -104,6 +127,10 @@ def await_all(queries: list[StreamingQuery], poll_seconds: int = 2) -> dict:
             progress.update({(q.name, int(p["batchId"])): p for q in queries for p in q.recentProgress})
             if not active:
                 return progress
+            if not bounded and len(active) < len(queries):
+                for q in active:
+                    q.stop()
+                continue
             active[0].awaitTermination(poll_seconds)
     except BaseException:
         for q in queries:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ipwarden.operators import alerts as ops
 from ipwarden.plans.alert_store import AlertStore
+from ipwarden.sources.partitions import KEPT_VERSIONS
 from ipwarden.sources.tables import current_snapshot, publish_snapshot, read_snapshot
 
 
@@ -30,17 +31,17 @@ def test_rows_of_one_ip_are_stored_together_newest_first(spark, small_dir):
     import glob
     store = AlertStore(spark, tempfile.mkdtemp(prefix="store-"))
     store.append(_landed(spark, small_dir))
-    snap = current_snapshot(spark, store.alerts_dir).removeprefix("file:")
-    seen_in = {}
-    for i, path in enumerate(sorted(glob.glob(f"{snap}/*.parquet"))):
-        rows = pq.read_table(path, columns=["ip_source", "last_seen"]).to_pylist()
-        keys = [(r["ip_source"], -r["last_seen"].timestamp()) for r in rows]
-        assert keys == sorted(keys)
-        for r in rows:
-            seen_in.setdefault(r["ip_source"], set()).add(i)
-    # a busy IP may span several files, but they are neighbours in file order
-    for files in seen_in.values():
-        assert max(files) - min(files) + 1 == len(files)
+    for date, folder in store.table.version()["folders"].items():
+        seen_in = {}
+        for i, path in enumerate(sorted(glob.glob(f"{folder.removeprefix('file:')}/*.parquet"))):
+            rows = pq.ParquetFile(path).read(columns=["ip_source", "last_seen"]).to_pylist()
+            keys = [(r["ip_source"], -r["last_seen"].timestamp()) for r in rows]
+            assert keys == sorted(keys) and all(str(r["last_seen"].date()) == date for r in rows)
+            for r in rows:
+                seen_in.setdefault(r["ip_source"], set()).add(i)
+        # a busy IP may span several files, but they are neighbours in file order
+        for files in seen_in.values():
+            assert max(files) - min(files) + 1 == len(files)
 
 
 def test_merging_the_same_batches_twice_does_not_double(spark, small_dir):
@@ -123,3 +124,65 @@ def test_parts_and_repeats_equal_one_delivery(spark):
     once = result([whole])
     assert result([*parts, whole, parts[1], again]) == once
     assert [len(x) for x in once] == [2, 2, 2]
+
+
+T0 = dt.datetime(2024, 1, 1, 12)
+ALERTS = "ip_source string, last_seen timestamp, threat_score int, attack_type string"
+
+
+def test_only_delivered_dates_are_rewritten_in_any_order(spark):
+    # made-up alerts on three dates; the second delivery has better and worse ones for stored keys
+    days = [T0 + dt.timedelta(days=d) for d in range(3)]
+    first = spark.createDataFrame([("a", t, 80, "x") for t in days] + [("a ", days[0], 1, "x")], ALERTS)
+    second = spark.createDataFrame([("a", days[1], 95, "z"), ("a", days[1], 95, "y"), ("b", days[1], 70, "x")], ALERTS)
+    third = spark.createDataFrame([("a", days[2] + dt.timedelta(microseconds=999), 70, "x")], ALERTS)
+    stores = [AlertStore(spark, tempfile.mkdtemp(prefix="store-")) for _ in range(3)]
+    stores[0].append(first)
+    before = stores[0].table.version()["folders"]
+    stores[0].append(second)
+    after = stores[0].table.version()["folders"]
+    assert {d for d in after if after[d] != before[d]} == {str(days[1].date())}
+    stores[0].append(third)
+    for rows in (third, second, first, second):
+        stores[1].append(rows)
+    stores[2].append(first.union(second).union(third))
+    tables = [sorted(s.alerts().collect()) for s in stores]
+    assert tables[0] == tables[1] == tables[2] and len(tables[0]) == 5
+
+
+def test_old_partitions_go_when_no_reader_needs_them(spark):
+    store = AlertStore(spark, tempfile.mkdtemp(prefix="store-"))
+    for score in range(8):
+        store.append(spark.createDataFrame([("a", T0, score, "x")], ALERTS))
+    with_rows = [n for n in store.table._names(f"{store.table.root}/data")
+                 if store.table._names(f"{store.table.root}/data/{n}") != ["_SUCCESS"]]
+    assert len(with_rows) == KEPT_VERSIONS and store.alerts().first().threat_score == 7
+
+
+def test_live_windows_replace_and_withdraw_their_alerts(spark):
+    store = AlertStore(spark, tempfile.mkdtemp(prefix="store-"))
+    schema = f"{ALERTS}, window_start timestamp, alerting boolean"
+    later = T0 + dt.timedelta(seconds=3)
+
+    def batch(query, number, *rows):
+        store.apply_batch(spark.createDataFrame(rows, schema), query, "run", number)
+        return sorted((r.ip_source, r.last_seen, r.threat_score) for r in store.alerts().collect())
+
+    assert batch("volume", 0, ("a", T0, 70, "v", T0, True), ("b", T0, 70, "v", T0, False)) == [("a", T0, 70)]
+    assert batch("brute", 0, ("a", T0, 80, "f", T0, True), (None, T0, 80, "f", T0, True)) == [("a", T0, 80)]
+    # a window's newer result moves its alert, which frees the key for the other rule
+    assert batch("brute", 1, ("a", later, 80, "f", T0, True)) == [("a", T0, 70), ("a", later, 80)]
+    assert batch("volume", 1, ("a", later, 70, "v", T0, False)) == [("a", later, 80)]
+    # repeated deliveries, also out of order, change nothing
+    assert batch("volume", 0, ("a", T0, 70, "v", T0, True)) == [("a", later, 80)]
+    version = store.table.version()["number"]
+    assert batch("volume", 2) == [("a", later, 80)] and store.table.version()["number"] == version
+    assert store.rejects().count() == 1
+
+
+def test_a_better_alert_for_a_counted_key_raises_the_summary_once(spark):
+    store = AlertStore(spark, tempfile.mkdtemp(prefix="store-"))
+    for score, kind in ((70, "v"), (95, "s"), (80, "f"), (95, "s")):
+        store.merge_into_summary(spark.createDataFrame([("a", T0, score, kind)], ALERTS))
+    r = store.summary().first()
+    assert (r.threat_score, list(r.attack_types), r.total_alerts) == (95, ["s", "v"], 1)

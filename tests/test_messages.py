@@ -213,17 +213,33 @@ def test_restart_reads_only_its_own_topic(spark):
 
 def test_only_the_stated_times_and_single_objects_decode(spark):
     # made-up message values
-    good = {'{"timestamp": 1709510400}': 1709510400, '{"timestamp": "2024-03-04 00:00"}': 1709510400,
-            '{"timestamp": "2024-03-04T01:00:00+01:00"}': 1709510400, '{"timestamp": null}': None}
-    times = ["2024", "2024-3-4", "T10:00", "2024-03-04T00:00:00 Europe/Paris"]
-    bad = [f'{{"timestamp": "{t}", "action": "a"}}' for t in times] + ['{"timestamp": 1709510400000000, "action": "a"}']
-    broken = ['{"action": "a"}{"action": "b"}', "{'action': 'a'}", '{"action": "a"} x', '{"action": "a"},{"action": "b"}']
-    rows = [("t", 0, i, bytearray(v.encode())) for i, v in enumerate([*good, *bad, *broken])]
-    sent = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    noon = 1709553600
+    good = {"1709553600": noon, "-5": -5, "null": None, '"2024-03-04 12:00"': noon, '"2024-03-04T12:00Z"': noon,
+            '"2024-03-04T13:00+01:00"': noon, '"2024-03-04T12:00:00.000000123Z"': noon,
+            '"2024-03-04Z"': noon - 43200, '"2024-03-04"': noon - 43200}
+    bad = ['"2024"', '"2024-3-4"', '"T10:00"', '"2024-03-04T00:00:00 Europe/Paris"', '"1709553600"', '"2024-02-30"',
+           "1709553600000000", "1709553600.5", "true", "[1]", '""', '"03/04/2024 12:00:00"']
+    one = '{"action": "a"}'
+    broken = [f"{one}{one}", "{'action': 'a'}", f"{one} x", f"{one},{one}", f"{one}]", f"{one}],[1", f"{one},1],[1",
+              f'{one},{{"end of message":"1"}}],[1', f"[{one}]", "5", "null", '"a"', '{"action": "a"', "{action: 1}", "x", " "]
+    values = [f'{{"timestamp": {t}, "action": "a"}}' for t in [*good, *bad]] + broken
+    sent = spark.createDataFrame([("t", 0, i, bytearray(v.encode())) for i, v in enumerate(values)],
+                                 "topic string, partition int, offset long, value binary")
     decoded = messages.decode_messages(sent).selectExpr("offset", "unix_seconds(timestamp) t", "action", "malformed")
-    found = [(r.t, r.action, r.malformed) for r in decoded.orderBy("offset").collect()]
-    assert found[:4] == [(t, None, False) for t in good.values()]
-    assert found[4:9] == [(None, "a", True)] * 5
-    assert found[9:] == [(None, None, True)] * 4
-    reasons = {r.offset: r.reason for r in messages.malformed_messages(sent).collect()}
-    assert reasons == {**dict.fromkeys(range(4, 9), "bad_field"), **dict.fromkeys(range(9, 13), "not_json_object")}
+    found = {values[r.offset]: (r.t, r.action, r.malformed) for r in decoded.collect()}
+    want = [(t, "a", False) for t in good.values()] + [(None, "a", True)] * len(bad) + [(None, None, True)] * len(broken)
+    assert found == dict(zip(values, want))
+    reasons = {values[r.offset]: r.reason for r in messages.malformed_messages(sent).collect()}
+    after = len(good) + len(bad)
+    assert reasons == {**dict.fromkeys(values[len(good):after], "bad_field"),
+                       **dict.fromkeys(values[after:], "not_json_object")}
+
+
+def test_byte_counts_are_whole_numbers_and_texts_stay(spark):
+    # made-up message values
+    cases = {"12": (12, False), "-1": (-1, False), "null": (None, False), '"12"': (None, True), "1.5": (None, True),
+             "1.0": (None, True), "1e3": (None, True), "true": (None, True), "99999999999999999999": (None, True)}
+    rows = [(i, f'{{"bytes_transferred":{v},"user_agent":"{{\\"x\\":1}}]","Action":"b","action":7}}'.encode()) for i, v in enumerate(cases)]
+    got = messages.decode_messages(spark.createDataFrame(rows, "id int, value binary"), keep=("id",)).orderBy("id").collect()
+    assert [(r.bytes_transferred, r.malformed) for r in got] == list(cases.values())
+    assert {(r.user_agent, r.action) for r in got} == {('{"x":1}]', "7")}

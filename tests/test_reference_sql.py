@@ -52,6 +52,9 @@ CASES = {
     "replay_topic_backfill": (ingest.replay_topic_backfill, ingest.REPLAY_TOPIC_BACKFILL_SQL),
     "stream_decode_messages": (live.stream_decode_messages, ingest.DECODE_MESSAGES_SQL),
     "stream_dedup_messages": (live.stream_dedup_messages, ingest.STREAM_DEDUP_MESSAGES_SQL),
+    "alert_table_incremental_upsert": (alerts.alert_table_incremental_upsert, alerts.ALERT_TABLE_SQL),
+    "late_alert_correction": (ingest.late_alert_correction, ingest.LATE_ALERT_CORRECTION_SQL),
+    "intrusion_chains": (analysis.intrusion_chains, analysis.INTRUSION_CHAINS_SQL),
     "alert_evidence": (analysis.alert_evidence, analysis.ALERT_EVIDENCE_SQL),
     "signature_candidates": (analysis.signature_candidates, analysis.SIGNATURE_CANDIDATES_SQL),
     "stream_late_rows_detail": (ingest.stream_late_rows_detail,

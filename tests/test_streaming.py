@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from ipwarden.operators import rules
 from ipwarden.plans import ingest, live
+from ipwarden.plans.alert_store import AlertStore
 from ipwarden.schemas import EVENT_SCHEMA, MESSAGE_SCHEMA
 from ipwarden.streaming import runner
-from ipwarden.streaming.sources import event_folder_stream
+from ipwarden.streaming.sinks import LandingSink, read_landing
+from ipwarden.streaming.sources import event_folder_stream, parquet_stream
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -35,7 +38,7 @@ def _counts_per_batch(spark, folder, work, mode):
     feed = runner.to_feed(totals.withColumn("threat_score", F.lit(0))
                           .withColumn("attack_type", F.lit("count"))
                           .withColumnRenamed("source_ip", "ip_source"), "blocked_count")
-    q = runner.start_query(feed, "counts", f"{work}/cp", f"{work}/feed", output_mode=mode)
+    q = runner.start_query(feed, "counts", f"{work}/cp", LandingSink(f"{work}/feed", "counts", "run"), output_mode=mode)
     progress = runner.await_all([q])
     landed = runner.read_feed(spark, f"{work}/feed").collect()
     out = {}
@@ -75,14 +78,15 @@ def test_restart_from_checkpoint_does_not_duplicate(spark, tiny_dir):
 
 
 def test_rewriting_a_batch_replaces_it(spark):
-    from ipwarden.streaming.sinks import LandingSink, read_landing
     from ipwarden.schemas import ALERT_SCHEMA
     root = tempfile.mkdtemp(prefix="landing-")
     sink = LandingSink(root, "q", "r1")
     batch = spark.createDataFrame([("10.0.0.1", T0, 95, "attack-signature")], ALERT_SCHEMA)
     sink(batch, 0)
     sink(batch, 0)
+    sink(batch.limit(0), 1)
     assert read_landing(spark, root, ALERT_SCHEMA).count() == 1
+    assert os.listdir(f"{root}/query_name=q/run_id=r1") == ["batch_id=0"]
 
 
 def test_stream_decode_equals_batch_decode(spark, small_dir):
@@ -115,7 +119,7 @@ def test_failing_query_stops_the_job(spark, tiny_dir):
     bad = events.select(F.raise_error(F.lit("boom")).alias("x"))
     work = tempfile.mkdtemp(prefix="run-")
     good = runner.start_query(runner.rule_feeds(events)[runner.SIGNATURE_QUERY],
-                              "ok-stream", f"{work}/cp1", f"{work}/feed")
+                              "ok-stream", f"{work}/cp1", LandingSink(f"{work}/feed", "ok-stream", "run"))
     failing = (bad.writeStream.format("noop").option("checkpointLocation", f"{work}/cp2")
                .trigger(availableNow=True).start())
     with pytest.raises(Exception):
@@ -123,7 +127,8 @@ def test_failing_query_stops_the_job(spark, tiny_dir):
     assert not good.isActive and not failing.isActive
     # a later job in the same session is not failed by the earlier query
     later = runner.start_query(runner.rule_feeds(events)[runner.SIGNATURE_QUERY],
-                               "later-stream", f"{work}/cp3", f"{work}/feed-later")
+                               "later-stream", f"{work}/cp3",
+                               LandingSink(f"{work}/feed-later", "later-stream", "run"))
     runner.await_all([later])
     assert later.exception() is None
 
@@ -168,3 +173,45 @@ def test_every_late_event_is_listed(spark):
                                  tempfile.mkdtemp(prefix="late-out-")).collect()
     assert sorted((r.query_name, r.batch_id) for r in rows) == (
         [(runner.BRUTE_FORCE_QUERY, 3)] * 7 + [(runner.VOLUME_QUERY, 3)] * 7)
+
+
+def _messages(spark, folder, number, rows):
+    """One file of made-up messages: (source IP, seconds after T0, action, bytes)."""
+    values = [(None, bytearray(json.dumps({
+        "source_ip": ip, "timestamp": (T0 + dt.timedelta(seconds=s)).isoformat(), "action": action,
+        "bytes_transferred": n, "user_agent": agent}).encode()), "t", 0, i, T0, 0)
+        for i, (ip, s, action, n, agent) in enumerate(rows)]
+    spark.createDataFrame(values, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/part-{number}")
+
+
+def test_restarts_and_cuts_do_not_change_the_alert_table(spark):
+    mib = 1 << 20
+    parts = [[("a", 1, "blocked", 1, "")] * 4 + [("b", 2, "allowed", 11 * mib, "")],
+             # the first window reaches its limit only now, and the second is pulled back under it
+             [("a", 5, "blocked", 1, "nikto"), ("b", 3, "allowed", -2 * mib, ""), (None, 4, "allowed", 11 * mib, "")],
+             [("c", 900, "allowed", 11 * mib, ""), ("a", 6, "blocked", 1, "")]]
+
+    def run(cuts):
+        folder, work = tempfile.mkdtemp(prefix="topic-"), tempfile.mkdtemp(prefix="run-")
+        store = AlertStore(spark, f"{work}/store")
+        for i, rows in enumerate(cuts):
+            _messages(spark, folder, i, rows)
+            stream = parquet_stream(spark, folder, MESSAGE_SCHEMA, recursive=True)
+            live.detect_threats(stream, store, f"{work}/checkpoints", delay="1 day")
+        seen = sorted((r.ip_source, (r.last_seen - T0).seconds, r.threat_score) for r in store.alerts().collect())
+        return seen, store.rejects().count()
+
+    # a's first window, its signature a second earlier, and c; b was withdrawn
+    want = [("a", 5, 95), ("a", 6, 80), ("c", 900, 70)], 1
+    assert run(parts) == want
+    assert run([sum(parts, [])]) == want
+
+
+def test_one_rule_that_stops_ends_a_job_without_end(spark, tiny_dir):
+    work = tempfile.mkdtemp(prefix="run-")
+    events = live.event_stream(spark, tiny_dir).select("source_ip")
+    queries = [runner.start_query(events, f"endless-{i}", f"{work}/cp{i}", lambda batch, number: None,
+                                  "append", {"processingTime": "1 second"}) for i in range(2)]
+    queries[0].stop()
+    runner.await_all(queries, bounded=False)
+    assert not queries[1].isActive
