@@ -13,8 +13,9 @@ Where an overlap holds no such place, it is doubled, up to a chunk that takes
 all text since the last splice.
 
 Other texts are counted by their words between white space, where a word always
-ends; each distinct word is encoded once per task.  Both rest on the tokenizer
-splitting text at white space and dropping it, as ``word_bpe`` files do.
+ends; each distinct word is encoded once per worker.  Words of plain letters go
+straight to the merges.  All this rests on the tokenizer lower-casing text,
+dropping white space and parting letters from punctuation, as ``word_bpe`` files do.
 
 Defined results for odd rows: a null text counts as empty and has 0 bytes and 0
 tokens.  Repeated rows are counted alike.  Columns of the input named like a
@@ -24,6 +25,7 @@ result are replaced.
 from __future__ import annotations
 
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -41,8 +43,12 @@ from ipwarden.llm.tables import column
 CHUNK, OVERLAP = 32_768, 256
 #: Characters after a splice that the earlier chunk must have seen: more than any special token.
 SEEN_AHEAD = 32
-#: Distinct words that a task remembers, about 30 MB.
-KNOWN_WORDS = 300_000
+#: Distinct words that a worker remembers, about 100 MB.
+KNOWN_WORDS = 1_000_000
+#: Marks after a word; a run of them is a word of its own to the tokenizer.
+MARKS = ".,;:!?"
+#: Documents are counted together up to this many bytes, as words recur more in more text.
+BATCH_BYTES = 8 << 20
 
 
 @lru_cache(maxsize=4096)
@@ -52,20 +58,27 @@ def starts_afresh(char: str) -> bool:
             and len(unicodedata.normalize("NFC", char).lower()) == 1)
 
 
-class WordStarts:
-    """Where the words of ``text[begin:end]`` start, and how many tokens lie before each."""
+class Chunk:
+    """The tokens of ``text[begin:end]``, and where words start in a part of it."""
 
     def __init__(self, tokenizer: Tokenizer, text: str, begin: int, end: int):
-        coded = tokenizer.encode(text[begin:end], add_special_tokens=False)
-        words = np.array([-1 if w is None else w for w in coded.word_ids], np.int64)
-        self.before = np.flatnonzero(np.diff(words, prepend=-2))
-        offsets = coded.offsets
-        self.at = begin + np.array([offsets[i][0] for i in self.before], np.int64)
-        self.begin, self.end, self.n_tokens = begin, min(end, len(text)), len(words)
+        self.coded = tokenizer.encode(text[begin:end], add_special_tokens=False)
+        self.begin, self.end, self.n_tokens = begin, min(end, len(text)), len(self.coded)
 
-    def tokens_before(self, place: int) -> int:
-        i = np.searchsorted(self.at, place)
-        return int(self.before[i]) if i < len(self.before) else self.n_tokens
+    def start(self, token: int) -> int:
+        return self.begin + self.coded.token_to_chars(token)[0]
+
+    def word_starts(self, begin: int, end: int) -> dict[int, int]:
+        """Each character from ``begin`` to ``end`` where a word starts, with the tokens before it."""
+        # tokens follow the text, so the first one of interest is found by halving
+        first = bisect_left(range(self.n_tokens), begin, key=self.start)
+        starts: dict[int, int] = {}
+        for token in range(first, self.n_tokens):
+            if self.start(token) > end:
+                break
+            if token == 0 or self.coded.token_to_word(token) != self.coded.token_to_word(token - 1):
+                starts.setdefault(self.start(token), token)
+        return starts
 
 
 class TokenCounter:
@@ -75,30 +88,49 @@ class TokenCounter:
         self.tokenizer.no_padding()
         self.chunk, self.overlap = chunk, overlap
         self.known: dict[str, int] = {}
+        self.marks = {"": 0}
+
+    def splice(self, text: str, left: Chunk, right: Chunk) -> tuple[int, int] | None:
+        """The last character from which both chunks give the same tokens for good.
 
-    def splice(self, text: str, left: WordStarts, right: WordStarts) -> int | None:
-        """The last character from which both chunks give the same tokens for good."""
-        shared = np.intersect1d(left.at, right.at)
-        for place in shared[shared <= left.end - SEEN_AHEAD][::-1].tolist():
-            if starts_afresh(text[place]):
-                return place
-        return None
+        Returned as the number of tokens before it in each chunk.
+        """
+        of_left = left.word_starts(right.begin, left.end - SEEN_AHEAD)
+        of_right = right.word_starts(right.begin, left.end - SEEN_AHEAD)
+        common = [p for p in of_left.keys() & of_right.keys() if starts_afresh(text[p])]
+        return (of_left[max(common)], of_right[max(common)]) if common else None
 
     def count_huge(self, text: str) -> int:
         """Tokens of one text, encoded in overlapping chunks."""
-        counted, begin = 0, 0  # the tokens before the last splice, and its place
-        left = WordStarts(self.tokenizer, text, 0, self.chunk)
+        left, skipped = Chunk(self.tokenizer, text, 0, self.chunk), 0
+        counted = 0
         while left.end < len(text):
-            overlap, place = self.overlap, None
-            while place is None:
-                start = max(begin, left.end - overlap)
-                right = WordStarts(self.tokenizer, text, start, left.end + max(self.chunk, overlap))
-                # a chunk from the last splice on needs no other's tokens
-                place = begin if start == begin else self.splice(text, left, right)
+            overlap, joint = self.overlap, None
+            while joint is None:
+                begin = max(left.begin, left.end - overlap)
+                right = Chunk(self.tokenizer, text, begin, left.end + max(self.chunk, overlap))
+                # a chunk that starts where the last one did takes its place
+                joint = (skipped, skipped) if begin == left.begin else self.splice(text, left, right)
                 overlap *= 2
-            counted += left.tokens_before(place) - left.tokens_before(begin)
-            left, begin = right, place
-        return counted + left.n_tokens - left.tokens_before(begin)
+            # of each chunk, the tokens before its first joint are the earlier chunk's
+            counted += joint[0] - skipped
+            left, skipped = right, joint[1]
+        return counted + left.n_tokens - skipped
+
+    def learn(self, words: list[str]) -> None:
+        """Note how many tokens each of these words has."""
+        merges, others = self.tokenizer.model, []
+        for word in words:
+            letters = word.rstrip(MARKS)
+            if letters.isascii() and letters.isalpha():
+                marks = word[len(letters):]
+                if marks not in self.marks:
+                    self.marks[marks] = len(self.tokenizer.encode(marks, add_special_tokens=False))
+                self.known[word] = len(merges.tokenize(letters.lower())) + self.marks[marks]
+            else:
+                others.append(word)
+        coded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update(zip(others, map(len, coded)))
 
     def count_words(self, texts: pa.LargeStringArray) -> np.ndarray:
         """Tokens of each text, from those of its words between white space."""
@@ -108,7 +140,7 @@ class TokenCounter:
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known, new = {}, words
-        self.known.update(zip(new, (len(e) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        self.learn(new)
         lengths = np.array([self.known[w] for w in words], np.int64)[coded.indices.to_numpy()]
         owner = pc.list_parent_indices(split).to_numpy()
         running = np.append(0, np.cumsum(lengths))
@@ -138,7 +170,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, text: str = "text", limit
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = counter_of(tokenizer_json)
-        for batch, texts in text_batches(batches):
+        for batch, texts in text_batches(batches, BATCH_BYTES):
             n = counter.count(texts)
             yield pa.record_batch(
                 [*batch.columns[:-1], pc.binary_length(texts).cast(pa.int64()), pa.array(n), pa.array(n > limit)],
