@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from ipwarden.llm.tables import column
+from ipwarden.llm.tables import column, release_memory
 
 #: Bytes that the rolling hash covers, and the mean length of a chunk.
 HASH_SPAN, CHUNK_BYTES = 32, 512
@@ -238,6 +238,7 @@ def text_batches(batches: Iterator[pa.RecordBatch],
         texts = batch.column(batch.num_columns - 1).cast(pa.large_string()).fill_null("")
         for lo, hi in runs_within(texts, limit):
             yield batch.slice(lo, hi - lo), texts.slice(lo, hi - lo)
+        release_memory()
 
 
 def runs_within(values: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
@@ -316,6 +317,7 @@ def decode(encoded: DataFrame, tokenizer_json: str, ids: str = "ids") -> DataFra
                 yield pa.record_batch(
                     [*batch.slice(lo, hi - lo).columns, pa.array(texts, pa.binary()).cast(pa.string())],
                     names=[*batch.schema.names, "decoded"])
+            release_memory()
 
     rows = encoded.select(*[column(c) for c in kept])
     return rows.mapInArrow(decoded, StructType([*rows.schema.fields, *DECODED.fields]))

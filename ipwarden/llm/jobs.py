@@ -24,7 +24,7 @@ from ipwarden.llm import (
     whitening,
 )
 from ipwarden.llm import token_files as token_file
-from ipwarden.llm.tables import land, n_words
+from ipwarden.llm.tables import land, n_words, read_documents
 from ipwarden.llm.token_counts import count_tokens
 from ipwarden.session import new_work_dir
 from ipwarden.sources.tables import read_table
@@ -32,7 +32,7 @@ from ipwarden.sources.tables import read_table
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements, failure bits and verdict of every document."""
-    rows = quality.ledger(read_table(spark, data_dir, "documents"))
+    rows = quality.ledger(read_documents(spark, data_dir))
     base_ok = quality.passes("base-1")
     return rows.select(
         "doc_id", *quality.MEASURES, "failures",
@@ -66,7 +66,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, beside its source's target."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     sized = land(docs.select("doc_id", "source", n_words("text").alias("size")), "mix-sizes")
     mixed = mixing.mix(sized, text=None, size=F.col("size"))
     taken = mixed.rows.groupBy(F.col("doc.doc_id").alias("doc_id")).agg(
@@ -80,7 +80,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of personal data and secrets in every document."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     rows = pii.annotate(docs)
     base = F.filter("spans", lambda s: s["kind"].isin(*pii.BASE_KINDS))
     kinds = F.transform("spans", lambda s: s["kind"])
@@ -102,7 +102,7 @@ def tokenizer_json(path: str | None = None) -> str:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length and digests of every document's token ids and of the text decoded from them."""
     tokenizer = tokenizer_json()
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return bpe.decode(bpe.encode(docs, tokenizer).drop("text"), tokenizer).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
@@ -111,7 +111,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as compressed token ids and read every document back."""
     folder = new_work_dir(spark, "token-files")
-    token_file.write(read_table(spark, data_dir, "documents"), folder, tokenizer_json())
+    token_file.write(read_documents(spark, data_dir), folder, tokenizer_json())
     return token_file.read(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -119,7 +119,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     docs = land(simhash.fingerprints(
-        read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text"), "fingerprints")
+        read_documents(spark, data_dir).select("doc_id", "text")).drop("text"), "fingerprints")
     groups = simhash.groups(docs)
     return docs.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
@@ -133,13 +133,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, and whether it is sure enough to keep the document."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", "source")
     return language.identify(docs).drop("text")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document; a fifth of them is held out from learning."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return scoring.score(docs, held_out, tokenizer_json())
 
@@ -160,12 +160,12 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than 2048 tokens."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     tokenizer = tokenizer_json(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     return count_tokens(docs, tokenizer, limit=2048)
 
 
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a quarter of the documents, by likeness to the benchmark's texts."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return resampling.resample(docs, read_table(spark, data_dir, "benchmark"), percent=25)
