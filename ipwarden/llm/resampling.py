@@ -128,7 +128,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int, id: str = "doc_id
     ranked from 1 by falling score; the others' ``rank`` is null.
     """
     gain = gains(bucket_counts(docs, text), bucket_counts(target, target_text))
-    weighed = weigh(docs.drop("score", "rank", "long enough", "place"), text, gain)
+    # written first: the sort reads its input twice
+    weighed = land(weigh(docs.drop("score", "rank", "long enough", "place"), text, gain), "resampling-weights")
     long_enough = F.col("n_words") >= min_words
     # rows number themselves within each task's part of the order; written once, the numbers stay
     ordered = land(
