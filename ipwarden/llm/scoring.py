@@ -1,14 +1,16 @@
 """Log probabilities of texts under a language model learned from the corpus.
 
-The model mixes two views of each word.  A causal self-attention model reads
-the subword ids before it and predicts the ids of its own subwords.  The
-other view is the word's share of all training tokens.  Frequent words and
-attention weights are of fixed size and go to every task; all other words meet
-their counts in a join.
+A causal self-attention model reads a text's subword ids and predicts each next
+one, up to the id that ends the text.  The score is the sum of their log
+probabilities, so the probabilities of all texts, as chains of ids, add up to 1.
+Beside it stands a base score from the words' shares of all training tokens.
+Frequent words and attention weights are of fixed size and go to every task; all
+other words meet their counts in a join.
 
 The attention weights learn from every subword of every training document.
-Tasks train side by side on their share of the windows, and after each of
-``ROUNDS`` rounds their weights are averaged.  All texts are scored whole.
+Tasks train side by side on their share of the windows, more of them for a larger
+corpus, and after each of ``ROUNDS`` rounds their weights are averaged.  All texts
+are scored whole.
 
 Defined results for odd rows: a null or empty text is its end token alone.
 Repeated rows score alike.  Rows without a document id are training rows.
@@ -36,10 +38,8 @@ FREQUENT_WORDS = 200_000
 STEP_WINDOWS, LEAST_STEPS = 128, 600
 ROUNDS, RATE = 5, 0.01
 #: Rows of a weight matrix that are averaged together.
-PART_ROWS = 4096
-#: Share of the word counts in the mix.
-COUNT_SHARE = 0.6
-BATCH_BYTES = 16 << 20
+PART_ROWS = 512
+BATCH_BYTES = 4 << 20
 #: Closes every text.  Words hold no white space, so no word equals it.
 END = "\n"
 
@@ -66,19 +66,19 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def frequent_words(counts: DataFrame, limit: int = FREQUENT_WORDS) -> pd.DataFrame:
-    """The most frequent words with their counts: all above a count that ``limit`` words reach.
+    """The most frequent words with their counts, at most ``limit`` of them.
 
-    The count comes from a histogram, so no task or driver sorts the words.
+    Words fall into classes of counts, eight for each doubling; whole classes are
+    taken from the top while they fit, so no task or driver sorts the words.
     """
-    capped = F.least("n", F.lit(1 << 16))
-    histogram = counts.groupBy(capped.alias("n")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n"))
-    least, reached = 1 << 16, 0
-    for row in histogram.collect():
+    count_class = F.floor(8 * F.log2("n"))
+    least, reached = None, 0
+    for row in counts.groupBy(count_class.alias("c")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("c")).collect():
         reached += row["words"]
         if reached > limit:
             break
-        least = row["n"]
-    return counts.where(F.col("n") >= least).toPandas()
+        least = row["c"]
+    return counts.where(F.lit(False) if least is None else count_class >= least).toPandas()
 
 
 def count_subwords(words: DataFrame, tokenizer_json: str) -> np.ndarray:
@@ -144,11 +144,11 @@ def train(model: Attention, steps: DataFrame) -> None:
     """Fit the model's weights to all windows of ``training_steps``."""
     context = steps.sparkSession.sparkContext
     n_steps = steps.count()
-    workers = max(1, min(context.defaultParallelism, n_steps // LEAST_STEPS))
-    rounds = ROUNDS if workers > 1 else 1
+    # both the tasks and the steps of each grow with the corpus
+    workers = max(1, round(n_steps**0.5 / 16))
     repeats = -(-LEAST_STEPS // max(1, n_steps))
-    per_round = max(1, n_steps * repeats / workers / rounds)
-    for number in range(rounds):
+    per_round = max(1, n_steps * repeats / workers / ROUNDS)
+    for number in range(ROUNDS):
         shared = context.broadcast(model)
 
         def fitted(batches: Iterator[pa.RecordBatch], number: int = number,
@@ -158,7 +158,7 @@ def train(model: Attention, steps: DataFrame) -> None:
                        for batch in batches for x in batch.column(0))
             if repeats > 1:
                 windows = [*windows] * repeats
-            done = lambda step: min(0.99, (number + step / per_round) / rounds)
+            done = lambda step: min(0.99, (number + step / per_round) / ROUNDS)
             _, changed = own.learn(windows, lambda step: RATE * (1 - done(step)))
             for name, values in own.p.items():
                 for lo in range(0, len(values), PART_ROWS):
@@ -173,8 +173,7 @@ def train(model: Attention, steps: DataFrame) -> None:
             return parts.head(1).assign(rows=[total.astype("<f4").tobytes()])
 
         kind = "name string, begin long, rows binary"
-        mine = steps.where(F.col("round") == number) if rounds > 1 else steps
-        parts = mine.select("windows").coalesce(workers).mapInArrow(fitted, kind)
+        parts = steps.where(F.col("round") == number).select("windows").coalesce(workers).mapInArrow(fitted, kind)
         for part in parts.groupBy("name", "begin").applyInPandas(summed, kind).collect():
             values = model.p[part["name"]][part["begin"]:part["begin"] + PART_ROWS]
             rows = np.frombuffer(part["rows"], "<f4").reshape(len(values), -1)
@@ -189,7 +188,8 @@ def score(docs: DataFrame, held_out: Column, tokenizer_json: str, key: str = "do
     """Per document: key, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     Documents for which ``held_out`` is true are scored but not learned from.
-    Scores are log10 probabilities; the base score is that of single words.
+    Scores are log10 probabilities: ``score`` is the model's of the text's subwords,
+    the base score that of single words.
     """
     rows = docs.select(column(key).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        column(text).cast("string").alias("text"))
@@ -211,36 +211,28 @@ def score(docs: DataFrame, held_out: Column, tokenizer_json: str, key: str = "do
         for batch, texts in text_batches(batches, BATCH_BYTES):
             words, first = words_of(texts)
             ids, begins = _subwords(words, tokenizer_json)
-            by_id = model.score(ids, begins[first])
-            upto = np.append(0, np.cumsum(by_id, dtype=np.float64))
-            from_subwords = upto[begins[1:]] - upto[begins[:-1]]
+            upto = np.append(0, np.cumsum(model.score(ids, begins[first]), dtype=np.float64))
             place = pc.index_in(words, value_set=frequent).fill_null(-1).to_numpy(zero_copy_only=False)
             known = place >= 0
             count = np.where(known, n[np.maximum(place, 0)] if len(n) else 0, 0) + 0.5
-            mixed = np.log10(COUNT_SHARE * count / total + (1 - COUNT_SHARE) * np.exp(from_subwords))
             # the others wait for their counts
             add = lambda values: np.diff(np.append(0, np.cumsum(np.where(known, values, 0)))[first])
             others = np.append(0, np.cumsum(~known))[first].astype(np.int32)
-            lists = lambda values: pa.ListArray.from_arrays(pa.array(others), values)
             yield pa.record_batch(
                 [*batch.columns[:2], pa.array(np.diff(first)), pa.array(add(1)), pa.array(add(np.log10(count))),
-                 pa.array(add(mixed)), lists(words.filter(pa.array(~known)).cast(pa.string())),
-                 lists(pa.array(from_subwords[~known].astype(np.float32)))],
-                ["key", "held_out", "n_tokens", "known", "base", "mixed", "words", "from_subwords"])
+                 pa.array(np.diff(upto[begins[first]]) / np.log(10)),
+                 pa.ListArray.from_arrays(pa.array(others), words.filter(pa.array(~known)).cast(pa.string()))],
+                ["key", "held_out", "n_tokens", "known", "base", "score", "words"])
 
     kind = rows.schema["key"].dataType.simpleString()
     parts = rows.mapInArrow(scored, f"key {kind}, held_out boolean, n_tokens long, known long, base double, "
-                            "mixed double, words array<string>, from_subwords array<float>")
+                            "score double, words array<string>")
     parts = land(parts.withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = parts.select("row", F.explode(F.arrays_zip("words", "from_subwords")).alias("w")).select(
-        "row", F.col("w.words").alias("word"), F.col("w.from_subwords").cast("double").alias("lp"))
-    count = F.coalesce("n", F.lit(0)) + 0.5
-    rare = rare.join(counts, "word", "left").groupBy("row").agg(
-        F.count("n").alias("more_known"), F.sum(F.log10(count)).alias("more_base"),
-        F.sum(F.log10(COUNT_SHARE * count / total + (1 - COUNT_SHARE) * F.exp("lp"))).alias("more_mixed"))
+    rare = parts.select("row", F.explode("words").alias("word")).join(counts, "word", "left").groupBy("row").agg(
+        F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_base"))
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     return parts.join(rare, "row", "left").select(
         F.col("key").alias(key), "held_out", "n_tokens", plus("known", "more_known").alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
         (plus("base", "more_base") - F.col("n_tokens") * float(np.log10(total))).alias("base_score"),
-        plus("mixed", "more_mixed").alias("score"))
+        "score")
