@@ -4,6 +4,9 @@ Each stage takes (spark, docs, data_dir) and returns documents for the next; all
 but the last keep the columns doc_id, text, lang, source and n_chars.  ``run``
 writes every stage's result to the shared checkpoint folder, so a lost executor
 costs at most the work of one stage.
+
+Odd rows: a null or empty text is in no known language and leaves at the first
+stage.  Of equal rows one stays.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ipwarden.llm import bpe, language, mixing, pii, simhash
 from ipwarden.llm.jobs import tokenizer_json
-from ipwarden.llm.tables import land
+from ipwarden.llm.tables import bound_batches, land
 from ipwarden.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -21,11 +24,13 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no known language; ``lang`` becomes the identified one."""
+    bound_batches(spark)
     return language.identify(docs).where("kept").withColumn("lang", F.col("language")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group whose fingerprints differ in at most 3 bits."""
+    bound_batches(spark)
     return simhash.deduplicate(docs, shingle_words=3, max_bits=3).select(*COLUMNS)
 
 
@@ -44,6 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every row, with the text that they decode to."""
+    bound_batches(spark)
     tokenizer = tokenizer_json()
     encoded = bpe.encode(docs, tokenizer).drop("text")
     return bpe.decode(encoded, tokenizer).withColumnRenamed("decoded", "text")
