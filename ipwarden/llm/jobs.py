@@ -67,14 +67,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, beside its source's target."""
     docs = read_documents(spark, data_dir)
-    sized = land(docs.select("doc_id", "source", n_words("text").alias("size")), "mix-sizes")
-    mixed = mixing.mix(sized, text=None, size=F.col("size"))
-    taken = mixed.rows.groupBy(F.col("doc.doc_id").alias("doc_id")).agg(
-        F.sum("n_words").alias("taken"))
+    mixed = mixing.mix(docs.select("doc_id", "source", n_words("text").alias("size")),
+                       text=None, size=F.col("size"))
+    taken = mixed.parts.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
     sources = mixed.sources.select(F.col("source").alias("of"), "source_size", "target")
-    return sized.join(sources, F.col("source").eqNullSafe(F.col("of"))).join(
-        taken, "doc_id", "left").select(
-        "doc_id", "source", "size", "source_size", "target",
+    return mixed.documents.join(sources, F.col("source").eqNullSafe(F.col("of"))).join(
+        taken, "row_no", "left").select(
+        "doc.doc_id", "source", "size", "source_size", "target",
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 

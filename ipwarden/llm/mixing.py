@@ -8,9 +8,10 @@ is exact.  Slots map to blocks through a pseudorandom permutation of the
 source's block numbers, a new one for each pass over the source, and the blocks
 are joined to the slots by their number.
 
-No step orders or holds a whole source: the stream position of a document is
-the sum of earlier hash buckets plus a running sum within its own bucket, and
-slots are made in runs of ``RUN`` from small rows.
+No step orders or holds a whole source: small rows without texts are cut into
+ranges of even size, and the stream position of a document is the sum of earlier
+ranges plus a running sum within its own.  Slots are made in runs of ``RUN`` from
+small rows.  Texts are shuffled once, at the end, to meet the places they take.
 
 Defined results for odd rows: texts without words (null, empty, white space)
 have size 0 and are never taken.  A null source is a source of its own and
@@ -31,8 +32,8 @@ WEIGHTS = (5, 2, 1)
 MAX_PASSES = 3
 BLOCK_WORDS = 512
 SLOTS_PER_SHARD = 256
-BUCKETS = 1024
 RUN = 1 << 14
+SLOTS_PER_TASK = 1 << 20
 ROUNDS = 24
 
 
@@ -97,9 +98,15 @@ def shuffled(index: Column, n: Column, key: Column) -> Column:
 
 @dataclass(frozen=True)
 class Mix:
-    """``sources`` has a row per source with its size and target; ``rows`` the mix."""
+    """``sources`` has a row per source with its size and target; ``rows`` the mix.
+
+    ``documents`` has every document once, with a ``row_no``; ``parts`` the places of
+    the mix by that number, without the documents.
+    """
 
     sources: DataFrame
+    documents: DataFrame
+    parts: DataFrame
     rows: DataFrame
 
 
@@ -113,14 +120,16 @@ def _slots(sources: DataFrame, block_words: int, seed: int) -> DataFrame:
     n_slots = F.col("per_pass") * F.col("passes") + F.ceil(F.col("rest") / block_words)
     runs = runs.withColumn("n_slots", n_slots.cast("long")).where("n_slots > 0").withColumn(
         "run", F.explode(F.sequence(F.lit(0).cast("long"), ((F.col("n_slots") - 1) / RUN).cast("long"))))
-    slots = runs.repartition("source_no", "run").withColumn("slot", F.explode(F.sequence(
-        F.col("run") * RUN, F.least((F.col("run") + 1) * RUN, F.col("n_slots")) - 1)))
+    all_slots = runs.where("run = 0").agg(F.sum("n_slots")).first()[0] or 0
+    # a fixed number of tasks: by their bytes, these rows would be joined into a few
+    slots = runs.repartition(1 + all_slots // SLOTS_PER_TASK, "source_no", "run").withColumn(
+        "slot", F.explode(F.sequence(
+            F.col("run") * RUN, F.least((F.col("run") + 1) * RUN, F.col("n_slots")) - 1)))
     turn, at = (F.col("slot") / F.col("per_pass")).cast("long"), F.pmod("slot", "per_pass")
     # the last, shorter block closes each pass, so a pass that stops early is exact
     block = F.when(at < F.col("n_full"), shuffled(
         at, F.col("n_full"), F.xxhash64(F.lit(seed), "source_no", turn))).otherwise(at)
     n_shards = F.greatest(F.lit(1), F.ceil(F.col("all_slots") / SLOTS_PER_SHARD))
-    all_slots = runs.where("run = 0").agg(F.sum("n_slots")).first()[0] or 0
     draw = F.pmod(F.xxhash64(F.lit(seed + 1), "source_no", "slot"), n_shards)
     return slots.withColumn("all_slots", F.lit(all_slots)).select(
         draw.cast("long").alias("shard"), "source_no", "slot", block.alias("block"),
@@ -128,6 +137,35 @@ def _slots(sources: DataFrame, block_words: int, seed: int) -> DataFrame:
             F.col("rest") - at * block_words).alias("limit"))
 
 
+def _starts(sized: DataFrame) -> DataFrame:
+    """Rows of (source_no, row_no, order, size) with ``start``, their place in the source's stream.
+
+    The ranges are cut by row number too, so equal rows in any number are split.
+    """
+    ranges = land(sized.repartitionByRange("source_no", "order", "row_no").withColumn(
+        "range", F.spark_partition_id()), "mix-ranges")
+    sums = ranges.groupBy("source_no", "range").agg(F.sum("size").alias("words"))
+    earlier = sums.select("source_no", "range", (
+        F.sum("words").over(_upto(["source_no"], "range")) - F.col("words")).alias("before"))
+    ran = F.sum("size").over(_upto(["source_no", "range"], "order", "row_no")) - F.col("size")
+    return ranges.withColumn("ran", ran).join(earlier, ["source_no", "range"]).withColumn(
+        "start", F.col("before") + F.col("ran"))
+
+
+def _places(starts: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
+    """The mix without its documents: which words of which row lie in which slot."""
+    blocks = F.sequence((F.col("start") / block_words).cast("long"),
+                        ((F.col("start") + F.col("size") - 1) / block_words).cast("long"))
+    begin = F.greatest(F.col("block") * block_words, F.col("start"))
+    end = F.least((F.col("block") + 1) * block_words, F.col("start") + F.col("size"))
+    parts = starts.withColumn("block", F.explode(blocks)).select(
+        "source_no", "row_no", "block", (begin - F.col("block") * block_words).alias("offset"),
+        (begin - F.col("start")).alias("from_word"), (end - begin).alias("n_words"))
+    return parts.join(slots, ["source_no", "block"]).withColumn(
+        "n_words", F.least("n_words", F.col("limit") - F.col("offset"))).where("n_words > 0").select(
+        "row_no", "shard", "slot", "source_no", "offset", "from_word", "n_words")
+
+
 def mix(docs: DataFrame, text: str | None = "text", source: str = "source",
         size: Column | None = None, weights=WEIGHTS, max_passes: int = MAX_PASSES,
         block_words: int = BLOCK_WORDS, seed: int = 0) -> Mix:
@@ -138,63 +176,43 @@ def mix(docs: DataFrame, text: str | None = "text", source: str = "source",
     document as struct ``doc``, with ``text`` cut to that part.  With
     ``text=None`` and a ``size`` column, only the bookkeeping is done.
     """
-    packed = docs.select(
+    # written once, so that a row keeps its number
+    documents = land(docs.select(
         F.struct(*[column(c) for c in docs.columns]).alias("doc"),
         column(source).cast("string").alias("source"),
         (n_words(text) if size is None else size).alias("size"),
-        F.xxhash64(F.lit(seed), *[column(c) for c in docs.columns]).alias("order"))
-    packed = packed.withColumn("bucket", F.pmod("order", F.lit(BUCKETS)).cast("int"))
-    sums = land(packed.groupBy("source", "bucket").agg(F.sum("size").alias("size")), "mix-buckets")
-    sources = land(source_targets(sums, weights, max_passes), "mix-targets")
-
-    known = sums.join(sources.select("source", "source_no"),
-                      sums.source.eqNullSafe(sources.source)).drop("source")
-    upto = known.select("source_no", F.col("bucket").alias("in_bucket"), (F.sum("size").over(
-        _window("source_no", "bucket")) - F.col("size")).alias("before"))
-    rows = packed.where("size > 0").join(
+        F.xxhash64(F.lit(seed), *[column(c) for c in docs.columns]).alias("order"),
+        F.monotonically_increasing_id().alias("row_no")), "mix-documents")
+    sources = land(source_targets(documents.select("source", "size"), weights, max_passes), "mix-targets")
+    sized = documents.where("size > 0").join(
         sources.select(F.col("source").alias("of"), "source_no"),
-        F.col("source").eqNullSafe(F.col("of"))).drop("source", "of")
-    rows = rows.withColumn("ran", F.sum("size").over(
-        _window("source_no", "bucket", then="order")) - F.col("size"))
-    rows = rows.join(upto.withColumnRenamed("in_bucket", "bucket"), ["source_no", "bucket"]).withColumn(
-        "start", F.col("before") + F.col("ran")).drop("before", "ran", "order")
-
-    blocks = F.sequence((F.col("start") / block_words).cast("long"),
-                        ((F.col("start") + F.col("size") - 1) / block_words).cast("long"))
-    if text is not None:
-        # exploding keeps the word list a column that is made once per document
-        rows = rows.withColumn("words", F.explode(F.array(F.regexp_extract_all(
-            F.col("doc").getField(text), F.lit(rf"(?:^[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*"),
-            F.lit(0)))))
-
-    def part(block: Column) -> Column:
-        begin = F.greatest(block * block_words, F.col("start"))
-        end = F.least((block + 1) * block_words, F.col("start") + F.col("size"))
-        fields = [block.alias("block"), (begin - block * block_words).alias("offset"),
-                  (begin - F.col("start")).alias("from_word"), (end - begin).alias("n_words")]
-        if text is not None:
-            fields.append(F.slice("words", (begin - F.col("start") + 1).cast("int"),
-                                  (end - begin).cast("int")).alias("words"))
-        return F.struct(*fields)
-
-    parts = rows.withColumn("part", F.explode(F.transform(blocks, part)))
-    light = [c for c in docs.columns if c != text]
-    parts = parts.select(
-        "source_no", "part.*",
-        F.struct(*[F.col("doc").getField(c).alias(c) for c in light]).alias("doc"))
+        F.col("source").eqNullSafe(F.col("of"))).select("source_no", "row_no", "order", "size")
     # written first: the planner would take the small rows that slots are made from
     # for their size, and broadcast them however many there are
     slots = land(_slots(sources, block_words, seed), "mix-slots")
-    mixed = parts.join(slots, ["source_no", "block"]).withColumn(
-        "n_words", F.least("n_words", F.col("limit") - F.col("offset"))).where("n_words > 0")
-    result = ["shard", "slot", "source_no", "offset", "from_word", "n_words", "doc"]
-    if text is not None:
-        result.append(F.array_join(F.slice("words", F.lit(1), F.col("n_words").cast("int")), "")
-                      .alias("text"))
-    return Mix(sources, mixed.select(*result))
-
-
-def _window(*by: str, then: str | None = None):
-    *groups, last = by if then is None else (*by, then)
-    return Window.partitionBy(*groups).orderBy(last).rowsBetween(
+    parts = _places(_starts(sized), slots, block_words)
+
+    place = ["shard", "slot", "source_no", "offset", "from_word", "n_words"]
+    per_row = parts.groupBy("row_no").agg(F.collect_list(F.struct(*place)).alias("parts"))
+    # never broadcast: the places grow with the documents
+    taken = documents.select("row_no", "doc").join(per_row.hint("shuffle_hash"), "row_no")
+    light = F.struct(*[F.col("doc").getField(c).alias(c) for c in docs.columns if c != text]).alias("doc")
+    if text is None:
+        rows = taken.select(light, F.explode("parts").alias("part"))
+        return Mix(sources, documents, parts, rows.select("part.*", "doc"))
+    # exploding keeps the word list a column that is made once per document
+    words = F.explode(F.array(F.regexp_extract_all(
+        F.col("doc").getField(text), F.lit(rf"(?:^[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*"), F.lit(0))))
+
+    def cut(part: Column) -> Column:
+        own = F.slice("words", (part["from_word"] + 1).cast("int"), part["n_words"].cast("int"))
+        return part.withField("text", F.array_join(own, ""))
+
+    rows = taken.select(light, "parts", words.alias("words")).select(
+        "doc", F.explode(F.transform("parts", cut)).alias("part"))
+    return Mix(sources, documents, parts, rows.select(*[f"part.{c}" for c in place], "doc", "part.text"))
+
+
+def _upto(groups: list[str], *order: str):
+    return Window.partitionBy(*groups).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -12,7 +12,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
-from ipwarden.llm import attention, bpe, mixing, neighbours, rans, scoring, token_files, urls
+from ipwarden.llm import attention, bpe, jobs, mixing, neighbours, rans, scoring, token_files, urls
 from ipwarden.session import new_work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -142,6 +142,21 @@ def test_mix_reaches_targets(odd_docs):
     assert mixing.mix(odd_docs.limit(0)).rows.count() == 0
 
 
+def test_mix_of_repeated_rows_and_ids(spark, tmp_path):
+    # half of all rows are equal; two ids repeat and some are null
+    rows = [(7, "the same few words", "s0")] * 60 + [(None, f"row {i} has five words", "s0") for i in range(30)]
+    rows += [(8, "other text " * (i + 1), "s1") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(6)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    taken = jobs.source_mix(spark, str(tmp_path)).collect()
+    assert len(taken) == len(rows) and all(0 <= r.taken <= 3 * r["size"] for r in taken)
+    for source in ("s0", "s1"):
+        of = [r for r in taken if r.source == source]
+        assert abs(sum(r.taken for r in of) - of[0].target) <= 1
+    repeated = [r.text for r in mixing.mix(docs, block_words=8).rows.where("doc.doc_id = 7").collect()]
+    assert repeated and all(text in "the same few words" for text in repeated)
+
+
 def test_permutation_visits_every_block(spark):
     for n in (1, 2, 7, 100):
         rows = spark.range(n).select(mixing.shuffled(F.col("id"), F.lit(n), F.lit(5)).alias("p")).collect()
