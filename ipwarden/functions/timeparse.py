@@ -20,22 +20,17 @@ MAX_EPOCH_SECONDS = 253_402_300_799
 
 
 def parse_iso_time(text: Column) -> Column:
-    """ISO-8601 text to a timestamp; anything else gives NULL."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_TIME_PATTERN, i)
-
-    fraction = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    seconds = F.concat(
-        F.when(part(6) == "", F.lit("00")).otherwise(part(6)), F.lit("."), fraction,
-    ).cast("decimal(8,6)")
-    zone = F.when(part(8) == "", F.lit("UTC")).otherwise(part(8))
-    hour = F.when(part(4) == "", F.lit("0")).otherwise(part(4))
-    minute = F.when(part(5) == "", F.lit("0")).otherwise(part(5))
-    made = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        hour.cast("int"), minute.cast("int"), seconds, zone,
-    )
-    return F.when(text.rlike(ISO_TIME_PATTERN), made)
+    """ISO-8601 text to a timestamp; anything else gives NULL.
+
+    The pattern is matched once; its parts then stand at known places.
+    """
+    size = F.length(text)
+    has_offset = (size >= 16) & F.substring(text, -6, 1).isin("+", "-")
+    zone = F.when(has_offset, F.substring(text, -6, 6)).otherwise(F.lit("Z"))
+    local = F.when(has_offset, F.substring(text, F.lit(1), size - 6)).otherwise(F.rtrim(text, F.lit("Z")))
+    # a date alone, or a time without seconds, is filled up to whole seconds
+    filled = F.concat(local, F.substring(F.lit("0000-00-00T00:00:00"), F.length(local) + 1, F.lit(19)))
+    return F.when(text.rlike(ISO_TIME_PATTERN), F.concat(filled, zone).try_cast("timestamp"))
 
 
 def parse_epoch_seconds(text: Column) -> Column:
