@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from ipwarden.operators import alerts as alert_ops
 from ipwarden.operators import lateness
 from ipwarden.plans.alert_store import AlertStore, BucketedAlertLog
+from ipwarden.plans.detection import ROLLING_VOLUME_SQL
 from ipwarden.schemas import EVENT_FIELDS, EVENT_SCHEMA
 from ipwarden.session import new_work_dir
 from ipwarden.sources import csv_logs, messages
 from ipwarden.streaming import runner
+from ipwarden.streaming.rolling import live_rolling_volume
 from ipwarden.streaming.sinks import LandingSink, checkpoint_run_id, read_landing
 from ipwarden.streaming.sources import (
     event_folder_stream,
@@ -129,6 +131,23 @@ def stream_sliding_volume(spark: SparkSession, data_dir: str, work_dir: str | No
     return _windowed_result(runner.last_emissions(feed), "total_bytes")
 
 
+#: The stored-events rule, up to the last watermark: 30 seconds before the newest event.
+LIVE_ROLLING_VOLUME_SQL = f"""
+SELECT * FROM ({ROLLING_VOLUME_SQL})
+WHERE epoch_us(last_seen) <= (SELECT (epoch_us(max("timestamp")) // 1000 - 30000) * 1000 FROM net_events)
+"""
+
+
+def stream_rolling_volume(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Volume in any ten seconds as a stream: each event is judged when the watermark passes it."""
+    work = work_dir or new_work_dir(spark, "stream-rolling-volume")
+    alerts = live_rolling_volume(event_stream(spark, data_dir), runner.WATERMARK_DELAY)
+    query = alerts.writeStream.queryName("rolling-volume-stream").outputMode("append").trigger(
+        availableNow=True).option("checkpointLocation", f"{work}/checkpoint").format("parquet").start(f"{work}/alerts")
+    runner.await_all([query])
+    return spark.read.schema(alerts.schema).parquet(f"{work}/alerts")
+
+
 def stream_signatures(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Signature rule as a stateless streaming query; nothing is ever dropped as late."""
     work = work_dir or new_work_dir(spark, "stream-signatures")

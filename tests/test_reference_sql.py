@@ -89,6 +89,7 @@ CASES = {
     "stream_volume": (live.stream_volume, detection.VOLUME_ANOMALY_SQL),
     "stream_all_alerts": (live.stream_all_alerts, detection.ALL_ALERTS_SQL),
     "stream_sliding_volume": (live.stream_sliding_volume, detection.SLIDING_VOLUME_SQL),
+    "stream_rolling_volume": (live.stream_rolling_volume, live.LIVE_ROLLING_VOLUME_SQL),
     "stream_brute_force_append": (live.stream_brute_force_append,
                                   detection.BRUTE_FORCE_APPEND_SQL),
 }
