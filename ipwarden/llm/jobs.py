@@ -49,7 +49,7 @@ URL_RULES = (
     ("com", "/de/", "block"),
 )
 #: Sites on the block list, for URLs that no rule of the policy covers.
-LISTED_SITES = ("adult-x", "cheap-pills", "free-bets", "spam-farm")
+LISTED_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
