@@ -70,8 +70,8 @@ def signature_index(signatures: DataFrame) -> DataFrame:
                 "signature-index")
 
 
-def _indexed_hits(folded: DataFrame, index: DataFrame) -> DataFrame:
-    """Hits through the index.  Spark sends an index below its broadcast limit to every
+def indexed_hits(folded: DataFrame, index: DataFrame) -> DataFrame:
+    """Hits through the index: each row of ``folded`` once for every ``sig`` that it holds.  Spark sends an index below its broadcast limit to every
     task and shuffles a larger one."""
     lengths = sorted(r.length for r in index.select("length").distinct().collect())
     runs = [_runs(F.col(name), n) for n in lengths
@@ -101,7 +101,7 @@ def catalog_hits(events: DataFrame, catalog: DataFrame) -> DataFrame:
     signatures = enabled_signatures(catalog)
     first = signatures.select(F.to_json("sig").alias("sig")).limit(MAX_SCANNED + 1).collect()
     if len(first) > MAX_SCANNED:
-        hits = _indexed_hits(folded, signature_index(signatures))
+        hits = indexed_hits(folded, signature_index(signatures))
     else:
         # the array travels to the tasks with the plan, so the code made for a query
         # does not grow with the catalog

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,12 @@ from ipwarden.functions.signatures import (
 )
 from ipwarden.functions.timeparse import floor_time
 from ipwarden.operators import rules
+from ipwarden.operators.catalog import SIGNATURE, indexed_hits, signature_index
 from ipwarden.schemas import EVENT_FIELDS
+from ipwarden.sources.tables import land
+
+#: Shorter words are not proposed as signatures: the shortest built-in one has five characters.
+LEAST_WORD = 5
 
 
 def _found_signatures() -> Column:
@@ -54,27 +61,64 @@ def alert_evidence(events: DataFrame) -> DataFrame:
     )
 
 
-def signature_candidates(events: DataFrame) -> DataFrame:
-    """Words of requests labelled malicious that no signature matches.
-
-    ``lift`` tells how much more often a row with the word is malicious than
-    any row; words are runs of ASCII letters and digits, counted once per row.
-    """
+def _request_words() -> Column:
+    """The distinct words of a request: runs of ASCII letters and digits, in lower case."""
     def words(column: str) -> Column:
         found = F.regexp_extract_all(ascii_lower(F.col(column)), F.lit("[a-z0-9]+"), F.lit(0))
         return F.coalesce(found, F.array().cast("array<string>"))
 
-    missed = events.where(F.col("threat_label").isNotNull() & ~builtin_signature_flag()).select(
+    return F.array_distinct(F.concat(words("user_agent"), words("request_path")))
+
+
+def _missed_events(events: DataFrame) -> DataFrame:
+    """Labelled events that no signature matches; ``malicious`` is 1 or 0."""
+    return events.where(F.col("threat_label").isNotNull() & ~builtin_signature_flag()).select(
         (F.col("threat_label") == "malicious").cast("long").alias("malicious"),
-        "user_agent", "request_path")
+        "timestamp", "user_agent", "request_path")
+
+
+def signature_candidates(events: DataFrame) -> DataFrame:
+    """Words of requests labelled malicious that no signature matches.
+
+    ``lift`` tells how much more often a row with the word is malicious than
+    any row; a word counts once per row.
+    """
+    missed = _missed_events(events)
     overall = missed.agg((F.sum("malicious") / F.count(F.lit(1))).alias("share"))
     share = F.col("malicious_rows") / F.col("all_rows")
     return (
-        missed.select("malicious", F.explode(F.array_distinct(F.concat(
-            words("user_agent"), words("request_path")))).alias("word"))
+        missed.select("malicious", F.explode(_request_words()).alias("word"))
         .groupBy("word")
         .agg(F.sum("malicious").alias("malicious_rows"), F.count(F.lit(1)).alias("all_rows"))
         .where(F.col("malicious_rows") > 0)
         .select("word", "malicious_rows", "all_rows", share.alias("malicious_share"),
                 (share / overall.scalar()).alias("lift"))
     )
+
+
+def signature_backtest(events: DataFrame, learned_before: dt.datetime) -> DataFrame:
+    """How words of earlier malicious requests would do as signatures on later traffic.
+
+    Every word of at least ``LEAST_WORD`` characters is sought anywhere in the later
+    requests, whatever their label.  Equal requests are counted first and searched
+    once, through the index for large signature catalogs.
+    """
+    missed = _missed_events(events)
+    learned = land(
+        missed.where((F.col("timestamp") < F.lit(learned_before)) & (F.col("malicious") == 1))
+        .select(F.explode(_request_words()).alias("word")).where(F.length("word") >= LEAST_WORD)
+        .groupBy("word").agg(F.count(F.lit(1)).alias("learned_rows")), "learned-words")
+    none = F.lit(None)
+    signatures = learned.select(F.struct(
+        none, "word", F.lit("both"), F.lit(False), none, none).cast(SIGNATURE).alias("sig"))
+
+    texts = ("user_agent", "request_path")
+    later = missed.where(F.col("timestamp") >= F.lit(learned_before)).groupBy(
+        *[ascii_lower(F.col(c)).alias(c) for c in texts]).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("malicious").alias("malicious"))
+    found = indexed_hits(later.withColumns({f"folded_{c}": F.col(c) for c in texts}), signature_index(signatures))
+    hits = found.groupBy(F.col("sig.pattern").alias("word")).agg(
+        F.sum("rows").alias("hits"), F.sum("malicious").alias("malicious_hits"))
+    return learned.join(hits, "word", "left").select(
+        "word", "learned_rows", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("hits", "malicious_hits")],
+        (F.col("malicious_hits") / F.col("hits")).alias("precision"))

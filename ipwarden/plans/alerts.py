@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipwarden.operators import alerts as ops
-from ipwarden.operators import blocklist
+from ipwarden.operators import blocklist, response
 from ipwarden.plans.alert_store import AlertStore, alert_date_partitions, stored_alerts
 from ipwarden.session import new_work_dir
 from ipwarden.sources.tables import land, publish_snapshot, read_snapshot, read_table
@@ -119,6 +119,11 @@ def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.attack_episodes(stored(spark, data_dir))
 
 
+def alert_notifications(spark: SparkSession, data_dir: str, quiet_seconds: int = 3600) -> DataFrame:
+    """Whom to call about: one stored alert per IP and hour, unless the threat becomes more severe."""
+    return response.notifications(stored(spark, data_dir), quiet_seconds)
+
+
 def compact_alert_folders(spark: SparkSession, data_dir: str,
                           table_dir: str | None = None) -> DataFrame:
     """Rewrite the per-batch alert folders as one deduplicated table by date.
@@ -241,3 +246,21 @@ SELECT ip_source, last_seen, threat_score, attack_type,
        CAST(last_seen AT TIME ZONE 'UTC' AS DATE) AS alert_date
 FROM ({STORED_ALERTS_SQL})
 """
+
+ALERT_NOTIFICATIONS_SQL = f"""
+WITH RECURSIVE s AS ({STORED_ALERTS_SQL}),
+n AS (
+  SELECT ip_source, min(last_seen) AS last_seen, arg_min(threat_score, last_seen) AS threat_score, 'first' AS reason
+  FROM s GROUP BY ip_source
+  UNION ALL
+  SELECT s.ip_source, min(s.last_seen), arg_min(s.threat_score, s.last_seen),
+         CASE WHEN min(s.last_seen) >= n.last_seen + INTERVAL 1 HOUR THEN 'renewed' ELSE 'escalated' END
+  FROM n JOIN s ON s.ip_source = n.ip_source AND s.last_seen > n.last_seen
+   AND (s.last_seen >= n.last_seen + INTERVAL 1 HOUR OR s.threat_score > n.threat_score)
+  GROUP BY s.ip_source, n.last_seen),
+latest AS (
+  SELECT s.ip_source, max(n.last_seen) AS last_seen, count(*) OVER (PARTITION BY s.ip_source, max(n.last_seen)) AS alerts
+  FROM s JOIN n ON n.ip_source = s.ip_source AND n.last_seen <= s.last_seen GROUP BY s.ip_source, s.last_seen)
+SELECT DISTINCT ip_source, last_seen, s.threat_score, s.attack_type, n.reason, alerts - 1 AS suppressed
+FROM n JOIN s USING (ip_source, last_seen) JOIN latest USING (ip_source, last_seen)
+"""

@@ -3,15 +3,19 @@ campaigns and label learning."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ipwarden.functions.signatures import ATTACK_STRINGS, REQUEST_PATH_STRINGS
-from ipwarden.operators import campaigns, catalog, classifier, intrusions, investigation, profiles
-from ipwarden.plans.detection import BRUTE_FORCE_SQL, SIGNATURE_MATCH_SQL, VOLUME_ANOMALY_SQL
+from ipwarden.operators import campaigns, catalog, classifier, intrusions, investigation, profiles, response, rules
+from ipwarden.plans.detection import ALL_ALERTS_SQL, BRUTE_FORCE_SQL, SIGNATURE_MATCH_SQL, VOLUME_ANOMALY_SQL
 from ipwarden.sources.tables import read_table
 
 EVENTS = "net_events"
 CATALOG = "signature_catalog"
+#: Proposed signatures are learned from events before this time and tried on the others.
+BACKTEST_START = dt.datetime(2024, 3, 6, tzinfo=dt.timezone.utc)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +47,17 @@ def signature_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.signature_candidates(_events(spark, data_dir))
 
 
+def signature_backtest(spark: SparkSession, data_dir: str, learned_before: dt.datetime = BACKTEST_START) -> DataFrame:
+    """Words of earlier malicious requests, tried as signatures on later traffic."""
+    return investigation.signature_backtest(_events(spark, data_dir), learned_before)
+
+
+def automatic_block_impact(spark: SparkSession, data_dir: str, block_seconds: int = 3600) -> DataFrame:
+    """The allowed requests that blocking every alerting IP for an hour would have stopped."""
+    events = _events(spark, data_dir)
+    return response.block_impact(rules.all_alerts(events), events, block_seconds)
+
+
 def label_vs_rule_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor labels against the three rules' verdicts, row by row."""
     return profiles.label_vs_rule_crosstab(_events(spark, data_dir))
@@ -387,3 +402,39 @@ SELECT ip_source, window_start, dest_ip, blocked_rows, allowed_at,
         WHERE v.ip_source = c.ip_source AND v.window_end > c.allowed_at) AS exfil_start
 FROM c WHERE allowed_at IS NOT NULL
 """
+
+SIGNATURE_BACKTEST_SQL = f"""
+WITH rows AS (
+  SELECT row_number() OVER () AS id, threat_label = 'malicious' AS bad, "timestamp" < TIMESTAMPTZ '2024-03-06 00:00:00+00' AS early,
+         translate(concat_ws(' ', user_agent, request_path),
+                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+  FROM net_events
+  WHERE "timestamp" IS NOT NULL AND threat_label IS NOT NULL AND NOT coalesce({SIGNATURE_MATCH_SQL}, false)),
+words AS (SELECT DISTINCT id, unnest(regexp_extract_all(text, '[a-z0-9]+')) AS word FROM rows WHERE early AND bad),
+learned AS (SELECT word, count(*) AS learned_rows FROM words WHERE length(word) >= 5 GROUP BY word),
+later AS (SELECT text, count(*) AS n, count(*) FILTER (bad) AS n_bad FROM rows WHERE NOT early GROUP BY text)
+SELECT word, learned_rows, CAST(coalesce(sum(n), 0) AS BIGINT) AS hits,
+       CAST(coalesce(sum(n_bad), 0) AS BIGINT) AS malicious_hits, sum(n_bad) / sum(n) AS precision
+FROM learned LEFT JOIN later ON contains(text, word) GROUP BY word, learned_rows
+"""
+
+AUTOMATIC_BLOCK_IMPACT_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT ip_source, epoch_us(last_seen) AS t FROM ({ALL_ALERTS_SQL})
+  WHERE ip_source <> '' AND last_seen IS NOT NULL),
+b AS (SELECT *, lead(t) OVER (PARTITION BY ip_source ORDER BY t) - t AS gap FROM a),
+blocked AS (
+  SELECT ip_source, count(*) FILTER (gap IS NULL OR gap > 3600000000) AS periods,
+         CAST(sum(least(coalesce(gap, 3600000000), 3600000000)) AS BIGINT) AS blocked_us
+  FROM b GROUP BY ip_source),
+stopped AS (
+  SELECT source_ip, threat_label, bytes_transferred FROM net_events e
+  WHERE action = 'allowed' AND EXISTS (
+    SELECT 1 FROM a WHERE a.ip_source = e.source_ip AND t < epoch_us(e."timestamp")
+                      AND epoch_us(e."timestamp") <= t + 3600000000))
+SELECT ip_source, periods, blocked_us, count(source_ip) AS stopped_rows,
+       count(*) FILTER (threat_label = 'benign') AS stopped_benign,
+       count(*) FILTER (threat_label = 'malicious') AS stopped_malicious,
+       CAST(coalesce(sum(bytes_transferred), 0) AS BIGINT) AS stopped_bytes
+FROM blocked LEFT JOIN stopped ON source_ip = ip_source GROUP BY ALL
+"""

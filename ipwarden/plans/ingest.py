@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ipwarden.operators import arrival, lateness, rules
+from ipwarden.operators import arrival, history, lateness, rules
 from ipwarden.plans.alert_store import AlertStore
 from ipwarden.plans.detection import ALL_ALERTS_SQL
 from ipwarden.schemas import EVENT_FIELDS
 from ipwarden.session import new_work_dir
 from ipwarden.sources import csv_logs, messages
 from ipwarden.sources.connectors import publish_to_kafka
-from ipwarden.sources.tables import land, read_table
+from ipwarden.sources.tables import land, publish_snapshot, read_snapshot, read_table
 from ipwarden.sources.topics import read_topic, write_topic
 from ipwarden.streaming import runner
 from ipwarden.streaming.sources import kafka_batch
@@ -154,6 +154,24 @@ def land_events_by_date(spark: SparkSession, data_dir: str, table_dir: str | Non
     return spark.read.parquet(table_dir).select(*EVENT_FIELDS, "event_date")
 
 
+def consolidate_event_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """One history of the events in CSV exports, the topic and the landed table, by UTC date.
+
+    Records that could not be read go to a quarantine table beside it.  Both tables are
+    replaced as a whole, so running the job again gives the same ones.
+    """
+    root = table_dir or new_work_dir(spark, "event-history")
+    lines, sent = read_table(spark, data_dir, CSV_LINES), read_table(spark, data_dir, MESSAGES)
+    publish_snapshot(history.unreadable_records(lines, sent), f"{root}/quarantine")
+    merged = history.merged_events({
+        "csv": csv_logs.ingest(lines).where(~F.col("bad_row")),
+        "topic": messages.clean_events(sent),
+        "landed": read_table(spark, data_dir, EVENTS)})
+    # a date's rows meet before they are written, in as many tasks as their size asks for
+    publish_snapshot(merged.hint("rebalance", F.col("event_date")), f"{root}/events", partition_by=["event_date"])
+    return read_snapshot(spark, f"{root}/events", merged.schema)
+
+
 def replay_topic_backfill(spark: SparkSession, data_dir: str,
                           work_dir: str | None = None) -> DataFrame:
     """Re-read every retained message as a bounded batch and recompute all alerts.
@@ -509,3 +527,27 @@ SELECT run_id, ip_source, window_start, last_seen,
        streamed_value, full_value, streamed_value < threshold AS missed
 FROM g WHERE full_value >= threshold
 """
+
+CONSOLIDATE_EVENT_HISTORY_SQL = f"""
+WITH {CSV_RECORDS_CTES_SQL}, topic AS ({DECODE_MESSAGES_SQL}),
+filled AS (SELECT "topic", "partition", "offset" FROM log_messages WHERE octet_length("value") > 0),
+stages AS (
+  SELECT 1 AS c, 0 AS t, 0 AS l, "timestamp", source_ip, dest_ip, protocol, action, threat_label, bytes_transferred,
+         user_agent, request_path
+  FROM records WHERE NOT (bad_bytes OR bad_timestamp)
+  UNION ALL
+  SELECT 0, 1, 0, "timestamp", source_ip, dest_ip, protocol, action, threat_label, bytes_transferred,
+         user_agent, request_path
+  FROM topic SEMI JOIN filled USING (topic, "partition", "offset") WHERE NOT malformed
+  UNION ALL
+  SELECT 0, 0, 1, "timestamp", source_ip, dest_ip, protocol, action, threat_label, bytes_transferred,
+         user_agent, request_path
+  FROM net_events)
+SELECT "timestamp", coalesce(source_ip, '') AS source_ip, coalesce(dest_ip, '') AS dest_ip,
+       coalesce(protocol, '') AS protocol, coalesce(action, '') AS action, coalesce(threat_label, '') AS threat_label,
+       coalesce(bytes_transferred, 0) AS bytes_transferred, coalesce(user_agent, '') AS user_agent,
+       coalesce(request_path, '') AS request_path, CAST(sum(c) AS BIGINT) AS csv_copies,
+       CAST(sum(t) AS BIGINT) AS topic_copies, CAST(sum(l) AS BIGINT) AS landed_copies,
+       CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS event_date
+FROM stages GROUP BY ALL
+"""

@@ -99,6 +99,12 @@ def decoded_events(messages: DataFrame) -> DataFrame:
     return decode_messages(messages, keep=()).select(*EVENT_FIELDS)
 
 
+def clean_events(messages: DataFrame) -> DataFrame:
+    """The nine event fields of each message that decodes cleanly."""
+    good = parse_values(messages).where(quarantine_reason().isNull())
+    return good.select(*[F.col(f"_event.{f}").alias(f) for f in EVENT_FIELDS])
+
+
 def quarantine_reason(value: str = "value") -> Column:
     """Why a record cannot be decoded cleanly, NULL for a good record."""
     return (

@@ -39,10 +39,12 @@ CASES = {
     "top_alerting_ips": (alerts.top_alerting_ips, alerts.TOP_ALERTING_IPS_SQL),
     "merge_ip_summary": (alerts.merge_ip_summary, alerts.MERGE_IP_SUMMARY_SQL),
     "attack_episodes": (alerts.attack_episodes, alerts.ATTACK_EPISODES_SQL),
+    "alert_notifications": (alerts.alert_notifications, alerts.ALERT_NOTIFICATIONS_SQL),
     "compact_alert_folders": (alerts.compact_alert_folders, alerts.COMPACT_ALERT_FOLDERS_SQL),
     "dedup_events": (ingest.dedup_events, ingest.DEDUP_EVENTS_SQL),
     "dedup_resent_messages": (ingest.dedup_resent_messages, ingest.DEDUP_RESENT_MESSAGES_SQL),
     "land_events_by_date": (ingest.land_events_by_date, ingest.LAND_EVENTS_BY_DATE_SQL),
+    "consolidate_event_history": (ingest.consolidate_event_history, ingest.CONSOLIDATE_EVENT_HISTORY_SQL),
     "resume_after_stop": (ingest.resume_after_stop, ingest.RESUME_AFTER_STOP_SQL),
     "decode_messages": (ingest.decode_messages, ingest.DECODE_MESSAGES_SQL),
     "malformed_message_quarantine": (ingest.malformed_message_quarantine,
@@ -57,6 +59,8 @@ CASES = {
     "intrusion_chains": (analysis.intrusion_chains, analysis.INTRUSION_CHAINS_SQL),
     "alert_evidence": (analysis.alert_evidence, analysis.ALERT_EVIDENCE_SQL),
     "signature_candidates": (analysis.signature_candidates, analysis.SIGNATURE_CANDIDATES_SQL),
+    "signature_backtest": (analysis.signature_backtest, analysis.SIGNATURE_BACKTEST_SQL),
+    "automatic_block_impact": (analysis.automatic_block_impact, analysis.AUTOMATIC_BLOCK_IMPACT_SQL),
     "stream_late_rows_detail": (ingest.stream_late_rows_detail,
                                 ingest.STREAM_LATE_ROWS_DETAIL_SQL),
     "detect_threats_stream": (live.detect_threats_stream, ingest.REPLAY_TOPIC_BACKFILL_SQL),
