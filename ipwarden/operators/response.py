@@ -12,6 +12,8 @@ from ipwarden.operators.alerts import accepted_alerts, attack_episodes
 from ipwarden.sources.tables import land
 
 DAY_SECONDS = 86_400
+#: Alerts that are looked at together, about; one IP's alerts of a day stay together.
+SLOT_ALERTS = 100_000
 
 
 def _with_followers(alerts: DataFrame, quiet_seconds: int) -> DataFrame:
@@ -22,7 +24,8 @@ def _with_followers(alerts: DataFrame, quiet_seconds: int) -> DataFrame:
     whatever came before; they are nobody's follower.
 
     A busy source is split over buckets of time.  The alerts around a bucket that can
-    matter to its own are copied into it.
+    matter to its own are copied into it.  A task takes many buckets at once, set apart
+    on one time line.
     """
     quiet = quiet_seconds * MICROS_PER_SECOND
     length = max(DAY_SECONDS * MICROS_PER_SECOND, 4 * quiet)
@@ -30,24 +33,28 @@ def _with_followers(alerts: DataFrame, quiet_seconds: int) -> DataFrame:
     home = floor_micros(F.col("last_seen"), length)
     rows = alerts.withColumns({"at": at, "home": home, "bucket": F.explode(F.array_compact(F.array(
         home, F.when(at - home >= length - quiet, home + length), F.when(at - home < 2 * quiet, home - length))))})
+    n_slots = 1 + alerts.count() // SLOT_ALERTS
 
     def followed(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("at", ignore_index=True)
+        rows = rows.sort_values(["ip_source", "bucket", "at"], ignore_index=True)
         at, scores, n = rows["at"].to_numpy(), rows["threat_score"].to_numpy(), len(rows)
-        starts = np.append(True, np.diff(at) >= quiet)
+        group = rows.groupby(["ip_source", "bucket"], sort=False).ngroup().to_numpy()
+        line = at - rows["bucket"].to_numpy() + group * 4 * length
+        starts = np.append(True, np.diff(line) >= quiet)
         higher, waiting = np.full(n, n), []
         for i, score in enumerate(scores):
             while waiting and scores[waiting[-1]] < score:
                 higher[waiting.pop()] = i
             waiting.append(i)
-        after = np.minimum(np.searchsorted(at, at + quiet), higher)
-        ends = (after == n) | np.append(starts, True)[after]
+        # at the latest, this is the start of the next bucket
+        after = np.minimum(np.searchsorted(line, line + quiet), higher)
+        ends = np.append(starts, True)[after]
         rows["starts"], rows["suppressed"] = starts, after - np.arange(n) - 1
         rows["follower"] = pd.Series(np.append(at, 0)[after], dtype="Int64").mask(ends)
         return rows.loc[rows["home"] == rows["bucket"], kept]
 
     kept = ["ip_source", "at", "threat_score", "attack_type", "starts", "suppressed", "follower"]
-    return rows.groupBy("ip_source", "bucket").applyInPandas(
+    return rows.groupBy(F.pmod(F.xxhash64("ip_source", "bucket"), F.lit(n_slots))).applyInPandas(
         followed, "ip_source string, at long, threat_score int, attack_type string, starts boolean, "
         "suppressed long, follower long")
 
@@ -63,7 +70,7 @@ def notifications(stored: DataFrame, quiet_seconds: int = 3600) -> DataFrame:
     notified alerts are those reached from the starts.  Each round doubles the
     distance covered, so their number grows with the logarithm of the longest chain.
     """
-    alerts = land(_with_followers(stored, quiet_seconds), "alert-followers")
+    alerts = land(_with_followers(land(stored, "alerts-stored"), quiet_seconds), "alert-followers")
     reached = alerts.where("starts").select("ip_source", "at")
     jumps = alerts.where("follower IS NOT NULL").select("ip_source", "at", F.col("follower").alias("to"))
     while not jumps.isEmpty():

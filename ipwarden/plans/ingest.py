@@ -12,7 +12,7 @@ from ipwarden.schemas import EVENT_FIELDS
 from ipwarden.session import new_work_dir
 from ipwarden.sources import csv_logs, messages
 from ipwarden.sources.connectors import publish_to_kafka
-from ipwarden.sources.tables import land, publish_snapshot, read_snapshot, read_table
+from ipwarden.sources.tables import land, publish_snapshot, read_snapshot, read_table, where_made
 from ipwarden.sources.topics import read_topic, write_topic
 from ipwarden.streaming import runner
 from ipwarden.streaming.sources import kafka_batch
@@ -164,7 +164,7 @@ def consolidate_event_history(spark: SparkSession, data_dir: str, table_dir: str
     lines, sent = read_table(spark, data_dir, CSV_LINES), read_table(spark, data_dir, MESSAGES)
     publish_snapshot(history.unreadable_records(lines, sent), f"{root}/quarantine")
     merged = history.merged_events({
-        "csv": csv_logs.ingest(lines).where(~F.col("bad_row")),
+        "csv": where_made(csv_logs.ingest(lines), ~F.col("bad_row")),
         "topic": messages.clean_events(sent),
         "landed": read_table(spark, data_dir, EVENTS)})
     # a date's rows meet before they are written, in as many tasks as their size asks for

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from ipwarden.functions.timeparse import MAX_EPOCH_SECONDS, parse_iso_time
 from ipwarden.schemas import EVENT_FIELDS, TEXT_FIELDS
+from ipwarden.sources.tables import where_made
 
 END = "end of message"
 # Time and byte count are typed by the JSON itself; every other value is read as text.
@@ -101,7 +102,7 @@ def decoded_events(messages: DataFrame) -> DataFrame:
 
 def clean_events(messages: DataFrame) -> DataFrame:
     """The nine event fields of each message that decodes cleanly."""
-    good = parse_values(messages).where(quarantine_reason().isNull())
+    good = where_made(parse_values(messages), quarantine_reason().isNull())
     return good.select(*[F.col(f"_event.{f}").alias(f) for f in EVENT_FIELDS])
 
 
@@ -117,12 +118,9 @@ def quarantine_reason(value: str = "value") -> Column:
 
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """Records that do not decode cleanly, with the first reason and the raw text."""
-    parsed = parse_values(messages)
-    return (
-        parsed.select(*POSITION, quarantine_reason().alias("reason"),
-                      _value_text().alias("raw"))
-        .where(F.col("reason").isNotNull())
-    )
+    rows = parse_values(messages).select(
+        *POSITION, quarantine_reason().alias("reason"), _value_text().alias("raw"))
+    return where_made(rows, F.col("reason").isNotNull())
 
 
 def event_json(fields=EVENT_FIELDS) -> Column:

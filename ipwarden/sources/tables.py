@@ -11,7 +11,8 @@ from __future__ import annotations
 import uuid
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ipwarden.session import new_work_dir
 
@@ -24,6 +25,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def where_made(df: DataFrame, condition: Column) -> DataFrame:
+    """``df.where(condition)``, tested after the columns of ``df`` are made.
+
+    Spark moves a filter below the columns that it reads and makes them again there,
+    once for each mention.  For columns that are parsed from text this costs far more
+    than the rows it saves; a row number, which cannot be made again, prevents it.
+    """
+    numbered = df.withColumn("_row_no", F.monotonically_increasing_id())
+    return numbered.where(condition & (F.col("_row_no") >= 0)).drop("_row_no")
+
+
 def land(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
