@@ -215,3 +215,20 @@ def test_one_rule_that_stops_ends_a_job_without_end(spark, tiny_dir):
     queries[0].stop()
     runner.await_all(queries, bounded=False)
     assert not queries[1].isActive
+
+
+def _write_topic_folder(spark, folder):
+    """A topic of two files: six made-up messages of one IP, of which the last repeats the first."""
+    seconds = [0, 1, 2, 3, 4, 0]
+    rows = [(b"10.0.0.1", json.dumps({
+        "timestamp": f"2024-01-01T00:00:0{s}Z", "source_ip": "10.0.0.1", "action": "blocked", "bytes_transferred": 1,
+    }).encode(), "logs", 0, i, T0, 0) for i, s in enumerate(seconds)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(2).write.parquet(f"{folder}/log_messages.parquet")
+
+
+def test_detection_reads_a_topic_of_several_files(spark):
+    folder = tempfile.mkdtemp(prefix="topic-")
+    _write_topic_folder(spark, folder)
+    alert, = live.detect_threats_stream(spark, folder).collect()
+    assert (alert.ip_source, alert.last_seen, alert.attack_type) == (
+        "10.0.0.1", T0 + dt.timedelta(seconds=4), rules.BRUTE_FORCE_TYPE)
