@@ -232,3 +232,10 @@ def test_detection_reads_a_topic_of_several_files(spark):
     alert, = live.detect_threats_stream(spark, folder).collect()
     assert (alert.ip_source, alert.last_seen, alert.attack_type) == (
         "10.0.0.1", T0 + dt.timedelta(seconds=4), rules.BRUTE_FORCE_TYPE)
+
+
+def test_decoding_reads_a_topic_of_several_files(spark):
+    folder = tempfile.mkdtemp(prefix="topic-")
+    _write_topic_folder(spark, folder)
+    rows = live.stream_decode_messages(spark, folder).collect()
+    assert sorted((r.offset, r.source_ip, r.malformed) for r in rows) == [(i, "10.0.0.1", False) for i in range(6)]
