@@ -239,3 +239,9 @@ def test_decoding_reads_a_topic_of_several_files(spark):
     _write_topic_folder(spark, folder)
     rows = live.stream_decode_messages(spark, folder).collect()
     assert sorted((r.offset, r.source_ip, r.malformed) for r in rows) == [(i, "10.0.0.1", False) for i in range(6)]
+
+
+def test_first_copies_of_a_topic_of_several_files(spark):
+    folder = tempfile.mkdtemp(prefix="topic-")
+    _write_topic_folder(spark, folder)
+    assert sorted(r.offset for r in live.stream_dedup_messages(spark, folder).collect()) == [0, 1, 2, 3, 4]
