@@ -1,19 +1,19 @@
 """Approximate nearest neighbours by inner product with multiprobe p-stable hashing.
 
-Every vector is hashed in ``TABLES`` tables by random Gaussian projections cut
-into cells.  A query visits the buckets of each table in the order of their
-estimated chance to hold a neighbour, until the chances add up to what the
-wanted recall asks of a table; all candidates are then ranked by their exact
-inner product.  One more coordinate makes all vectors equally long, so that the
-largest inner product is the smallest distance.  The distance that neighbours
-are first expected at is measured by comparing ``PILOTS`` queries with all vectors.
-A query whose ``k``-th result lies farther searches again with that distance, and
-one with fewer than ``k`` results is compared with all vectors.
-
-Work is dealt out by bucket: each task holds about ``SLOT_ROWS`` hashed vectors,
-large buckets are divided among tasks, and a query is sent once to each task
-that holds a bucket it visits.  Of vectors that are exactly equal, only the
-``k + 1`` with the smallest ids can ever be returned, so only they are hashed.
+Every vector is hashed by random Gaussian projections cut into cells.  A query
+visits all buckets that are likely enough to hold a neighbour for the wanted
+recall; their vectors are then ranked by their exact inner product.  One more
+coordinate makes all vectors equally long, so that the largest inner product is
+the smallest distance.  The distance that neighbours are first expected at is
+measured by comparing ``PILOTS`` queries with all vectors.  A query whose ``k``-th
+result lies farther searches again with that distance, and one with fewer than
+``k`` results is compared with all vectors.
+
+Work is dealt out by bucket: each task holds about ``SLOT_ROWS`` vectors and at most
+about ``ASKED_ROWS`` queries, and large buckets are divided among tasks.  The task
+itself finds out which query visits which of its buckets, so visits are never
+stored.  Of vectors that are exactly equal, only the ``k + 1`` with the smallest
+ids can ever be returned, so only they are hashed.
 
 Defined results for odd rows: vectors that are null, zero, of another length
 than most, or that hold a null or non-finite component take no part.  Where
@@ -28,7 +28,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,10 +35,12 @@ from pyspark.sql import functions as F
 from ipwarden.llm.tables import column, land
 
 K, RECALL = 20, 0.95
-TABLES, CELL = 8, 2.0
+CELL = 2.0
 #: Mean number of vectors in a bucket, which sets the number of projections.
 BUCKET_ROWS = 400
-SLOT_ROWS = 32_768
+SLOT_ROWS, ASKED_ROWS = 65_536, 32_768
+#: Queries and vectors that a task compares at once, and results it holds before it drops the worse ones.
+BLOCK, STRETCH, HELD = 256, 4096, 1 << 17
 PILOTS = 64
 SEED = 7
 
@@ -56,17 +57,21 @@ def matrix(column_: pa.Array) -> np.ndarray:
 
 
 class Hashing:
-    """The projections of all tables, for vectors scaled to a length of at most 1."""
+    """The projections, for vectors scaled to a length of at most 1."""
 
     def __init__(self, dims: int, n_hashes: int, longest: float):
         rng = np.random.default_rng(SEED)
-        self.n_hashes, self.longest = n_hashes, longest
-        self.axes = rng.normal(size=(TABLES, dims + 1, n_hashes))
-        self.shift = rng.uniform(0, CELL, (TABLES, 1, n_hashes))
+        self.longest = longest
+        self.axes = rng.normal(size=(dims + 1, n_hashes))
+        self.shift = rng.uniform(0, CELL, n_hashes)
         self.mix = rng.integers(1, 2**62, n_hashes) * 2 + 1
+        # where neighbours may lie around a query, in units of their distance
+        self.around = rng.normal(size=(256, n_hashes))
+        self.grid = np.linspace(-6, 6, 2401)
+        self.below = np.array([math.erf(x / math.sqrt(2)) / 2 for x in self.grid])
 
     def places(self, vectors: np.ndarray, query: bool) -> np.ndarray:
-        """Places on each table's axes, in cells: table x vector x hash."""
+        """Places on the axes, in cells: vector x hash."""
         scaled = vectors / self.longest
         rest = np.zeros(len(scaled)) if query else np.sqrt(
             np.maximum(0, 1 - (scaled ** 2).sum(axis=1)))
@@ -74,30 +79,41 @@ class Hashing:
             scaled = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
         return (np.column_stack([scaled, rest]) @ self.axes + self.shift) / CELL
 
-    def keys(self, cells: np.ndarray, table: np.ndarray | int) -> np.ndarray:
-        """One number for each row of cells in a table."""
-        return (cells * self.mix).sum(axis=-1) * np.int64(16) + table
+    def cells(self, vectors: np.ndarray) -> np.ndarray:
+        return np.floor(self.places(vectors, False)).astype(np.int64)
 
-    def visits(self, place: np.ndarray, table: int, distance: float, chance: float) -> np.ndarray:
-        """Keys of the buckets to visit, likeliest first, until ``chance`` is reached.
+    def keys(self, cells: np.ndarray) -> np.ndarray:
+        """One number for each row of cells."""
+        return (cells * self.mix).sum(axis=-1)
+
+    def visits(self, queries: np.ndarray, distance: np.ndarray, cells: np.ndarray, chance: float) -> np.ndarray:
+        """Which queries visit which buckets, given as rows of cells; without a distance, all.
 
         A neighbour's projection is normal around the query's, with its distance
-        as deviation, and the axes are independent.
+        as deviation, and the axes are independent.  Neighbours drawn at random show
+        how likely the least likely bucket is that ``chance`` asks for.
         """
-        odds, sums = np.ones(1), np.zeros(1, np.int64)
-        reach = math.ceil(4 * distance / CELL)
-        for k, at in enumerate(place):
-            cells = np.arange(math.floor(at) - reach, math.floor(at) + reach + 1)
-            edges = (np.append(cells, cells[-1] + 1) - at) * (CELL / (distance * math.sqrt(2)))
-            inside = np.diff([math.erf(e) for e in edges]) / 2
-            odds = np.outer(odds, inside).ravel()
-            sums = np.add.outer(sums, cells * self.mix[k]).ravel()
-            # far less likely than the best, so not worth a visit
-            likely = odds > odds.max() * 3e-3
-            odds, sums = odds[likely], sums[likely]
-        order = np.argsort(-odds, kind="stable")
-        n = int(np.searchsorted(np.cumsum(odds[order]), chance)) + 1
-        return sums[order[:n]] * np.int64(16) + table
+        every = np.isnan(distance)
+        spread = np.where(every, 1, distance) / CELL
+        places = self.places(queries, True)
+        home = np.floor(places).astype(np.int64)
+        reach = math.ceil(4 * spread.max())
+        edges = np.arange(-reach, reach + 2) - (places - home)[:, :, None]
+        inside = np.diff(np.interp(edges / spread[:, None, None], self.grid, self.below), axis=2)
+        # the cells at both ends stand for all that lie farther
+        odds = np.log(np.maximum(np.pad(inside, ((0, 0), (0, 0), (1, 1))), 1e-12))
+        drawn = np.floor(places[:, None] + self.around * spread[:, None, None]).astype(np.int64)
+
+        def likelihood(at: np.ndarray) -> np.ndarray:
+            total = np.zeros(at.shape[:2])
+            for k in range(at.shape[2]):
+                near = np.clip(at[:, :, k] - home[:, k, None] + reach + 1, 0, 2 * reach + 2)
+                total += np.take_along_axis(odds[:, k], near, axis=1)
+            return total
+
+        least = np.quantile(likelihood(drawn), 1 - chance, axis=1)
+        found = likelihood(np.broadcast_to(cells, (len(queries), *cells.shape)))
+        return every[:, None] | (found >= least[:, None] - 1e-9)
 
 
 def best(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,42 +130,57 @@ def best(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) -> tup
     return scores[order], at[order]
 
 
-def best_in_buckets(buckets: np.ndarray, ids: np.ndarray, vectors: np.ndarray, visited: np.ndarray,
-                    visitor: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int,
-                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def best_in_buckets(ids: np.ndarray, vectors: np.ndarray, ends: np.ndarray, query_ids: np.ndarray,
+                    queries: np.ndarray, visits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` best rows of each query among the buckets it visits: query, id, score.
 
-    ``buckets`` is sorted; query ``visitor[i]`` visits bucket ``visited[i]``.
+    Bucket b holds the rows ends[b]:ends[b + 1].
     """
-    vectors, queries = vectors.astype(np.float64), queries.astype(np.float64)
-    order = np.argsort(visited, kind="stable")
-    visited, visitor = visited[order], visitor[order]
-    starts = np.flatnonzero(np.append(True, visited[1:] != visited[:-1]))
-    # the k-th best score in any one bucket bounds a query's k-th best from below;
-    # the fast product may round equal vectors apart, so near ties stay in
     bound = np.full(len(queries), -np.inf)
-    found = []
-    for a, b in zip(starts, np.append(starts[1:], len(visited)), strict=True):
-        low, high = np.searchsorted(buckets, visited[a]), np.searchsorted(buckets, visited[a], "right")
-        asking = visitor[a:b]
-        scores = queries[asking] @ vectors[low:high].T
-        scores[query_ids[asking][:, None] == ids[None, low:high]] = -np.inf
-        if high - low > k:
-            bound[asking] = np.maximum(bound[asking], np.partition(scores, -k, axis=1)[:, -k])
-        limit = bound[asking] - 1e-9 * np.maximum(1, np.abs(bound[asking]), where=bound[asking] > -np.inf,
-                                                  out=np.ones(len(asking)))
-        i, j = np.nonzero((scores >= limit[:, None]) & (scores > -np.inf))
-        found.append(np.stack([asking[i], low + j]))
-    query, row = np.concatenate(found, axis=1)
-    exact = (vectors[row] * queries[query]).sum(axis=1)
-    order = np.lexsort([ids[row], -exact, query])
-    query, row, exact = query[order], row[order], exact[order]
-    # the same vector can come from several tables
-    new = np.append(True, (query[1:] != query[:-1]) | (ids[row[1:]] != ids[row[:-1]]))[:len(query)]
-    query, row, exact = query[new], row[new], exact[new]
-    rank = np.arange(len(query)) - np.searchsorted(query, query)
-    top = rank < k
-    return query[top], ids[row[top]], exact[top]
+    none = np.empty(0, np.int64)
+    held, size = [(none, none)], 0
+
+    def kept() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        query, row = (np.concatenate(x) for x in zip(*held, strict=True))
+        exact = (vectors[row] * queries[query]).sum(axis=1)
+        # an id counts once for a query, with its best score
+        order = np.lexsort([-exact, ids[row], query])
+        query, row, exact = query[order], row[order], exact[order]
+        new = np.append(True, (query[1:] != query[:-1]) | (ids[row[1:]] != ids[row[:-1]]))[:len(query)]
+        query, row, exact = query[new], row[new], exact[new]
+        order = np.lexsort([ids[row], -exact, query])
+        query, row, exact = query[order], row[order], exact[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        last = rank == k - 1
+        bound[query[last]] = np.maximum(bound[query[last]], exact[last])
+        return query[rank < k], row[rank < k], exact[rank < k]
+
+    for b in np.flatnonzero(visits.any(axis=0)):
+        asking = np.flatnonzero(visits[:, b])
+        for low in range(ends[b], ends[b + 1], STRETCH):
+            high = min(low + STRETCH, ends[b + 1])
+            scores = queries[asking] @ vectors[low:high].T
+            scores[query_ids[asking][:, None] == ids[None, low:high]] = -np.inf
+
+            def good() -> np.ndarray:
+                # the fast product may round equal vectors apart, so near ties stay in
+                least = bound[asking]
+                least = least - 1e-9 * np.maximum(1, np.where(np.isfinite(least), np.abs(least), 1))
+                return (scores >= least[:, None]) & (scores > -np.inf)
+
+            found = good()
+            if high - low > k and found.sum() > 4 * k * len(asking):
+                # the k-th best score of some rows bounds that of all from below
+                bound[asking] = np.maximum(bound[asking], np.partition(scores, -k, axis=1)[:, -k])
+                found = good()
+            i, j = np.nonzero(found)
+            held.append((asking[i], low + j))
+            size += len(i)
+            if size > HELD:
+                query, row, _ = kept()
+                held, size = [(query, row)], 0
+    query, row, exact = kept()
+    return query, ids[row], exact
 
 
 def neighbour_distance(vectors: DataFrame, queries: DataFrame, longest: float, k: int) -> float:
@@ -189,46 +220,40 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
     n_hashes = max(0, round(math.log2(max(1, n_rows) / BUCKET_ROWS)))
     hashing = Hashing(dims, n_hashes, longest or 1.0)
     distance = neighbour_distance(indexed, queries, longest or 1.0, k)
-    chance = 1 - (1 - recall) ** (1 / TABLES)
-    n_tables = TABLES if n_hashes else 1
-    n_slots = max(1, round(n_rows * n_tables / SLOT_ROWS))
+    n_slots = max(1, round(n_rows / SLOT_ROWS))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = np.floor(hashing.places(matrix(batch.column(1)), False)).astype(np.int64)
-            for table in range(n_tables):
-                yield pa.record_batch([pa.array(hashing.keys(cells[table], table)), *batch.columns],
-                                      ["bucket", "id", "vector"])
-
-    def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = hashing.places(matrix(batch.column(1)), True)
-            for i, (query, expected) in enumerate(zip(
-                    batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)):
-                found = np.concatenate([
-                    hashing.visits(places[t, i], t, expected, chance) for t in range(n_tables)])
-                yield pa.record_batch([pa.array(found), pa.array(np.full(len(found), query))],
-                                      ["bucket", "query_id"])
+            keys = hashing.keys(hashing.cells(matrix(batch.column(1))))
+            yield pa.record_batch([pa.array(keys), *batch.columns], ["bucket", "id", "vector"])
 
     of_type = indexed.schema["vector"].dataType.simpleString()
     index = indexed.mapInArrow(hashed, f"bucket long, id long, vector {of_type}")
-    buckets = land(index.groupBy("bucket").count().select(
-        "bucket", F.ceil(F.col("count") / SLOT_ROWS).cast("int").alias("parts")), "ann-buckets")
-    slot = F.pmod(F.xxhash64("bucket", "part"), F.lit(n_slots)).cast("int").alias("slot")
-    index = index.join(buckets.where("parts > 1"), "bucket", "left").select(
-        "bucket", "id", "vector", F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))).cast("int").alias("part")
-    ).select(slot, "bucket", "id", "vector")
-    def candidates(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if not len(rows) or not len(asked):
-            return pd.DataFrame({"query_id": [], "id": [], "score": []}).astype(
-                {"query_id": "int64", "id": "int64"})
-        rows = rows.sort_values("bucket", kind="stable")
-        visits = asked["buckets"].explode().astype("int64")
-        at, ids, scores = best_in_buckets(
-            rows["bucket"].to_numpy(), rows["id"].to_numpy(), np.stack(rows["vector"].to_numpy()),
-            visits.to_numpy(), asked.index.get_indexer(visits.index), asked["query_id"].to_numpy(),
-            np.stack(asked["query"].to_numpy()), k)
-        return pd.DataFrame({"query_id": asked["query_id"].to_numpy()[at], "id": ids, "score": scores})
+    large = index.groupBy("bucket").count().where(F.col("count") > SLOT_ROWS).select(
+        "bucket", F.ceil(F.col("count") / SLOT_ROWS).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1)))
+    index = land(index.join(F.broadcast(large), "bucket", "left").select(
+        F.pmod(F.xxhash64("bucket", part), F.lit(n_slots)).cast("int").alias("slot"), "id", "vector"), "ann-slots")
+
+    def candidates(rows: pa.Table, asked: pa.Table) -> pa.Table:
+        found = []
+        if len(rows) and len(asked):
+            ids, vectors = rows["id"].to_numpy(), matrix(rows["vector"].combine_chunks())
+            cells = hashing.cells(vectors)
+            keys = hashing.keys(cells)
+            order = np.argsort(keys, kind="stable")
+            ids, vectors, cells = ids[order], vectors[order], cells[order]
+            starts = np.unique(keys[order], return_index=True)[1]
+            for lo in range(0, len(asked), BLOCK):
+                some = asked.slice(lo, BLOCK)
+                query_ids, queries = some["query_id"].to_numpy(), matrix(some["query"].combine_chunks())
+                expected = some["distance"].to_numpy().astype(np.float64)
+                visits = hashing.visits(queries, expected, cells[starts], recall)
+                at, near, scores = best_in_buckets(
+                    ids, vectors, np.append(starts, len(ids)), query_ids, queries, visits, k)
+                found.append(pa.table({"query_id": query_ids[at], "id": near, "score": scores}))
+        kind = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
+        return pa.concat_tables([kind.empty_table(), *found])
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
 
@@ -236,18 +261,17 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
         return pairs.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn(
             "rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
+    asking = max(1, round(queries.count() / ASKED_ROWS))
+
+    def upto(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
     def search(asked: DataFrame) -> DataFrame:
         """Results of queries (id, vector, distance); without a distance, they visit all vectors."""
-        some = asked.where("distance IS NOT NULL").mapInArrow(visited, "bucket long, query_id long").join(
-            buckets, "bucket")
-        # the first table's buckets hold every vector once
-        every = asked.where("distance IS NULL").select(F.col("id").alias("query_id")).crossJoin(
-            buckets.where(F.pmod("bucket", F.lit(16)) == 0))
-        visits = some.unionByName(every).select(
-            "bucket", "query_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-        visits = visits.groupBy("query_id", slot).agg(F.collect_set("bucket").alias("buckets")).join(
-            asked.select(F.col("id").alias("query_id"), F.col("vector").alias("query")), "query_id")
-        return ranked(index.groupBy("slot").cogroup(visits.groupBy("slot")).applyInPandas(
+        sent = asked.select(F.pmod(F.xxhash64("id"), F.lit(asking)).cast("int").alias("group"), upto(n_slots).alias(
+            "slot"), F.col("id").alias("query_id"), F.col("vector").alias("query"), "distance")
+        held = index.select(upto(asking).alias("group"), "slot", "id", "vector")
+        return ranked(held.groupBy("slot", "group").cogroup(sent.groupBy("slot", "group")).applyInArrow(
             candidates, "query_id long, id long, score double"))
 
     asked = queries.distinct()

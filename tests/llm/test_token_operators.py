@@ -184,6 +184,20 @@ def test_nearest_vectors(spark):
     assert right >= 0.9 * 20 * len(found)
 
 
+def test_vectors_and_queries_divided_among_tasks(spark, monkeypatch):
+    for name, value in (("SLOT_ROWS", 300), ("ASKED_ROWS", 40), ("BUCKET_ROWS", 100), ("HELD", 500)):
+        monkeypatch.setattr(neighbours, name, value)
+    data = np.random.default_rng(1).normal(size=(2000, 8))
+    data[500:1200] = data[500] + np.arange(700)[:, None] * 1e-9  # one bucket for several tasks
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(vectors, F.col("vec_id") % 20 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.id)
+    assert set(found) == set(range(0, 2000, 20)) and all(len(x) == 20 for x in found.values())
+    right = [len(found[q] & {i for i in np.argsort(-(data @ data[q]))[:21].tolist() if i != q}) for q in found]
+    assert np.mean(right) >= 0.9 * 20
+
+
 @pytest.mark.parametrize("long_one", [False, True])
 def test_lone_vectors_find_their_neighbours(spark, monkeypatch, long_one):
     monkeypatch.setattr(neighbours, "BUCKET_ROWS", 50)
