@@ -64,7 +64,8 @@ def taken_events(reads: DataFrame, brute_force: str, volume: str) -> DataFrame:
 def judged_events(taken: DataFrame, delay_seconds: int = 30) -> DataFrame:
     """The taken events with the ``watermark`` in force and whether they came too ``late``.
 
-    Watermarks are one small row per micro-batch, made by a partial aggregate.
+    Watermarks are one small row per micro-batch, made by a partial aggregate, so they
+    go to the events, which stay where they are.
     """
     earlier = Window.partitionBy("query_name", "run_id").orderBy("batch_id").rangeBetween(
         Window.unboundedPreceding, -2)
@@ -72,7 +73,7 @@ def judged_events(taken: DataFrame, delay_seconds: int = 30) -> DataFrame:
         *BATCH, truncate_to_millis(F.max("latest").over(earlier)
                                    - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("watermark"))
     late = F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
-    return taken.join(watermarks, list(BATCH)).withColumn("late", late)
+    return taken.join(F.broadcast(watermarks), list(BATCH)).withColumn("late", late)
 
 
 def dropped_events(taken: DataFrame, delay_seconds: int = 30) -> DataFrame:

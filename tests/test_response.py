@@ -123,3 +123,18 @@ def test_late_events_correct_alerts(spark):
     rows = lateness.corrected_alerts(lateness.taken_events(reads, "bf", "vol"), "bf", "vol").collect()
     got = {r.run_id: (r.streamed_value, r.full_value, r.missed, r.window_start) for r in rows}
     assert got == {"r1": (4, 5, True, T0), "r2": (5, 5, False, T0)}
+
+
+def test_watermarks_go_to_the_events(spark):
+    rows = [("q", "r", b, dt.datetime(2024, 1, 1, 0, b), dt.datetime(2024, 1, 1)) for b in range(3)]
+    taken = spark.createDataFrame(
+        rows, "query_name string, run_id string, batch_id long, timestamp timestamp, window_end timestamp")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if the tables were large
+    try:
+        dropped = lateness.dropped_events(taken, delay_seconds=0)
+        assert [r.batch_id for r in dropped.collect()] == [2]
+        assert "SortMergeJoin" not in dropped._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
