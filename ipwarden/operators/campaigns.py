@@ -41,11 +41,25 @@ def attack_links(events: DataFrame, day: Column | None = None) -> DataFrame:
         "day", F.col("source_ip").alias("a"), F.col("first.source_ip").alias("b")).distinct()
 
 
-def attack_campaigns(events: DataFrame) -> DataFrame:
-    links = land(attack_links(events), "attack-links")
-    labels = links.select(F.col("a").alias("source_ip")).distinct().join(
+def _labelled(links: DataFrame) -> DataFrame:
+    """(source_ip, label): each linked IP with the smallest one that it can reach."""
+    links = land(links, "attack-links")
+    return links.select(F.col("a").alias("source_ip")).distinct().join(
         components(links.select("a", "b")), F.col("source_ip") == F.col("node"), "left").select(
-        "source_ip", F.coalesce("component", "source_ip").alias("campaign_id"))
+        "source_ip", F.coalesce("component", "source_ip").alias("label"))
+
+
+def connected_components(uses: DataFrame) -> DataFrame:
+    """(source_ip, label): IPs that shared tokens link, named by their smallest IP.
+
+    ``uses`` has columns ``source_ip`` and ``token``.
+    """
+    first = uses.groupBy("token").agg(F.min("source_ip").alias("b"))
+    return _labelled(uses.join(first, "token").select(F.col("source_ip").alias("a"), "b").distinct())
+
+
+def attack_campaigns(events: DataFrame) -> DataFrame:
+    labels = _labelled(attack_links(events)).withColumnRenamed("label", "campaign_id")
     sizes = labels.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("campaign_size"))
     return labels.join(sizes, "campaign_id").select("source_ip", "campaign_id", "campaign_size")
 
