@@ -245,3 +245,19 @@ def test_first_copies_of_a_topic_of_several_files(spark):
     folder = tempfile.mkdtemp(prefix="topic-")
     _write_topic_folder(spark, folder)
     assert sorted(r.offset for r in live.stream_dedup_messages(spark, folder).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_decoding_lands_a_batch_without_holding_it_in_memory(spark, monkeypatch):
+    # made-up messages, the second one cut off on purpose
+    values = [b'{"source_ip": "10.0.0.1"}', b'{"source_ip": "10.0', None]
+    batch = spark.createDataFrame([(b"k", v, "logs", 0, i, T0, 0) for i, v in enumerate(values)], MESSAGE_SCHEMA)
+    held, root = [], tempfile.mkdtemp(prefix="decoded-")
+    monkeypatch.setattr(type(batch), "persist", lambda df, *level: held.append(df) or df)
+    live.DecodedLanding(root, "run")(batch, 0)
+    assert not held
+    events = spark.read.parquet(f"{root}/events").collect()
+    assert sorted((r.offset, r.source_ip, r.malformed) for r in events) == [
+        (0, "10.0.0.1", False), (1, None, True), (2, None, False)]
+    bad = spark.read.parquet(f"{root}/quarantine").collect()
+    assert sorted((r.offset, r.reason, r.raw) for r in bad) == [
+        (1, "not_json_object", '{"source_ip": "10.0'), (2, "null_value", None)]
