@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
@@ -72,11 +73,11 @@ def unlabelled(events: DataFrame) -> DataFrame:
 def build_pipeline(num_features: int = 1 << 12, max_iter: int = 60,
                    reg_param: float = 0.001) -> Pipeline:
     return Pipeline(stages=[
-        StringIndexer(inputCol="f_protocol", outputCol="protocol_idx", handleInvalid="keep"),
-        StringIndexer(inputCol="f_action", outputCol="action_idx", handleInvalid="keep"),
+        StringIndexer(inputCols=["f_protocol", "f_action"], outputCols=["protocol_idx", "action_idx"],
+                      handleInvalid="keep"),
         OneHotEncoder(inputCols=["protocol_idx", "action_idx"],
                       outputCols=["protocol_vec", "action_vec"], handleInvalid="keep"),
-        RegexTokenizer(inputCol="f_text", outputCol="tokens", pattern=r"[^A-Za-z0-9_.]+",
+        RegexTokenizer(inputCol="f_text", outputCol="tokens", pattern=r"[\w.]+", gaps=False,
                        toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="text_vec", numFeatures=num_features),
         VectorAssembler(inputCols=["protocol_vec", "action_vec", "f_log_bytes", "text_vec",
@@ -104,14 +105,19 @@ class LabelModel:
 
 def train(events: DataFrame, **params) -> LabelModel:
     """Fit the label index and the pipeline on the labelled rows of ``events``."""
-    train_rows = features(labelled(events))
-    indexer = StringIndexer(inputCol=LABEL, outputCol="label").fit(train_rows)
-    train_rows = indexer.transform(train_rows).persist()
+    rows = features(labelled(events))
+    labels = StringIndexer(inputCol=LABEL, outputCol="label").fit(rows)
+    *preparing, learner = build_pipeline(**params).getStages()
+    prepared = Pipeline(stages=preparing).fit(rows)
+    # the learner refers to the vectors several times and would build them anew for each;
+    # they stay on disk, since it holds its own copy in memory
+    vectors = prepared.transform(labels.transform(rows)).select("features", "label").persist(
+        StorageLevel.DISK_ONLY)
     try:
-        pipeline = build_pipeline(**params).fit(train_rows)
+        model = learner.fit(vectors)
     finally:
-        train_rows.unpersist()
-    return LabelModel(indexer, pipeline)
+        vectors.unpersist()
+    return LabelModel(labels, PipelineModel([*prepared.stages, model]))
 
 
 def fill_missing_labels(events: DataFrame, **params) -> DataFrame:

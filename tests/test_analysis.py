@@ -8,6 +8,7 @@ from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from table_compare import data_root
@@ -105,6 +106,15 @@ def test_label_model_beats_the_majority_label(spark, small_dir):
     assert accuracy > majority
 
 
+def test_label_model_learns_from_stored_vectors(spark, small_dir, monkeypatch):
+    # vectors that are not stored are built from the texts again for every use
+    seen, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, rows: (
+        seen.append((rows.columns, rows.storageLevel.useDisk)), fit(self, rows))[1])
+    classifier.train(spark.read.parquet(f"{small_dir}/net_events.parquet"), max_iter=1)
+    assert seen == [(["features", "label"], True)]
+
+
 def test_label_model_fills_every_missing_label(spark, small_dir):
     events = spark.read.parquet(f"{small_dir}/net_events.parquet")
     filled = classifier.fill_missing_labels(events, max_iter=10)
